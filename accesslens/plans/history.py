@@ -558,3 +558,18 @@ def run_referer_host_counts(spark: SparkSession, folder: str) -> DataFrame:
 def run_internal_navigation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return internal_navigation_pairs(_log(spark, folder), read_sites(spark, folder))
 
+
+
+def internal_link_pagerank(log: DataFrame, sites: DataFrame, max_local_edges: int | None = None
+                           ) -> DataFrame:
+    """PageRank (damping 0.85) of pages over internal navigation edges,
+    weighted by request counts, self-loops kept; ranks per site sum to 1."""
+    from accesslens.operators.pagerank import DEFAULT_MAX_LOCAL_EDGES, pagerank
+    edges = (internal_navigation_pairs(log, sites)
+             .select("site", F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
+                     F.col("count").cast("double").alias("w")))
+    return pagerank(edges, max_local_edges=max_local_edges or DEFAULT_MAX_LOCAL_EDGES)
+
+
+def run_internal_link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return internal_link_pagerank(_log(spark, folder), read_sites(spark, folder))
