@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from accesslens.functions.request import split_request
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
-from accesslens.sources.rawlog import accepted_lines, list_rejected_files, to_snapshot_rows
-from accesslens.sources.store import SnapshotStore, Version, site_marks
+from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
+                                       to_snapshot_rows)
+from accesslens.sources.store import SnapshotStore, Version, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
 
 
@@ -81,43 +82,70 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
     its data is completely written.
     """
     current = store.current()
-    marks = dict(current.marks) if current else {}
-    marks_dt = {s: (current.mark_of(s) if current else None) for s in marks}
-    rejected = list_rejected_files(lines)
-    accepted = to_snapshot_rows(accepted_lines(lines, rejected))
+    marks = {s: (current.mark_of(s) if current else None)
+             for s in (current.marks if current else {})}
     known = sorted(marks)
-    new = accepted.filter(after_mark(marks_dt))
-    parts = []
+    stats = file_stats(lines)
+    if stats is None:
+        rejected = list_rejected_files(lines)
+    else:
+        rejected = sorted(r["file_name"] for r in stats if r["damaged"])
+    accepted = to_snapshot_rows(accepted_lines(lines, rejected))
+    new = accepted.filter(after_mark(marks))
     boot = None
     if bootstrap_missing:
         boot = accepted.filter(~F.col("site").isin(known)) if known else accepted
     if current is not None and current.deduped:
-        delta = new.distinct()
         parts = list(current.segments)
+        delta = new.distinct()
         payload = delta if boot is None else delta.unionByName(boot)
+        if payload.isEmpty():
+            return IngestResult(current, rejected, False)
     else:
+        parts = []
         old = store.read(current) if current is not None else None
-        merged = new
-        if old is not None:
-            merged = old.select(*SITE_SNAPSHOT_COLUMNS).unionByName(new)
-        merged = merged.distinct()
-        payload = merged if boot is None else merged.unionByName(boot)
-    if current is not None and current.deduped and payload.isEmpty():
-        return IngestResult(current, rejected, False)
+        merged = new if old is None else old.select(*SITE_SNAPSHOT_COLUMNS).unionByName(new)
+        payload = merged.distinct()
+        if boot is not None:
+            payload = payload.unionByName(boot)
     seg = store.write_segment(payload)
     if stop_after_write:
         raise StopRequested(f"stopped after writing segment {seg}")
-    written = site_marks(store._read_segment(seg))
-    new_marks = dict(marks_dt)
+    if stats is None:
+        written = site_marks(store._read_segment(seg))
+    else:
+        written = _marks_from_stats(stats, marks, bootstrap_missing)
+    new_marks = dict(marks)
     for s, m in written.items():
-        old_m = new_marks.get(s)
-        new_marks[s] = max(x for x in (old_m, m) if x is not None) if (old_m or m) else None
+        candidates = [x for x in (new_marks.get(s), m) if x is not None]
+        new_marks[s] = max(candidates) if candidates else None
     booted = boot is not None and bool(set(written) - set(known))
     version = store.publish(parts + [seg], new_marks, deduped=not booted,
                             rejected_files=rejected, note="nightly ingest")
     return IngestResult(version, rejected, True)
 
 
+def _marks_from_stats(stats, marks, bootstrap_missing: bool) -> dict:
+    """New per-site marks from accepted files' largest times: a site with a
+    mark can only move it forward (lines after the mark are the ones kept);
+    a bootstrapped site takes its largest line time."""
+    out: dict = {}
+    for r in stats:
+        if r["damaged"]:
+            continue
+        site = r["site"]
+        if site not in marks and not bootstrap_missing:
+            continue
+        if site in marks and marks[site] is None:
+            continue
+        m = from_micros(r["max_micros"])
+        if site not in out:
+            out[site] = m
+        elif m is not None and (out[site] is None or m > out[site]):
+            out[site] = m
+    return out
+
+
 def adopt_snapshot(spark: SparkSession, store: SnapshotStore, snapshot_path: str) -> Version:
     """Publish an existing snapshot as the store's first version."""
     snap = spark.read.parquet(snapshot_path)

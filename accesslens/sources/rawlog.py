@@ -85,6 +85,21 @@ def list_rejected_files(lines: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+# Upper bound on per-file statistics read to the driver in one ingest run.
+MAX_FILE_STATS = 1_000_000
+
+
+def file_stats(lines: DataFrame) -> list | None:
+    """Per delivered file: ``site, file_name, damaged, max_micros`` (largest
+    line time in epoch microseconds), one row per file read to the driver.
+    None when there are more than ``MAX_FILE_STATS`` files."""
+    stats = (parse_lines(lines).groupBy("site", "file_name")
+             .agg(F.max(F.col("damaged").cast("int")).alias("damaged"),
+                  F.max(F.unix_micros("time")).alias("max_micros")))
+    rows = stats.limit(MAX_FILE_STATS + 1).collect()
+    return None if len(rows) > MAX_FILE_STATS else rows
+
+
 def accepted_lines(lines: DataFrame, rejected: list[str] | None = None) -> DataFrame:
     """Parsed lines of files without a damaged line (whole files left out)."""
     if rejected is None:
