@@ -1,8 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
-
 from accesslens.plans import ingest as ig
 from accesslens.plans import lines as ln
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
@@ -93,7 +91,6 @@ def test_rerun_after_stop_equals_clean_run(spark, sf0001, tmp_dir):
 
 def test_replay_matches_python_model(spark, sf0001, tmp_dir):
     snap = brute.load_snapshot(sf0001)
-    acc, _ = [], []
     lines = brute.load_lines(sf0001)
     nights = sorted({f[-8:] for s, f, n, l in lines})
     table = set(snap)
@@ -118,4 +115,3 @@ def test_mark_filter_is_strict(spark):
          ("blog", None), ("forum", dt.datetime(2030, 1, 1))], "site string, time timestamp")
     kept = df.filter(ig.after_mark({"blog": mark})).collect()
     assert [(r.site, r.time) for r in kept] == [("blog", dt.datetime(2024, 10, 20, 2, 0))]
-    assert F is not None
