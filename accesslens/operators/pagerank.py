@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import ship_package
+
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
@@ -55,6 +57,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
              max_local_edges: int = DEFAULT_MAX_LOCAL_EDGES) -> DataFrame:
     """``edges``: ``site, src, dst, w`` (one row per distinct edge, w > 0).
     Returns ``site, path, rank`` for every node; ranks of a site sum to 1."""
+    ship_package(edges.sparkSession)
     sizes = edges.groupBy("site").agg(F.count(F.lit(1)).alias("_e"))
     tagged = edges.join(sizes, "site")
     small = tagged.filter(F.col("_e") <= max_local_edges).drop("_e")

@@ -81,3 +81,28 @@ def is_local(path: str) -> bool:
 
 __all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "scratch_dir",
            "local_path", "is_local"]
+
+
+_SHIPPED_ATTR = "_accesslens_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``applyInPandas``
+    functions live in it) by adding a zip of it to the session once, the
+    same as passing it with ``--py-files``."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="accesslens-pkg-"), "accesslens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    setattr(sc, _SHIPPED_ATTR, True)
