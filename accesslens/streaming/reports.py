@@ -17,7 +17,7 @@ from accesslens.plans.common import ROBOT_PATHS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import parse_lines
 from accesslens.sources.tables import read_log_snapshot
-from accesslens.streaming.sinks import read_latest, run_complete
+from accesslens.streaming.sinks import read_latest, write_complete_stream
 from accesslens.streaming.sources import line_feed_stream
 
 
@@ -95,7 +95,7 @@ _SCHEMAS = {
 
 def _run(spark: SparkSession, name: str, stream: DataFrame, finish=None) -> DataFrame:
     work = scratch_dir(spark, f"stream-{name}")
-    run_complete(stream, f"{work}/out", f"{work}/checkpoint", finish=finish)
+    write_complete_stream(stream, f"{work}/out", f"{work}/checkpoint", finish=finish)
     return read_latest(spark, f"{work}/out", _SCHEMAS[name])
 
 

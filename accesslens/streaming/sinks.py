@@ -43,7 +43,7 @@ def read_latest(spark: SparkSession, sink: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def run_complete(stream: DataFrame, sink: str, checkpoint: str,
+def write_complete_stream(stream: DataFrame, sink: str, checkpoint: str,
                  finish: Callable[[DataFrame], DataFrame] | None = None,
                  available_now: bool = True, query_name: str | None = None):
     """Run an aggregating stream in complete mode into ``sink``.
