@@ -50,3 +50,26 @@ def test_notebook_report_has_every_section(spark, sf0001):
     out = nb.site_notebook_report(read_log_snapshot(spark, sf0001), read_sites(spark, sf0001))
     sections = {r["section"] for r in out.select("section").distinct().collect()}
     assert len(sections) == 14
+
+
+def _robots_case(spark, rows):
+    # Made-up rows: address, path, agent, time inside the notebook range.
+    import datetime as dt
+    t = dt.datetime(2024, 10, 5)
+    return spark.createDataFrame(
+        [("blog", a, t, p, "Mozilla/5.0") for a, p in rows],
+        "site string, remote_addr string, time timestamp, path string, http_user_agent string")
+
+
+def test_not_in_with_null_in_set_empties_site(spark):
+    df = _robots_case(spark, [(None, "/robots.txt"), ("1", "/a"), ("2", "/b")])
+    assert nb.popular_pages_no_robots(df).count() == 0
+
+
+def test_null_address_kept_only_when_set_empty(spark):
+    with_set = _robots_case(spark, [("9", "/robots.txt"), (None, "/a"), ("1", "/b")])
+    got = {r.path for r in nb.popular_pages_no_robots(with_set).collect()}
+    assert got == {"/b"}
+    no_set = _robots_case(spark, [(None, "/a"), ("1", "/b")])
+    got = {r.path for r in nb.popular_pages_no_robots(no_set).collect()}
+    assert got == {"/a", "/b"}
