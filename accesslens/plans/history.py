@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.agents import BOT_MARKER
-from accesslens.functions.referers import ascii_lower, referer_host, starts_with_any
+from accesslens.functions.agents import BOT_MARKER, BROWSER_LABELS, label_match
+from accesslens.functions.referers import (ascii_lower, first_matching_prefix, referer_host,
+                                           starts_with_any)
 from accesslens.functions.timecols import utc_day, utc_hour
+from accesslens.operators.labels import label_counts
+from accesslens.operators.pagerank import DEFAULT_MAX_LOCAL_EDGES, pagerank
 from accesslens.operators.topk import top_k_per_group
 from accesslens.plans.common import count_rows, megabytes_sum
 from accesslens.plans.notebook import robot_set
@@ -311,8 +314,6 @@ WHERE l.time IS NOT NULL GROUP BY ALL
 
 
 def browser_share_daily(log: DataFrame) -> DataFrame:
-    from accesslens.functions.agents import BROWSER_LABELS, label_match
-    from accesslens.operators.labels import label_counts
     labels = [(name, label_match(text)) for name, text in BROWSER_LABELS]
     return label_counts(_dated(log), ["site", "day"], labels, "browser")
 
@@ -434,7 +435,6 @@ def internal_navigation(log: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows whose referer starts with an own prefix: ``site, from_path,
     to_path`` where ``from_path`` is the referer minus the first matching
     prefix ('' becomes '/')."""
-    from accesslens.functions.referers import first_matching_prefix
     counts = (log.filter(F.col("path").isNotNull() & (F.col("path") != "")
                          & F.col("http_referer").isNotNull())
               .groupBy("site", "http_referer", "path").agg(count_rows("n")))
@@ -564,7 +564,6 @@ def internal_link_pagerank(log: DataFrame, sites: DataFrame, max_local_edges: in
                            ) -> DataFrame:
     """PageRank (damping 0.85) of pages over internal navigation edges,
     weighted by request counts, self-loops kept; ranks per site sum to 1."""
-    from accesslens.operators.pagerank import DEFAULT_MAX_LOCAL_EDGES, pagerank
     edges = (internal_navigation_pairs(log, sites)
              .select("site", F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
                      F.col("count").cast("double").alias("w")))

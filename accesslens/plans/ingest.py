@@ -112,7 +112,7 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
     if stop_after_write:
         raise StopRequested(f"stopped after writing segment {seg}")
     if stats is None:
-        written = site_marks(store._read_segment(seg))
+        written = site_marks(store.read_segment(seg))
     else:
         written = _marks_from_stats(stats, marks, bootstrap_missing)
     new_marks = dict(marks)

@@ -120,7 +120,7 @@ def dedupe_snapshot(spark: SparkSession, snapshot: DataFrame, store: SnapshotSto
     """Write the distinct rows as a new version flagged de-duplicated (later
     appends then only add their own distinct rows)."""
     seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS).distinct())
-    version = store.publish([seg], site_marks(store._read_segment(seg)), deduped=True,
+    version = store.publish([seg], site_marks(store.read_segment(seg)), deduped=True,
                             note="de-duplicated snapshot")
     return store.read(version).select(*SITE_SNAPSHOT_COLUMNS)
 
@@ -133,7 +133,7 @@ def partition_snapshot_by_day(spark: SparkSession, snapshot: DataFrame,
     """Rewrite the snapshot partitioned by ``site`` and UTC ``day`` (rows and
     duplicates unchanged); date-range reports on it prune day folders."""
     seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS))
-    version = store.publish([seg], site_marks(store._read_segment(seg)), deduped=False,
+    version = store.publish([seg], site_marks(store.read_segment(seg)), deduped=False,
                             note="partitioned by site and day")
     return store.read(version)
 

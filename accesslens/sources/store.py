@@ -136,7 +136,7 @@ class SnapshotStore:
         version = version or self.current()
         if version is None:
             return None
-        frames = [self._read_segment(s) for s in version.segments]
+        frames = [self.read_segment(s) for s in version.segments]
         if not frames:
             return self.spark.createDataFrame([], STORED_SCHEMA).select(
                 *SITE_SNAPSHOT_COLUMNS, "day")
@@ -145,7 +145,7 @@ class SnapshotStore:
             out = out.unionByName(f)
         return out
 
-    def _read_segment(self, seg: str) -> DataFrame:
+    def read_segment(self, seg: str) -> DataFrame:
         path = self.segment_path(seg)
         if seg.startswith("external:"):
             ext = self.spark.read.parquet(seg[len("external:"):])

@@ -16,13 +16,14 @@ source's checkpoint remembers which files were read across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from accesslens.functions.timecols import utc_day
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
+from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
                                        to_snapshot_rows)
 from accesslens.sources.store import SnapshotStore, from_micros, site_marks
+from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sources import line_feed_stream
 
 
@@ -31,7 +32,7 @@ def seed_store(store: SnapshotStore, snapshot: DataFrame) -> None:
     if store.current() is not None:
         return
     seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS).distinct())
-    store.publish([seg], site_marks(store._read_segment(seg)), deduped=True,
+    store.publish([seg], site_marks(store.read_segment(seg)), deduped=True,
                   note="stream ingest base")
 
 
@@ -85,8 +86,6 @@ def start_stream_ingest(lines: DataFrame, store: SnapshotStore, checkpoint: str,
 def run_ingest_stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a store with the snapshot, stream the ``log_lines`` table's files
     into it, then restart the stream to show no file is read twice."""
-    from accesslens.session import scratch_dir
-    from accesslens.sources.tables import read_log_snapshot
     work = scratch_dir(spark, "stream-ingest")
     store = SnapshotStore(spark, f"{work}/store")
     seed_store(store, read_log_snapshot(spark, folder))
