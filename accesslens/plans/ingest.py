@@ -31,7 +31,7 @@ from accesslens.functions.request import split_request
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
-                                       to_snapshot_rows)
+                                       read_log_files, to_snapshot_rows)
 from accesslens.sources.store import SnapshotStore, Version, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
 
@@ -146,6 +146,25 @@ def _marks_from_stats(stats, marks, bootstrap_missing: bool) -> dict:
     return out
 
 
+def nightly_job(spark: SparkSession, log_location: str, store_location: str,
+                log_format: str = "files") -> IngestResult:
+    """The scheduled entry point: ingest the logs at ``log_location`` into the
+    store at ``store_location`` (bootstrap sites without snapshot, append
+    the rest) and publish.
+
+    ``log_format`` is ``files`` for rotated text files laid out as
+    ``<site>/access-<server>.log-YYYYMMDD`` or ``lines`` for a Parquet table
+    of ``site, file_name, line_no, line``.
+    """
+    if log_format == "files":
+        lines = read_log_files(spark, log_location)
+    elif log_format == "lines":
+        lines = spark.read.parquet(log_location)
+    else:
+        raise ValueError(f"unknown log format {log_format!r}")
+    return nightly_ingest(spark, lines, SnapshotStore(spark, store_location))
+
+
 def adopt_snapshot(spark: SparkSession, store: SnapshotStore, snapshot_path: str) -> Version:
     """Publish an existing snapshot as the store's first version."""
     snap = spark.read.parquet(snapshot_path)
