@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ NOTEBOOK_END = "2024-10-31"
 DASHBOARD_START = "2024-10-01"
 DASHBOARD_END = "2024-10-20"
 
+def month_to_date(today: dt.date | None = None) -> tuple[str, str]:
+    """The dashboard's default range: the first of the current month to
+    today (UTC). The end bound is midnight, so today itself is only in with
+    its first instant."""
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+    return today.replace(day=1).isoformat(), today.isoformat()
+
+
 # Paths whose fetchers are taken for robots.
 ROBOT_PATHS = ["/robots.txt", "/rss.xml"]
 

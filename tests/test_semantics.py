@@ -96,3 +96,9 @@ def test_request_split(spark):
     got = [tuple(r) for r in df.select(m, p, q).collect()]
     assert got == [("GET /a", "b", "HTTP/1.1"), ("", "", ""), ("", "", ""), ("", "", ""),
                    (None, None, None), ("G\rET", "/a", "H/1"), ("get", "/x", "HTTP/1.0")]
+
+
+def test_month_to_date_default():
+    from accesslens.plans.common import month_to_date
+    assert month_to_date(dt.date(2024, 10, 20)) == ("2024-10-01", "2024-10-20")
+    assert month_to_date(dt.date(2024, 3, 1)) == ("2024-03-01", "2024-03-01")
