@@ -34,3 +34,10 @@ def test_label_counts_scan_once(spark, sf0001):
 def test_partial_aggregation(spark, sf0001):
     text = plan(nb.top_user_agents(read_log_snapshot(spark, sf0001)))
     assert "partial_count" in text
+
+
+def test_sessions_window_by_visitor_and_bucket(spark, sf0001):
+    from accesslens.plans import sessions as se
+    text = plan(se.sessionize_visits(read_log_snapshot(spark, sf0001)))
+    windows = [line for line in text.splitlines() if "Window [" in line and "lag(" in line]
+    assert windows and all("_b" in line for line in windows)

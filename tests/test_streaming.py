@@ -89,3 +89,17 @@ def test_stream_ingest_keeps_late_lines_and_dedupes(spark, sf0001):
     got = si.run_ingest_stream_files(spark, sf0001)
     assert brute.norm(tuple(r[c] for c in SITE_SNAPSHOT_COLUMNS)
                       for r in got.collect()) == want
+
+
+def test_stream_restart_reads_no_file_twice(spark, sf0001, tmp_dir):
+    from accesslens.sources.store import SnapshotStore
+    from accesslens.sources.tables import read_log_snapshot
+    from accesslens.streaming.sources import line_feed_stream
+    store = SnapshotStore(spark, tmp_dir + "/store")
+    si.seed_store(store, read_log_snapshot(spark, sf0001))
+    ckpt = tmp_dir + "/checkpoint"
+    si.start_stream_ingest(line_feed_stream(spark, sf0001, glob="log_lines.parquet"), store, ckpt)
+    after_first = store.version_numbers()
+    si.start_stream_ingest(line_feed_stream(spark, sf0001, glob="log_lines.parquet"), store, ckpt)
+    assert store.version_numbers() == after_first
+    assert len(after_first) == 2
