@@ -143,6 +143,21 @@ SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day FROM log_snapshot
 """
 
 
+def compact_store(store: SnapshotStore, max_segments: int = 1) -> bool:
+    """Merge the current version's segments into one when there are more
+    than ``max_segments`` (each nightly append adds one). Rows, marks and
+    the de-duplicated flag stay as they are; the old segments remain for
+    readers of older versions. True if a new version was published."""
+    current = store.current()
+    if current is None or len(current.segments) <= max_segments:
+        return False
+    seg = store.write_segment(store.read(current).select(*SITE_SNAPSHOT_COLUMNS))
+    marks = {s: current.mark_of(s) for s in current.marks}
+    store.publish([seg], marks, deduped=current.deduped, rejected_files=[],
+                  note=f"compacted {len(current.segments)} segments")
+    return True
+
+
 def run_snapshot_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_high_water_mark(read_log_snapshot(spark, folder))
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from accesslens.plans import ingest as ig
 from accesslens.plans import lines as ln
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
@@ -115,3 +116,21 @@ def test_mark_filter_is_strict(spark):
          ("blog", None), ("forum", dt.datetime(2030, 1, 1))], "site string, time timestamp")
     kept = df.filter(ig.after_mark({"blog": mark})).collect()
     assert [(r.site, r.time) for r in kept] == [("blog", dt.datetime(2024, 10, 20, 2, 0))]
+
+
+def test_compaction_keeps_rows(spark, sf0001, tmp_dir):
+    from accesslens.plans.quality import compact_store
+    store = SnapshotStore(spark, tmp_dir)
+    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
+    lines = read_log_lines(spark, sf0001)
+    night = r"(\d{8})$"
+    dates = ig.rotation_dates(lines)
+    for d in dates[:3]:
+        ig.nightly_ingest(spark, lines.filter(F.regexp_extract("file_name", night, 1) == d), store)
+    before = store.current()
+    assert len(before.segments) >= 2
+    want = collect(ig.published(store), SITE_SNAPSHOT_COLUMNS)
+    assert compact_store(store)
+    after = store.current()
+    assert len(after.segments) == 1 and after.marks == before.marks
+    assert collect(ig.published(store), SITE_SNAPSHOT_COLUMNS) == want

@@ -41,3 +41,15 @@ def test_sessions_window_by_visitor_and_bucket(spark, sf0001):
     text = plan(se.sessionize_visits(read_log_snapshot(spark, sf0001)))
     windows = [line for line in text.splitlines() if "Window [" in line and "lag(" in line]
     assert windows and all("_b" in line for line in windows)
+
+
+def test_date_range_prunes_day_partitions(spark, sf0001, tmp_dir):
+    from accesslens.plans import quality as qu
+    from accesslens.sources.store import SnapshotStore
+    store = SnapshotStore(spark, tmp_dir + "/store")
+    laid_out = qu.partition_snapshot_by_day(spark, read_log_snapshot(spark, sf0001), store)
+    df = db.popular_pages_all(laid_out)
+    text = plan(df)
+    scan = [line for line in text.splitlines() if "PartitionFilters:" in line][0]
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert ">= 2024-10-01" in filters and "<= 2024-10-20" in filters
