@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions.timecols import utc_day, utc_hour
+from accesslens.functions.timecols import floor_to_seconds, utc_day, utc_hour
 from accesslens.plans.common import ROBOT_PATHS
 from accesslens.session import ship_package
 from accesslens.sources.tables import read_log_snapshot
@@ -29,9 +29,13 @@ from accesslens.sources.tables import read_log_snapshot
 BEHAVIOUR_FEATURES = [
     "log_requests", "path_diversity", "error_share", "head_share", "no_referer_share",
     "night_share", "log_bytes_per_request", "log_seconds_per_request", "agents",
-    "active_days_share",
+    "active_days_share", "static_share", "query_share", "peak_minute_share",
 ]
 
+# Paths of page assets (images, styles, scripts, fonts) that browsers fetch
+# along with pages and most crawlers skip.
+STATIC_PATH_PATTERN = r"\.(png|jpe?g|gif|css|js|ico|svg|woff2?)(\?|$)|^/static/"
+
 # Agent text marking a self-declared robot (case-insensitive) for labelling.
 ROBOT_AGENT_PATTERN = "(?i)(bot|crawl|spider|slurp|fetch)"
 
@@ -58,7 +62,9 @@ def address_features(log: DataFrame) -> DataFrame:
         (F.max(t) - F.min(t)).alias("_span"),
         F.max(F.col("http_user_agent").rlike(ROBOT_AGENT_PATTERN).cast("int")).alias("_agent_bot"),
         F.max(F.col("path").isin(ROBOT_PATHS).cast("int")).alias("_robots"),
-        F.max(F.col("http_user_agent").startswith("Mozilla").cast("int")).alias("_mozilla"))
+        F.max(F.col("http_user_agent").startswith("Mozilla").cast("int")).alias("_mozilla"),
+        F.count_if(F.col("path").rlike(STATIC_PATH_PATTERN)).alias("_static"),
+        F.count_if(F.col("path").contains("?")).alias("_query"))
     paths = (base.groupBy("site", "remote_addr", "path").agg(F.lit(1).alias("_x"))
              .groupBy("site", "remote_addr").agg(F.count(F.lit(1)).alias("_paths")))
     agents = (base.groupBy("site", "remote_addr", "http_user_agent").agg(F.lit(1).alias("_x"))
@@ -66,11 +72,16 @@ def address_features(log: DataFrame) -> DataFrame:
     days = (base.filter(F.col("time").isNotNull())
             .groupBy("site", "remote_addr", utc_day("time").alias("d")).agg(F.lit(1).alias("_x"))
             .groupBy("site", "remote_addr").agg(F.count(F.lit(1)).alias("_days")))
+    peak = (base.filter(F.col("time").isNotNull())
+            .groupBy("site", "remote_addr", floor_to_seconds("time", 60).alias("m"))
+            .agg(F.count(F.lit(1)).alias("_c"))
+            .groupBy("site", "remote_addr").agg(F.max("_c").alias("_peak")))
     span_days = (base.groupBy("site").agg(
         ((F.max(F.unix_micros("time")) - F.min(F.unix_micros("time"))) / 86_400e6 + 1)
         .alias("_site_days")))
     f = (main.join(paths, ["site", "remote_addr"]).join(agents, ["site", "remote_addr"])
-         .join(days, ["site", "remote_addr"], "left").join(span_days, "site"))
+         .join(days, ["site", "remote_addr"], "left").join(peak, ["site", "remote_addr"], "left")
+         .join(span_days, "site"))
     n = F.col("requests")
     label = (F.when((F.col("_agent_bot") == 1) | (F.col("_robots") == 1), 1.0)
              .when(F.col("_mozilla") == 1, 0.0))
@@ -86,6 +97,9 @@ def address_features(log: DataFrame) -> DataFrame:
         F.log1p(F.coalesce(F.col("_span"), F.lit(0.0)) / n).alias("log_seconds_per_request"),
         F.col("agents").cast("double").alias("agents"),
         (F.coalesce(F.col("_days"), F.lit(0)) / F.col("_site_days")).alias("active_days_share"),
+        (F.col("_static") / n).alias("static_share"),
+        (F.col("_query") / n).alias("query_share"),
+        (F.coalesce(F.col("_peak"), F.lit(0)) / n).alias("peak_minute_share"),
         label.alias("weak_label"))
 
 

@@ -14,7 +14,7 @@ def test_classifier_held_out_auc(spark, sf001):
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(rawPredictionCol="_rawp", labelCol="weak_label").evaluate(scored)
     # Behaviour alone separates the weak labels well above chance (0.5).
-    assert auc > 0.65, auc
+    assert auc > 0.70, auc
     out = mo.score_addresses(model, feats)
     assert out.count() == feats.count()
     assert out.filter("robot_score < 0 OR robot_score > 1").count() == 0
