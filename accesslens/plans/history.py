@@ -213,6 +213,43 @@ FROM s WHERE i >= 28 AND baseline_std > 0 AND abs(requests - baseline_mean) > 3
 # --------------------------------------------------------------------------
 # Paths
 
+def utc_week_start(day_col):
+    """Monday of the ISO week holding a date (1970-01-01 was a Thursday)."""
+    d = F.unix_date(day_col)
+    return F.date_from_unix_date(d - F.pmod(d + 3, F.lit(7)))
+
+
+def path_weekly_trend(log: DataFrame) -> DataFrame:
+    """Requests per site, path and UTC ISO week (Monday start) against the
+    week before, to flag rising and fading pages: ``prev_requests`` is 0
+    when the path had no rows that week; ``change_ratio`` is NULL then."""
+    weekly = (_dated(log).groupBy("site", "path", utc_week_start(F.col("day")).alias("week"))
+              .agg(count_rows("requests")))
+    prev = weekly.select(F.col("site").alias("_site"), F.col("path").alias("_path"),
+                         F.date_add("week", 7).alias("_week"), F.col("requests").alias("_prev"))
+    cond = [F.col("site") == F.col("_site"), F.col("path").eqNullSafe(F.col("_path")),
+            F.col("week") == F.col("_week")]
+    return (weekly.join(prev, cond, "left")
+            .select("site", "path", "week", "requests",
+                    F.coalesce("_prev", F.lit(0)).cast("long").alias("prev_requests"))
+            .withColumn("change", F.col("requests") - F.col("prev_requests"))
+            .withColumn("change_ratio", F.when(F.col("prev_requests") != 0,
+                                               F.col("change") / F.col("prev_requests"))))
+
+
+PATH_WEEKLY_TREND_SQL = """
+WITH w AS (SELECT site, path, CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE) AS week,
+                  count(*) AS requests
+           FROM log_snapshot WHERE time IS NOT NULL GROUP BY ALL)
+SELECT w.site, w.path, w.week, w.requests, coalesce(p.requests, 0) AS prev_requests,
+       w.requests - coalesce(p.requests, 0) AS change,
+       CASE WHEN coalesce(p.requests, 0) = 0 THEN NULL
+            ELSE (w.requests - p.requests) / p.requests END AS change_ratio
+FROM w LEFT JOIN w p ON p.site = w.site AND p.path IS NOT DISTINCT FROM w.path
+                    AND p.week = w.week - INTERVAL 7 DAY
+"""
+
+
 def path_first_seen(log: DataFrame) -> DataFrame:
     return log.groupBy("site", "path").agg(
         F.min("time").alias("first_seen"), F.max("time").alias("last_seen"),
@@ -511,6 +548,10 @@ def run_path_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return path_first_seen(_log(spark, folder))
 
 
+def run_path_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return path_weekly_trend(_log(spark, folder))
+
+
 def run_path_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return path_daily_counts(_log(spark, folder))
 

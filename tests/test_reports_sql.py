@@ -27,6 +27,7 @@ CASES = [
     ("traffic_anomaly_days", lambda l, s: hi.traffic_anomaly_days(l), hi.TRAFFIC_ANOMALY_DAYS_SQL),
     ("path_first_seen", lambda l, s: hi.path_first_seen(l), hi.PATH_FIRST_SEEN_SQL),
     ("path_daily_counts", lambda l, s: hi.path_daily_counts(l), hi.PATH_DAILY_COUNTS_SQL),
+    ("path_weekly_trend", lambda l, s: hi.path_weekly_trend(l), hi.PATH_WEEKLY_TREND_SQL),
     ("path_error_rates", lambda l, s: hi.path_error_rates(l), hi.PATH_ERROR_RATES_SQL),
     ("broken_pages_with_referers", lambda l, s: hi.broken_pages_with_referers(l),
      hi.BROKEN_PAGES_WITH_REFERERS_SQL),
