@@ -52,11 +52,14 @@ def in_date_range(df, start: str | dt.date, end: str | dt.date, ts: str = "time"
     """Rows with ``start 00:00Z <= time <= end 00:00Z`` (a closed range whose
     upper bound is the first instant of the end day; NULL time is out).
 
-    If the frame carries a ``day`` partition column (the day-partitioned
-    snapshot layout) the same bound is added on ``day`` so the scan prunes
-    partitions; the ``time`` test stays and keeps the result exact.
+    If the frame carries ``day`` or ``month`` columns (the stored snapshot
+    layouts partition by one of them) the same bound is added on them so the
+    scan prunes partitions; the ``time`` test stays and keeps the result exact.
     """
     cond = (F.col(ts) >= F.lit(utc_midnight(start))) & (F.col(ts) <= F.lit(utc_midnight(end)))
     if "day" in df.columns:
         cond = cond & F.col("day").between(F.lit(to_date(start)), F.lit(to_date(end)))
+    if "month" in df.columns:
+        first = to_date(start).replace(day=1)
+        cond = cond & F.col("month").between(F.lit(first), F.lit(to_date(end).replace(day=1)))
     return df.filter(cond)

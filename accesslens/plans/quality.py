@@ -132,10 +132,10 @@ def partition_snapshot_by_day(spark: SparkSession, snapshot: DataFrame,
                               store: SnapshotStore) -> DataFrame:
     """Rewrite the snapshot partitioned by ``site`` and UTC ``day`` (rows and
     duplicates unchanged); date-range reports on it prune day folders."""
-    seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS))
-    version = store.publish([seg], site_marks(store.read_segment(seg)), deduped=False,
-                            note="partitioned by site and day")
-    return store.read(version)
+    seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS), layout="day")
+    version = store.publish([seg], site_marks(store.read_segment(seg, "day")), deduped=False,
+                            note="partitioned by site and day", layout="day")
+    return store.read(version).select(*SITE_SNAPSHOT_COLUMNS, "day")
 
 
 PARTITION_SNAPSHOT_BY_DAY_SQL = """
@@ -184,5 +184,5 @@ def run_dedupe_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_partition_snapshot_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    store = SnapshotStore(spark, scratch_dir(spark, "by-day"))
+    store = SnapshotStore(spark, scratch_dir(spark, "by-day"), layout="day")
     return partition_snapshot_by_day(spark, read_log_snapshot(spark, folder), store)

@@ -1,7 +1,7 @@
 """A versioned snapshot store with atomic publish.
 
 The snapshot is never rewritten in place. Data lives in immutable
-*segments* (Parquet folders partitioned by ``site`` and ``day``); a
+*segments* (Parquet folders partitioned by ``site`` and a time period); a
 *version* is a small JSON manifest naming the segments that make up the
 snapshot plus its per-site high-water marks. Publishing writes the segment
 first and the manifest last, and a manifest is created only if its name is
@@ -14,9 +14,15 @@ still free, so:
 
 Layout under ``root``::
 
-    segments/<id>/site=<s>/day=<d>/part-*.parquet
+    segments/<id>/site=<s>/month=<yyyy-mm-01>/part-*.parquet   (layout "month")
+    segments/<id>/site=<s>/day=<yyyy-mm-dd>/part-*.parquet     (layout "day")
     versions/v00000001.json      {"segments": [...], "marks": {...}, ...}
 
+The default ``month`` layout keeps the number of folders small and sorts rows
+by time inside every file, so a date-range filter on ``time`` (pushed to the
+Parquet reader) skips row groups of other days; ``day`` folders prune days
+by directory. Readers get both ``day`` and ``month`` columns either way.
+
 Works on any Hadoop file system (HDFS, S3A, ABFS, local) through the
 session's Hadoop configuration.
 """
@@ -35,8 +41,9 @@ from pyspark.sql import types as T
 from accesslens.functions.timecols import utc_day
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 
-# Snapshot schema as stored (``site`` and ``day`` are partition folders).
-STORED_SCHEMA = T.StructType([
+LAYOUTS = ("month", "day")
+
+_DATA_FIELDS = [
     T.StructField("remote_addr", T.StringType()),
     T.StructField("remote_user", T.StringType()),
     T.StructField("time", T.TimestampType()),
@@ -48,9 +55,19 @@ STORED_SCHEMA = T.StructType([
     T.StructField("method", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("protocol", T.StringType()),
-    T.StructField("site", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
+]
+
+
+def stored_schema(layout: str) -> T.StructType:
+    """Schema of a segment: the 11 columns, then partition columns."""
+    return T.StructType(_DATA_FIELDS + [T.StructField("site", T.StringType()),
+                                        T.StructField(layout, T.DateType())])
+
+
+def with_periods(df: DataFrame) -> DataFrame:
+    """Add ``day`` (UTC date of ``time``) and ``month`` (its first day)."""
+    out = df if "day" in df.columns else df.withColumn("day", utc_day("time"))
+    return out if "month" in out.columns else out.withColumn("month", F.trunc("day", "month"))
 
 
 @dataclass
@@ -61,6 +78,7 @@ class Version:
     deduped: bool
     rejected_files: list[str] = field(default_factory=list)
     note: str = ""
+    layout: str = "day"
 
     def mark_of(self, site: str) -> dt.datetime | None:
         v = self.marks.get(site)
@@ -69,24 +87,29 @@ class Version:
     def to_json(self) -> str:
         return json.dumps({"version": self.number, "segments": self.segments,
                            "marks": self.marks, "deduped": self.deduped,
-                           "rejected_files": self.rejected_files, "note": self.note},
+                           "rejected_files": self.rejected_files, "note": self.note,
+                           "layout": self.layout},
                           indent=1, sort_keys=True)
 
     @staticmethod
     def from_json(text: str) -> "Version":
         d = json.loads(text)
         return Version(d["version"], d["segments"], d["marks"], d["deduped"],
-                       d.get("rejected_files", []), d.get("note", ""))
+                       d.get("rejected_files", []), d.get("note", ""), d.get("layout", "day"))
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layout: str = "month"):
+        if layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}")
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        current = self.current()
+        self.layout = current.layout if current is not None else layout
 
     # -- file-system helpers --------------------------------------------------
     def _p(self, rel: str):
@@ -132,50 +155,58 @@ class SnapshotStore:
         return seg if "/" in seg else f"{self.root}/segments/{seg}"
 
     def read(self, version: Version | None = None) -> DataFrame | None:
-        """The published snapshot: ``site`` first, the 11 columns, then ``day``."""
+        """The published snapshot: ``site``, the 11 columns, ``day``, ``month``."""
         version = version or self.current()
         if version is None:
             return None
-        frames = [self.read_segment(s) for s in version.segments]
+        frames = [self.read_segment(s, version.layout) for s in version.segments]
         if not frames:
-            return self.spark.createDataFrame([], STORED_SCHEMA).select(
-                *SITE_SNAPSHOT_COLUMNS, "day")
+            empty = self.spark.createDataFrame([], stored_schema("day"))
+            return with_periods(empty).select(*SITE_SNAPSHOT_COLUMNS, "day", "month")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
-    def read_segment(self, seg: str) -> DataFrame:
-        path = self.segment_path(seg)
+    def read_segment(self, seg: str, layout: str | None = None) -> DataFrame:
+        layout = layout or self.layout
         if seg.startswith("external:"):
             ext = self.spark.read.parquet(seg[len("external:"):])
-            return ext.select(*SITE_SNAPSHOT_COLUMNS).withColumn("day", utc_day("time"))
-        return (self.spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
-                .select(*SITE_SNAPSHOT_COLUMNS, "day"))
+            return with_periods(ext.select(*SITE_SNAPSHOT_COLUMNS)).select(
+                *SITE_SNAPSHOT_COLUMNS, "day", "month")
+        path = self.segment_path(seg)
+        data = (self.spark.read.schema(stored_schema(layout)).option("basePath", path)
+                .parquet(path))
+        return with_periods(data).select(*SITE_SNAPSHOT_COLUMNS, "day", "month")
 
     # -- writing ---------------------------------------------------------------
-    def write_segment(self, rows: DataFrame) -> str:
-        """Write rows (``site`` + 11 columns) as a new segment; return its id.
+    def write_segment(self, rows: DataFrame, seg: str | None = None,
+                      layout: str | None = None, mode: str = "errorifexists") -> str:
+        """Write rows (``site`` + 11 columns) as a segment; return its id.
 
-        The ``rebalance`` hint lets AQE split a hot site-day into several
-        files and merge small ones, so file sizes stay even whatever the skew.
+        The ``rebalance`` hint lets AQE split a hot site-period into several
+        files and merge small ones, so file sizes stay even whatever the
+        skew; rows are sorted by time inside each file.
         """
-        seg = f"s{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*SITE_SNAPSHOT_COLUMNS).withColumn("day", utc_day("time"))
-         .hint("rebalance", "site", "day")
-         .write.mode("errorifexists").option("compression", "zstd")
-         .partitionBy("site", "day").parquet(self.segment_path(seg)))
+        layout = layout or self.layout
+        seg = seg or f"s{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        out = with_periods(rows.select(*SITE_SNAPSHOT_COLUMNS)).drop(
+            "month" if layout == "day" else "day")
+        (out.hint("rebalance", "site", layout)
+         .sortWithinPartitions("site", layout, "time")
+         .write.mode(mode).option("compression", "zstd")
+         .partitionBy("site", layout).parquet(self.segment_path(seg)))
         return seg
 
     def publish(self, segments: list[str], marks: dict[str, dt.datetime | None],
                 deduped: bool, rejected_files: list[str] | None = None,
-                note: str = "") -> Version:
+                note: str = "", layout: str | None = None) -> Version:
         """Make ``segments`` the current snapshot by creating the next manifest."""
         nums = self.version_numbers()
         number = (nums[-1] if nums else 0) + 1
         version = Version(number, list(segments),
                           {k: (v.isoformat() if v else None) for k, v in sorted(marks.items())},
-                          deduped, sorted(rejected_files or []), note)
+                          deduped, sorted(rejected_files or []), note, layout or self.layout)
         self._create_text(f"versions/v{number:08d}.json", version.to_json())
         return version
 

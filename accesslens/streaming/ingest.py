@@ -51,11 +51,7 @@ def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> bool:
         existing = store.read(current)
         cond = [rows[c].eqNullSafe(existing[c]) for c in list(SITE_SNAPSHOT_COLUMNS) + ["day"]]
         rows = rows.join(existing, cond, "left_anti")
-    rows = rows.select(*SITE_SNAPSHOT_COLUMNS)
-    path = store.segment_path(seg_id)
-    (rows.withColumn("day", utc_day("time")).hint("rebalance", "site", "day")
-     .write.mode("overwrite").option("compression", "zstd")
-     .partitionBy("site", "day").parquet(path))
+    store.write_segment(rows.select(*SITE_SNAPSHOT_COLUMNS), seg=seg_id, mode="overwrite")
     marks = {s: (current.mark_of(s) if current else None)
              for s in (current.marks if current else {})}
     for r in stats or []:

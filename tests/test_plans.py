@@ -53,3 +53,17 @@ def test_date_range_prunes_day_partitions(spark, sf0001, tmp_dir):
     scan = [line for line in text.splitlines() if "PartitionFilters:" in line][0]
     filters = scan.split("PartitionFilters: [")[1].split("]")[0]
     assert ">= 2024-10-01" in filters and "<= 2024-10-20" in filters
+
+
+def test_month_layout_prunes_and_sorts(spark, sf0001, tmp_dir):
+    from accesslens.plans import ingest as ig
+    from accesslens.sources.store import SnapshotStore
+    from accesslens.sources.tables import read_log_lines, table_path
+    store = SnapshotStore(spark, tmp_dir + "/store")
+    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
+    ig.nightly_ingest(spark, read_log_lines(spark, sf0001), store)
+    assert store.current().layout == "month"
+    text = plan(db.popular_pages_all(store.read()))
+    scan = [line for line in text.splitlines() if "PartitionFilters:" in line][0]
+    assert ">= 2024-10-01" in scan and "<= 2024-10-01" in scan and "month" in scan
+    assert "GreaterThanOrEqual(time" in scan
