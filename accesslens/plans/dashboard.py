@@ -1,8 +1,8 @@
 """The interactive dashboard: reports over one date range per site.
 
 All reports start from :func:`filtered_log_range`, the rows with
-``start 00:00Z <= time <= end 00:00Z``. On the day-partitioned snapshot the
-range also prunes ``day`` partitions. Referer reports count per distinct
+``start 00:00Z <= time <= end 00:00Z``. On the stored snapshot layouts the
+range also prunes ``month`` or ``day`` partitions. Referer reports count per distinct
 referer first and run the own-host test once per distinct referer.
 """
 

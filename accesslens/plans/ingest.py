@@ -260,7 +260,7 @@ def late_lines_dropped(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     when an equal row (all 12 columns, NULL equal to NULL) is stored.
 
     The equality join only looks at snapshot rows from the earliest late
-    time on, which on the day-partitioned layout prunes to a few days.
+    time on, which on the stored layouts prunes to the last folders.
     """
     marks = site_marks(snapshot)
     rows = accepted_lines(lines).withColumns(

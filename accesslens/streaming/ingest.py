@@ -3,8 +3,9 @@
 Unlike the nightly job there is no time mark: late lines, lines at the mark
 and lines without a time are kept. What keeps the snapshot free of
 duplicates is a null-safe anti join of each micro-batch against the
-published snapshot, on all 12 columns plus ``day`` (so on the
-day-partitioned layout only the days present in the batch are compared).
+published snapshot, on all 12 columns plus the ``day`` and ``month``
+periods (a partition column of the stored layouts, so dynamic partition
+pruning can limit the comparison to the periods present in the batch).
 
 Each micro-batch becomes one segment named after its batch id and is
 published as a new store version, so a batch that is retried after a
@@ -17,12 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.functions.timecols import utc_day
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
                                        to_snapshot_rows)
-from accesslens.sources.store import SnapshotStore, from_micros, site_marks
+from accesslens.sources.store import SnapshotStore, from_micros, site_marks, with_periods
 from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sources import line_feed_stream
 
@@ -46,10 +46,11 @@ def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> bool:
     rejected = (list_rejected_files(batch) if stats is None
                 else sorted(r["file_name"] for r in stats if r["damaged"]))
     rows = (to_snapshot_rows(accepted_lines(batch, rejected)).distinct()
-            .withColumn("day", utc_day("time")))
+            .transform(with_periods))
     if current is not None:
         existing = store.read(current)
-        cond = [rows[c].eqNullSafe(existing[c]) for c in list(SITE_SNAPSHOT_COLUMNS) + ["day"]]
+        keys = list(SITE_SNAPSHOT_COLUMNS) + ["day", "month"]
+        cond = [rows[c].eqNullSafe(existing[c]) for c in keys]
         rows = rows.join(existing, cond, "left_anti")
     store.write_segment(rows.select(*SITE_SNAPSHOT_COLUMNS), seg=seg_id, mode="overwrite")
     marks = {s: (current.mark_of(s) if current else None)
