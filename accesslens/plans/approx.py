@@ -46,8 +46,9 @@ def approx_body_bytes_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 
 def approx_top_pages(log: DataFrame, k: int = 20, candidates: int = 200,
-                     tracked: int = 10_000) -> DataFrame:
-    """Up to ``k`` most requested paths per site ('' and NULL left out).
+                     tracked: int = 10_000, min_share: float = 0.01) -> DataFrame:
+    """Up to ``k`` most requested paths per site ('' and NULL left out),
+    each holding at least ``min_share`` of the site's rows.
 
     A frequent-items sketch per site (memory bounded by ``tracked``) keeps
     every path above ``rows / tracked`` and proposes ``candidates`` paths;
@@ -59,8 +60,11 @@ def approx_top_pages(log: DataFrame, k: int = 20, candidates: int = 200,
               .agg(F.expr(f"approx_top_k(path, {candidates}, {tracked})").alias("top"))
               .select("site", F.explode("top").alias("t"))
               .select("site", F.col("t.item").alias("path")))
+    site_rows = log.groupBy("site").agg(count_rows("_rows"))
     counted = (paths.join(F.broadcast(sketch), ["site", "path"], "left_semi")
-               .groupBy("site", "path").agg(count_rows("n")))
+               .groupBy("site", "path").agg(count_rows("n"))
+               .join(F.broadcast(site_rows), "site")
+               .filter(F.col("n") >= F.col("_rows") * min_share).drop("_rows"))
     order = [F.col("n").desc(), F.col("path").asc()]
     return (top_k_per_group(counted, ["site"], order, k)
             .select("site", "path", F.col("n").cast("double").alias("count_estimate")))

@@ -59,8 +59,10 @@ def test_top_pages_meets_bounds(spark, odd):
         if n >= 0.02 * totals[site]:
             assert (site, path) in got
     for key, est in got.items():
-        assert exact[key] >= 0.01 * totals[key[0]] or len([k for k in got if k[0] == key[0]]) <= 20
+        assert exact[key] >= 0.01 * totals[key[0]]
         assert abs(est - exact[key]) <= 0.01 * exact[key]
+    per_site = Counter(site for site, _ in got)
+    assert per_site and max(per_site.values()) <= 20
 
 
 def test_dedupe_and_partition_jobs(spark, odd, tmp_dir):
