@@ -41,11 +41,15 @@ def build_session(master: str | None = None, app_name: str = "accesslens",
     return builder.getOrCreate()
 
 
+_FALLBACK_ATTR = "_accesslens_checkpoint_root"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent (a local run or a test) a fresh local folder
-    is created and registered, so later calls in the same session agree.
+    is created once per SparkContext and registered as its checkpoint
+    directory, so later calls in the same session agree.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,11 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = sc._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = getattr(sc, _FALLBACK_ATTR, None)
+    if not root:
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         root = tempfile.mkdtemp(prefix="accesslens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        setattr(sc, _FALLBACK_ATTR, root)
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
