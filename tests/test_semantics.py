@@ -102,3 +102,17 @@ def test_month_to_date_default():
     from accesslens.plans.common import month_to_date
     assert month_to_date(dt.date(2024, 10, 20)) == ("2024-10-01", "2024-10-20")
     assert month_to_date(dt.date(2024, 3, 1)) == ("2024-03-01", "2024-03-01")
+
+
+def test_client_from_forwarded_for(spark):
+    from accesslens.plans import history as hi
+    # Made-up proxy chains and addresses from documentation ranges.
+    rows = []
+    for addr, xff in [("192.0.2.1", " 203.0.113.5 , 10.0.0.1"), ("192.0.2.1", "unknown"),
+                      ("192.0.2.1", "-"), ("192.0.2.2", None), (None, None),
+                      ("192.0.2.3", "203.0.113.5")]:
+        r = list(row(addr=addr))
+        r[8] = xff
+        rows.append(tuple(r))
+    got = {(r.client, r.requests, r.via_proxy) for r in hi.client_requests(frame(spark, rows)).collect()}
+    assert got == {("203.0.113.5", 2, 2), ("192.0.2.1", 2, 0), ("192.0.2.2", 1, 0), (None, 1, 0)}
