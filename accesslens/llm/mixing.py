@@ -31,6 +31,7 @@ TOTAL_SHARE = 1.5
 MOST_PASSES = 2.0
 BLOCKS = 4096
 LEAST_ROWS = 256
+MOST_BROADCAST_ROWS = 100_000
 SHARDS = 64
 SEED = 17
 
@@ -104,9 +105,9 @@ class Mixture:
     def of(self, rows: DataFrame) -> DataFrame:
         """Add source_size, target and ``shards`` to rows with source and key:
         one shard for each time that the mixture takes the row."""
-        known = self.sources.withColumnRenamed("source", "of")
+        known = _small(self.sources).withColumnRenamed("source", "of")
         placed = _with_block(rows.join(known, rows["source"].eqNullSafe(known["of"])), self.seed)
-        drawn = placed.join(self.draws, ["id", "block"], "left").drop("of", "blocks", "block")
+        drawn = placed.join(_small(self.draws), ["id", "block"], "left").drop("of", "blocks", "block")
         none = F.array().cast("array<int>")
         whole = F.coalesce("shards", none)
         plain = drawn.where(~F.coalesce("split", F.lit(False))).withColumn("shards", whole)
@@ -115,6 +116,12 @@ class Mixture:
         return plain.drop("id", "split").unionByName(split.drop("id", "split", "extra"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Broadcast a table made on the driver if it is short enough; one row per
+    source or block seldom is not."""
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table
+
+
 def _with_block(rows: DataFrame, seed: int) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")).cast("int"))
 
@@ -140,7 +147,7 @@ def plan_mixture(sized: DataFrame, shards: int = SHARDS, weights=WEIGHTS, share:
         [(int(i), s, int(n), float(t), int(b)) for i, s, n, t, b in
          zip(*(sources[c] for c in ("id", "source", "size", "target", "blocks")))],
         "id int, source string, source_size long, target double, blocks int")
-    known = table.select("id", "blocks", F.col("source").alias("of"))
+    known = _small(table).select("id", "blocks", F.col("source").alias("of"))
     placed = _with_block(sized.join(known, sized["source"].eqNullSafe(known["of"])), seed)
     totals = placed.groupBy("id", "block").agg(F.sum("size").alias("size")).toPandas()
     draws, last = _draw_blocks(sources, totals, shards, np.random.default_rng(seed))
