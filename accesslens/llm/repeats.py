@@ -8,8 +8,9 @@ neighbouring windows mostly share theirs, so they travel as one run.
 
 1. Runs whose seed occurs nowhere else are done: none of their windows repeats.
 2. Runs with the same tokens throughout repeat as a whole.
-3. Only where runs share a seed but differ, at the edges of passages, single
-   windows are compared, one of each distinct run.
+3. Where runs share a seed but differ, at the edges of passages, a window can
+   only repeat if the seed goes on alike to the side where most of it lies.
+4. The single windows that are left are compared, for one of each distinct run.
 
 Every step counts before it shuffles and joins the counts back, so that a
 passage in a third of all documents is never gathered in one place, and no
@@ -32,6 +33,7 @@ from accesslens.llm.words import piece_hashes, prefix_sums, text_chunks
 # Tokens handled at once; longer texts are done in overlapping pieces.
 BLOCK = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
+HALF = np.uint64(32)
 
 # Values and splits (tokens before each text) of a chunk of texts.
 Tokenizer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -39,16 +41,23 @@ Tokenizer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` tokens, known by seeds of ``seed`` tokens."""
+    """Windows of ``length`` tokens, known by seeds of ``seed`` tokens.
+
+    ``side`` tokens, at most half of the others, are compared on either side of
+    a seed before single windows are. It pays for windows much longer than
+    their seeds; with 0 the step lets everything pass.
+    """
 
     tokens: Tokenizer
     length: int
     seed: int
+    side: int = 0
 
 
 def seed_runs(values: np.ndarray, splits: np.ndarray, kind: Windows) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows with a common seed: first window, number of windows,
-    seed hash, and hash of all tokens from the first window to the last."""
+    place of the seed in the first, seed hash, hash of all tokens from the
+    first window to the last, and half-hashes of both sides of the seed."""
     for base in range(0, len(values) - kind.length + 1, BLOCK):
         part = values[base:base + BLOCK + kind.length - 1]
         sums = prefix_sums(part)
@@ -69,26 +78,45 @@ def seed_runs(values: np.ndarray, splits: np.ndarray, kind: Windows) -> Iterator
         count = np.diff(np.append(first, len(place)))
         keep = inside[first]
         first, count = first[keep], count[keep]
-        yield first + base, count, seeds[place[first]], piece_hashes(sums, first, first + count + kind.length - 1)
+        at = place[first]
+        right = piece_hashes(sums, at + kind.seed, np.minimum(at + kind.seed + kind.side, len(part)))
+        left = piece_hashes(sums, np.maximum(at - kind.side, 0), at)
+        yield (first + base, count, at - first, seeds[at],
+               piece_hashes(sums, first, first + count + kind.length - 1),
+               (right >> HALF << HALF) | (left >> HALF))
 
 
 def _find_runs(docs: DataFrame, kind: Windows) -> DataFrame:
-    """(row, doc, start, n, seed, run) of all runs; ``start`` counts tokens."""
+    """(row, doc, start, n, lead, seed, run, sides) of all runs; ``start`` counts tokens."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, ids = batch.column(0), batch.column(1)
             for first, data, offsets in text_chunks(batch.column(2)):
                 values, splits = kind.tokens(data, offsets)
-                for start, n, seeds, runs in seed_runs(values, splits, kind):
+                for start, n, lead, *hashes in seed_runs(values, splits, kind):
                     text = np.searchsorted(splits, start, "right") - 1
                     which = pa.array(text + first)
                     yield pa.record_batch(
                         [rows.take(which), ids.take(which), pa.array((start - splits[text]).astype(np.int32)),
-                         pa.array(n.astype(np.int32)), pa.array(seeds.view(np.int64)), pa.array(runs.view(np.int64))],
-                        ["row", "doc", "start", "n", "seed", "run"])
+                         pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32)),
+                         *(pa.array(h.view(np.int64)) for h in hashes)],
+                        ["row", "doc", "start", "n", "lead", "seed", "run", "sides"])
+
+    return docs.mapInArrow(find, "row long, doc long, start int, n int, lead int, seed long, run long, sides long")
 
-    return docs.mapInArrow(find, "row long, doc long, start int, n int, seed long, run long")
+
+def _possible_windows(runs: DataFrame, kind: Windows) -> DataFrame:
+    """(row, start, n): the windows of distinct runs that may repeat, because
+    the side of the seed that they reach far into has an equal elsewhere."""
+    to_right = F.greatest(F.lit(0), F.least("n", F.col("lead") - (kind.length - kind.seed - kind.side)))
+    side = lambda half, start, n: F.struct(
+        F.xxhash64("seed", half).alias("key"), start.alias("start"), n.alias("n"))
+    right = side(F.shiftrightunsigned("sides", 32), F.col("start") + to_right, F.col("n") - to_right)
+    left = side(-1 - F.col("sides").bitwiseAND(F.lit((1 << 32) - 1)), F.col("start"), to_right)
+    sides = stored(runs.select("row", F.inline(F.array(right, left))), "repeat-sides")
+    shared = sides.groupBy("key").count().where("count > 1")
+    return stored(sides.where("n > 0").join(shared, "key").select("row", "start", "n"), "repeat-possible")
 
 
 def _single_windows(texts: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame:
@@ -122,25 +150,22 @@ def repeated_runs(docs: DataFrame, kind: Windows, earlier: bool) -> DataFrame:
     than all others. Otherwise any other place counts, in the same text too.
     """
     order = F.coalesce("doc", F.lit((1 << 63) - 1)) if earlier else F.col("row")
-    docs = docs.withColumn("doc", order).select("row", "doc", "text")
+    repeats = order > F.col("first") if earlier else F.col("count") > 1
+    tally = [F.count("*").alias("count")] + [F.min(order).alias("first")] * earlier
     runs = _find_runs(docs, kind)
-    repeats = F.col("doc") > F.col("first") if earlier else F.col("count") > 1
-    seeds = runs.groupBy("seed").agg(
-        F.count("*").alias("count"), F.min("doc").alias("first"), F.max("doc").alias("last"),
-        (F.min("run") == F.max("run")).alias("same"))
-    seeds = seeds.where("count > 1" + (" and first < last" if earlier else ""))
+    seeds = runs.groupBy("seed").agg(*tally, (F.min("run") == F.max("run")).alias("same")).where("count > 1")
     met = stored(runs.join(seeds, "seed"), "repeat-runs")
     whole = met.where("same").where(repeats).select("row", "start", "n")
 
-    differ = met.where("not same").drop("count", "first", "last", "same")
-    place = F.struct("doc", "row", "start")
-    contents = differ.groupBy("run").agg(F.count("*").alias("count"), F.min("doc").alias("first"),
-                                         F.min(place).alias("place"))
+    place = F.struct(order.alias("order"), "row", "start")
+    differ = met.where("not same").drop("count", "first", "same")
+    contents = differ.groupBy("run").agg(*tally, F.min(place).alias("place"))
     differ = stored(differ.join(contents, "run"), "repeat-edges")
     equal = differ.where(repeats).select("row", "start", "n")
-    windows = stored(_single_windows(docs, differ.where(place == F.col("place")), kind), "repeat-windows")
-    known = windows.groupBy("window").agg(F.count("*").alias("count"), F.min("doc").alias("first"))
-    known = known.where("count > 1")
+
+    # Not stored: the texts are shuffled once, for both uses here and the caller's.
+    windows = _single_windows(docs, _possible_windows(differ.where(place == F.col("place")), kind), kind)
+    known = windows.groupBy("window").agg(*tally).where("count > 1")
     single = windows.join(known, "window").where(repeats).select("row", "start", F.lit(1).alias("n"))
     return whole.unionByName(equal).unionByName(single)
 

@@ -4,7 +4,7 @@ Suffixes are sorted by radix, most significant digit first, and only as deep
 as the threshold: suffixes that agree in their first 200 bytes are equal, and
 groups of one leave after every pass. The first digit is the suffix's seed (a
 64-byte piece that its content picks), the second the run of suffixes around
-that seed, the last all 200 bytes; see :mod:`accesslens.llm.repeats`. The
+that seed, the third the bytes next to the seed, the last all 200 bytes; see :mod:`accesslens.llm.repeats`. The
 order between groups does not matter, so digits are compared by hash.
 """
 
@@ -39,7 +39,7 @@ def remove_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES, seed: int =
     """
     ship_package(docs.sparkSession)
     texts = numbered(docs)
-    runs = repeated_runs(texts, Windows(byte_values, least, seed), earlier=False)
+    runs = repeated_runs(texts, Windows(byte_values, least, seed, (least - seed) // 2), earlier=False)
 
     def edit(text: bytes, starts: np.ndarray, counts: np.ndarray) -> dict:
         gone = covered(len(text), starts, counts, least)
