@@ -154,6 +154,7 @@ def repeated_runs(docs: DataFrame, kind: Windows, earlier: bool) -> DataFrame:
     tally = [F.count("*").alias("count")] + [F.min(order).alias("first")] * earlier
     runs = _find_runs(docs, kind)
     seeds = runs.groupBy("seed").agg(*tally, (F.min("run") == F.max("run")).alias("same")).where("count > 1")
+    seeds = stored(seeds, "repeat-seeds")  # so that Spark can split a seed that very many texts have
     met = stored(runs.join(seeds, "seed"), "repeat-runs")
     whole = met.where("same").where(repeats).select("row", "start", "n")
 
