@@ -196,7 +196,7 @@ def replay_nights(spark: SparkSession, lines: DataFrame, store: SnapshotStore
     results = []
     night = F.regexp_extract("file_name", ROTATION_DATE, 1)
     for d in rotation_dates(lines):
-        results.append(nightly_ingest(spark, lines.filter(night == d), store))
+        results.append(nightly_ingest(spark, lines.filter(night == d), store, bootstrap_missing=False))
     return results
 
 
@@ -233,20 +233,20 @@ def rerun_after_stop(spark: SparkSession, lines: DataFrame, store: SnapshotStore
     log = []
     before = store.version_numbers()
     interrupted = _cancel_during_write(
-        spark, lambda: nightly_ingest(spark, lines, store), "accesslens-drill", cancel_after_s)
+        spark, lambda: nightly_ingest(spark, lines, store, bootstrap_missing=False), "accesslens-drill", cancel_after_s)
     log.append(f"cancelled run interrupted={interrupted}")
     if interrupted and store.version_numbers() != before:
         raise AssertionError("a stopped run published a version")
     before = store.version_numbers()
     try:
-        nightly_ingest(spark, lines, store, stop_after_write=True)
+        nightly_ingest(spark, lines, store, bootstrap_missing=False, stop_after_write=True)
     except StopRequested as stop:
         log.append(str(stop))
     if store.version_numbers() != before:
         raise AssertionError("a stopped run published a version")
-    nightly_ingest(spark, lines, store)
+    nightly_ingest(spark, lines, store, bootstrap_missing=False)
     log.append("full run published")
-    second = nightly_ingest(spark, lines, store)
+    second = nightly_ingest(spark, lines, store, bootstrap_missing=False)
     log.append(f"second run wrote_segment={second.wrote_segment}")
     return log
 

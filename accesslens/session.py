@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="accesslens-ckpt-")
         setattr(sc, _FALLBACK_ATTR, root)
@@ -76,17 +78,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "scratch_dir",
-           "local_path", "is_local"]
+__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "scratch_dir", "ship_package"]
 
 
 _SHIPPED_ATTR = "_accesslens_shipped"

@@ -130,12 +130,20 @@ class SnapshotStore:
             stream.close()
 
     def _create_text(self, rel: str, text: str) -> None:
-        """Create a small file; fails if it exists (the publish race guard)."""
-        out = self._fs.create(self._p(rel), False)
+        """Create a small file whole or not at all; fails if it exists (the
+        publish race guard). It is written under another name and renamed."""
+        folder, _, name = rel.rpartition("/")
+        draft, target = self._p(f"{folder}/.{uuid.uuid4().hex}-{name}"), self._p(rel)
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsc.hadoopConfiguration()
+        no_overwrite = self.spark._sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        hadoop.FileContext.getFileContext(self._fs.getUri(), conf).rename(
+            self._fs.makeQualified(draft), self._fs.makeQualified(target), no_overwrite)
 
     # -- versions --------------------------------------------------------------
     def version_numbers(self) -> list[int]:

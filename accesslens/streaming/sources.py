@@ -21,11 +21,14 @@ from accesslens.schema import LOG_LINES_SCHEMA
 
 def line_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(LOG_LINES_SCHEMA)
-              .option("pathGlobFilter", glob))
+    """Stream the Parquet files, or folders of part files, that match ``glob``."""
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The last letter in brackets makes any name a pattern: a stream takes a
+    # single file only as a match of one.
+    pattern = glob if any(c in glob for c in "*?[{") else f"{glob[:-1]}[{glob[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def raw_file_stream(spark: SparkSession, folder: str,

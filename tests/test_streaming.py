@@ -103,3 +103,26 @@ def test_stream_restart_reads_no_file_twice(spark, sf0001, tmp_dir):
     si.start_stream_ingest(line_feed_stream(spark, sf0001, glob="log_lines.parquet"), store, ckpt)
     assert store.version_numbers() == after_first
     assert len(after_first) == 2
+
+
+def test_line_feed_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_dir):
+    from accesslens.sources.tables import read_log_lines
+    from accesslens.streaming.reports import run_stream_requests_per_minute
+    read_log_lines(spark, sf0001).repartition(3).write.parquet(f"{tmp_dir}/log_lines.parquet")
+    one, many = (sorted(map(str, run_stream_requests_per_minute(spark, f).collect())) for f in (sf0001, tmp_dir))
+    assert one and one == many
+
+
+def test_half_written_manifest_is_not_published(spark, tmp_dir):
+    import os
+    from accesslens.sources.store import SnapshotStore
+    store = SnapshotStore(spark, f"{tmp_dir}/store")
+    store._create_text("versions/v00000001.json", "{}")
+    try:
+        store._create_text("versions/v00000001.json", "other")
+        raise AssertionError("an existing version was replaced")
+    except Exception as e:
+        assert "exist" in str(e).lower()
+    open(f"{tmp_dir}/store/versions/.draft-v00000002.json", "w").close()  # what a killed job leaves
+    assert store.version_numbers() == [1]
+    assert os.path.getsize(f"{tmp_dir}/store/versions/v00000001.json") == 2
