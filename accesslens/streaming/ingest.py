@@ -7,8 +7,8 @@ published snapshot, on all 12 columns plus the ``day`` and ``month``
 periods (a partition column of the stored layouts, so dynamic partition
 pruning can limit the comparison to the periods present in the batch).
 
-Each micro-batch becomes one segment named after its batch id and is
-published as a new store version, so a batch that is retried after a
+Each micro-batch becomes one segment named after its feed and batch id (two
+feeds into one store both count from 0) and is published as a new store version, so a batch that is retried after a
 failure either finds itself already published (and does nothing) or
 rewrites its own segment - every file is applied exactly once. The file
 source's checkpoint remembers which files were read across restarts.
@@ -36,9 +36,15 @@ def seed_store(store: SnapshotStore, snapshot: DataFrame) -> None:
                   note="stream ingest base")
 
 
-def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> bool:
+def feed_of(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to. Its checkpoint keeps
+    it over restarts; a new checkpoint gets a new one."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: str) -> bool:
     """Apply one micro-batch of raw lines; True if a version was published."""
-    seg_id = f"b{batch_id:012d}"
+    seg_id = f"b{feed}-{batch_id:012d}"
     current = store.current()
     if current is not None and seg_id in current.segments:
         return False
@@ -62,7 +68,8 @@ def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> bool:
         if marks.get(r["site"]) is None or m > marks[r["site"]]:
             marks[r["site"]] = m
     segments = (list(current.segments) if current else []) + [seg_id]
-    store.publish(segments, marks, deduped=True, rejected_files=rejected,
+    # A batch adds no duplicates, but those of an adopted snapshot are still there.
+    store.publish(segments, marks, deduped=current.deduped if current else True, rejected_files=rejected,
                   note=f"stream batch {batch_id}")
     return True
 
@@ -71,7 +78,7 @@ def start_stream_ingest(lines: DataFrame, store: SnapshotStore, checkpoint: str,
                         available_now: bool = True):
     """Run the ingest over a stream of raw lines into ``store``."""
     query = (lines.writeStream
-             .foreachBatch(lambda batch, batch_id: append_batch(store, batch, batch_id))
+             .foreachBatch(lambda batch, batch_id: append_batch(store, batch, batch_id, feed_of(batch)))
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
     handle = query.start()

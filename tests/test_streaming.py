@@ -105,6 +105,26 @@ def test_stream_restart_reads_no_file_twice(spark, sf0001, tmp_dir):
     assert len(after_first) == 2
 
 
+def test_two_feeds_fill_one_adopted_store(spark, sf0001, tmp_dir):
+    from accesslens.sources.store import SnapshotStore, site_marks
+    from accesslens.sources.tables import read_log_snapshot, read_table
+    from accesslens.streaming.sources import line_feed_stream
+    old = read_log_snapshot(spark, sf0001).select(*SITE_SNAPSHOT_COLUMNS)
+    old.write.parquet(tmp_dir + "/old")
+    store = SnapshotStore(spark, tmp_dir + "/store")
+    store.adopt(tmp_dir + "/old", site_marks(old))
+    lines = read_table(spark, sf0001, "log_lines")
+    for name, part in (("a", lines.where("site = 'blog'")), ("b", lines.where("site != 'blog'"))):
+        part.write.parquet(f"{tmp_dir}/{name}/log_lines.parquet")
+        si.start_stream_ingest(line_feed_stream(spark, f"{tmp_dir}/{name}", glob="log_lines.parquet"),
+                               store, f"{tmp_dir}/checkpoint-{name}")
+    accepted, _ = brute.accepted(brute.load_lines(sf0001))
+    want = brute.norm(set(brute.load_snapshot(sf0001)) | {brute.snapshot_row(s, v) for s, f, n, v in accepted})
+    got = store.read().select(*SITE_SNAPSHOT_COLUMNS)
+    assert brute.norm(tuple(r) for r in got.distinct().collect()) == want
+    assert got.count() > len(want) and not store.current().deduped
+
+
 def test_line_feed_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_dir):
     from accesslens.sources.tables import read_log_lines
     from accesslens.streaming.reports import run_stream_requests_per_minute
