@@ -8,12 +8,14 @@ referer first and run the own-host test once per distinct referer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.referers import matches_own_host
-from accesslens.functions.timecols import in_date_range, utc_day
-from accesslens.plans.common import DASHBOARD_END, DASHBOARD_START, count_rows, megabytes_sum
+from accesslens.functions.timecols import in_date_range, to_date, utc_day, utc_midnight
+from accesslens.plans.common import DASHBOARD_END, DASHBOARD_START, count_rows, megabytes_sum, month_to_date
 from accesslens.plans.notebook import SNAPSHOT_OUT
 from accesslens.sources.tables import read_log_snapshot, read_sites
 
@@ -89,6 +91,53 @@ GROUP BY s.site
 """
 
 
+def month_to_date_report(log: DataFrame, sites: DataFrame, today: str | dt.date | None = None) -> DataFrame:
+    """The month up to ``today`` (by default the current date) beside the same
+    days of the month before, for every site of the site table."""
+    start, end = month_to_date(None if today is None else to_date(today))
+    last = to_date(start) - dt.timedelta(days=1)
+    before = last.replace(day=1), last.replace(day=min(last.day, to_date(end).day))
+    rows = in_date_range(log, before[0], end).withColumn("now", F.col("time") >= F.lit(utc_midnight(start)))
+    rows = rows.where(F.col("now") | (F.col("time") <= F.lit(utc_midnight(before[1]))))
+    # One row per address first, so that distinct addresses need no second pass.
+    clients = rows.groupBy("site", "now", "remote_addr").agg(
+        count_rows("requests"), megabytes_sum(), F.count_if(F.col("status") == 404).alias("not_found"))
+    measures = {"requests": F.sum("requests"), "megabytes": F.sum("megabytes"),
+                "addresses": F.count("remote_addr"), "not_found": F.sum("not_found")}
+    months = clients.groupBy("site", "now").agg(*(m.alias(name) for name, m in measures.items()))
+    both = months.groupBy("site").agg(*(
+        F.max(F.when(F.col("now") == now, F.col(name))).alias(prefix + name)
+        for name in measures for prefix, now in (("", True), ("prev_", False))))
+    return sites.select("site").join(both, "site", "left").na.fill(0)
+
+
+MONTH_TO_DATE_REPORT_SQL = """
+WITH r AS (
+  SELECT site, remote_addr, status, body_bytes_sent / 1000000 AS mb,
+         time BETWEEN '2024-10-01T00:00:00Z' AND '2024-10-20T00:00:00Z' AS now,
+         time BETWEEN '2024-09-01T00:00:00Z' AND '2024-09-20T00:00:00Z' AS prev
+  FROM log_snapshot),
+m AS (
+  SELECT site, count(*) FILTER (now) AS requests, count(*) FILTER (prev) AS prev_requests,
+         sum(mb) FILTER (now) AS megabytes, sum(mb) FILTER (prev) AS prev_megabytes,
+         count(DISTINCT remote_addr) FILTER (now) AS addresses,
+         count(DISTINCT remote_addr) FILTER (prev) AS prev_addresses,
+         count(*) FILTER (now AND status = 404) AS not_found,
+         count(*) FILTER (prev AND status = 404) AS prev_not_found
+  FROM r GROUP BY site)
+SELECT s.site, coalesce(requests, 0) AS requests, coalesce(prev_requests, 0) AS prev_requests,
+       coalesce(megabytes, 0.0) AS megabytes, coalesce(prev_megabytes, 0.0) AS prev_megabytes,
+       coalesce(addresses, 0) AS addresses, coalesce(prev_addresses, 0) AS prev_addresses,
+       coalesce(not_found, 0) AS not_found, coalesce(prev_not_found, 0) AS prev_not_found
+FROM sites s LEFT JOIN m ON m.site = s.site
+"""
+
+
+def run_month_to_date_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as of the dashboard's last day."""
+    return month_to_date_report(read_log_snapshot(spark, folder), read_sites(spark, folder), DASHBOARD_END)
+
+
 def user_agents_range(log: DataFrame, start: str = DASHBOARD_START,
                       end: str = DASHBOARD_END) -> DataFrame:
     return (in_date_range(log, start, end).groupBy("site", "http_user_agent")

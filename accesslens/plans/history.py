@@ -505,6 +505,36 @@ FROM m WHERE pre IS NOT NULL GROUP BY ALL
 """
 
 
+# --------------------------------------------------------------------------
+
+def visitor_cohorts(log: DataFrame) -> DataFrame:
+    """Of the addresses first seen on a site in a week (from Monday, UTC), how
+    many come back in each later week, and their share."""
+    weeks = (_dated(log).where("remote_addr IS NOT NULL")
+             .select("site", "remote_addr", F.trunc("day", "week").alias("week")).distinct())
+    first = F.min("week").over(Window.partitionBy("site", "remote_addr"))
+    counts = (weeks.withColumn("first_week", first)
+              .groupBy("site", "first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later"))
+              .agg(count_rows("addresses")))
+    # In its first week a cohort is complete, so that is its largest count.
+    cohort = F.max("addresses").over(Window.partitionBy("site", "first_week"))
+    return counts.withColumn("share", F.col("addresses") / cohort)
+
+
+VISITOR_COHORTS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT site, remote_addr, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+  FROM log_snapshot WHERE time IS NOT NULL AND remote_addr IS NOT NULL),
+f AS (SELECT site, remote_addr, min(week) AS first_week FROM w GROUP BY ALL),
+n AS (SELECT site, first_week, count(*) AS n FROM f GROUP BY ALL)
+SELECT w.site, f.first_week, CAST((w.week - f.first_week) / 7 AS INT) AS weeks_later,
+       count(*) AS addresses, count(*) / any_value(n.n) AS share
+FROM w JOIN f ON w.site IS NOT DISTINCT FROM f.site AND w.remote_addr = f.remote_addr
+JOIN n ON n.site IS NOT DISTINCT FROM f.site AND n.first_week = f.first_week
+GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------
 # Runners
 
@@ -544,6 +574,10 @@ def run_traffic_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_anomaly_days(_log(spark, folder))
 
 
+def run_visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_cohorts(_log(spark, folder))
+
+
 def run_path_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return path_first_seen(_log(spark, folder))
 

@@ -31,7 +31,7 @@ from accesslens.functions.request import split_request
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
-                                       read_log_files, to_snapshot_rows)
+                                       parse_lines, read_log_files, to_snapshot_rows)
 from accesslens.sources.store import SnapshotStore, Version, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
 
@@ -277,6 +277,30 @@ def late_lines_dropped(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce(cand["_hit"], F.lit(False)).alias("in_snapshot")))
 
 
+# --------------------------------------------------------------------------
+# Audit
+
+def ingest_audit(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the append does with every line: per file its lines, how many are
+    damaged, rejected with their file, late (not after the site's mark),
+    repeated or added. Of equal lines the first by file and line number is the
+    one added."""
+    parsed = parse_lines(lines).withColumns(dict(zip(["method", "path", "protocol"], split_request("request"))))
+    parsed = parsed.withColumn("late", ~after_mark(site_marks(snapshot)))
+    files = parsed.groupBy("site", "file_name").agg(
+        F.count("*").alias("lines"), F.count_if("damaged").alias("damaged"), F.count_if("late").alias("late"))
+    broken = parsed.where("damaged").select("file_name").distinct()
+    fresh = parsed.where("NOT late").join(broken, "file_name", "left_anti")
+    added = (fresh.groupBy(*SITE_SNAPSHOT_COLUMNS).agg(F.min(F.struct("file_name", "line_no")).alias("first"))
+             .groupBy("site", "first.file_name").agg(F.count("*").alias("added")))
+    rejected = F.when(F.col("broken"), F.col("lines")).otherwise(0)
+    late = F.when(F.col("broken"), 0).otherwise(F.col("late"))
+    return (files.join(broken.withColumn("broken", F.lit(True)), "file_name", "left")
+            .join(added, ["site", "file_name"], "left").na.fill(0, ["added"]).na.fill(False, ["broken"])
+            .select("site", "file_name", "lines", "damaged", rejected.alias("rejected"), late.alias("late"),
+                    (F.col("lines") - rejected - late - F.col("added")).alias("repeated"), "added"))
+
+
 # --------------------------------------------------------------------------
 # Runners over a folder of tables (the store goes to the checkpoint root)
 
@@ -321,3 +345,6 @@ def run_ingest_replay_nightly_files(spark: SparkSession, folder: str) -> DataFra
 def run_late_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return late_lines_dropped(read_log_snapshot(spark, folder), read_log_lines(spark, folder))
 
+
+def run_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit(read_log_snapshot(spark, folder), read_log_lines(spark, folder))

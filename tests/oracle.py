@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_snapshot", "log_lines", "sites")
+TABLES = ("log_snapshot", "log_lines", "sites", "campaign_log")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -78,6 +78,28 @@ def test_late_lines(spark, odd):
     assert got == want
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_audit_matches_python_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    snap, lines = brute.load_snapshot(folder), brute.load_lines(folder)
+    marks, (good, bad) = brute.marks(snap), brute.accepted(lines)
+    want = {(s, f): Counter() for s, f, n, l in lines}
+    for s, f, n, l in lines:
+        want[s, f].update(lines=1, damaged=brute.parse(l) is None, rejected=f in bad)
+    seen = set()
+    for s, f, n, v in sorted(good, key=lambda x: (x[1].encode(), x[2])):
+        row = brute.snapshot_row(s, v)
+        late = v[2] is None or marks.get(s) is None or v[2] <= marks[s]
+        want[s, f]["late" if late else "repeated" if row in seen else "added"] += 1
+        if not late:
+            seen.add(row)
+    names = ["lines", "damaged", "rejected", "late", "repeated", "added"]
+    got = ig.ingest_audit(read_log_snapshot(spark, folder), read_log_lines(spark, folder)).collect()
+    assert {(r.site, r.file_name): [r[c] for c in names] for r in got} == {
+        k: [v[c] for c in names] for k, v in want.items()}
+    assert len(got) == len(want)
+
+
 def test_rerun_after_stop_equals_clean_run(spark, sf0001, tmp_dir):
     folder = sf0001
     clean = SnapshotStore(spark, tmp_dir + "/clean")
