@@ -9,8 +9,7 @@ a small per-bucket table:
 
 1. per ``(visitor, bucket)``: ``lag`` finds starts inside the bucket and a
    running max gives the latest start so far (``run_start``);
-2. per bucket: first and last time and the latest inner start, aggregated
-   on the window's own partitioning (no extra shuffle of rows);
+2. per bucket: first and last time and the latest inner start;
 3. per visitor over its buckets (one row per bucket, small): whether the
    bucket's first row opens a session (gap to the previous bucket's last
    time) and ``carry``, the latest start before the bucket;
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 VISITOR = ["site", "remote_addr", "http_user_agent"]
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 900
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def assign_sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,

@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from accesslens.functions.request import split_request
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
-from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
-                                       parse_lines, read_log_files, to_snapshot_rows)
+from accesslens.sources.rawlog import accepted_lines, file_summary, parse_lines, read_log_files, to_snapshot_rows
 from accesslens.sources.store import SnapshotStore, Version, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
 
@@ -49,24 +48,17 @@ def after_mark(marks: dict[str, dt.datetime | None], site: str = "site",
     return F.coalesce(cond, F.lit(False))
 
 
-def bootstrap_rows(lines: DataFrame, rejected: list[str] | None = None) -> DataFrame:
-    """Snapshot rows of every accepted line, duplicates kept."""
-    return to_snapshot_rows(accepted_lines(lines, rejected))
-
-
-def append_rows(old: DataFrame, lines: DataFrame, marks: dict[str, dt.datetime | None],
-                rejected: list[str] | None = None) -> DataFrame:
-    """``distinct(old + lines after the mark)`` - the full nightly append."""
-    new = to_snapshot_rows(accepted_lines(lines, rejected)).filter(after_mark(marks))
-    return old.select(*SITE_SNAPSHOT_COLUMNS).unionByName(new).distinct()
-
-
 @dataclass
 class IngestResult:
-    version: Version | None
-    rejected_files: list[str]
+    version: Version
+    files: DataFrame
     wrote_segment: bool
 
+    @property
+    def rejected_files(self) -> list[str]:
+        """Names of the files left out, read to the driver when asked for."""
+        return sorted(r[0] for r in self.files.where("damaged").select("file_name").distinct().collect())
+
 
 class StopRequested(RuntimeError):
     """Raised by the ``stop_after_write`` drill hook."""
@@ -79,18 +71,16 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
 
     Sites without snapshot rows are bootstrapped when ``bootstrap_missing``;
     sites with rows get the append. The new version is published only after
-    its data is completely written.
+    its data is completely written. A run without new rows publishes the same
+    rows again, with its own list of files.
     """
     current = store.current()
     marks = {s: (current.mark_of(s) if current else None)
              for s in (current.marks if current else {})}
     known = sorted(marks)
-    stats = file_stats(lines)
-    if stats is None:
-        rejected = list_rejected_files(lines)
-    else:
-        rejected = sorted(r["file_name"] for r in stats if r["damaged"])
-    accepted = to_snapshot_rows(accepted_lines(lines, rejected))
+    summary = store.write_files(file_summary(lines))
+    files = store.read_files(summary)
+    accepted = to_snapshot_rows(accepted_lines(lines, files.where("damaged")))
     new = accepted.filter(after_mark(marks))
     boot = None
     if bootstrap_missing:
@@ -99,8 +89,7 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
         parts = list(current.segments)
         delta = new.distinct()
         payload = delta if boot is None else delta.unionByName(boot)
-        if payload.isEmpty():
-            return IngestResult(current, rejected, False)
+        wanted = not payload.isEmpty()
     else:
         parts = []
         old = store.read(current) if current is not None else None
@@ -108,42 +97,27 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
         payload = merged.distinct()
         if boot is not None:
             payload = payload.unionByName(boot)
-    seg = store.write_segment(payload)
+        wanted = True
+    if wanted:
+        parts = parts + [store.write_segment(payload)]
     if stop_after_write:
-        raise StopRequested(f"stopped after writing segment {seg}")
-    if stats is None:
-        written = site_marks(store.read_segment(seg))
-    else:
-        written = _marks_from_stats(stats, marks, bootstrap_missing)
+        raise StopRequested(f"stopped before publishing segment {parts[-1]}")
+    written = _new_marks(files, marks, bootstrap_missing)
     new_marks = dict(marks)
     for s, m in written.items():
         candidates = [x for x in (new_marks.get(s), m) if x is not None]
         new_marks[s] = max(candidates) if candidates else None
     booted = boot is not None and bool(set(written) - set(known))
-    version = store.publish(parts + [seg], new_marks, deduped=not booted,
-                            rejected_files=rejected, note="nightly ingest")
-    return IngestResult(version, rejected, True)
-
-
-def _marks_from_stats(stats, marks, bootstrap_missing: bool) -> dict:
-    """New per-site marks from accepted files' largest times: a site with a
-    mark can only move it forward (lines after the mark are the ones kept);
-    a bootstrapped site takes its largest line time."""
-    out: dict = {}
-    for r in stats:
-        if r["damaged"]:
-            continue
-        site = r["site"]
-        if site not in marks and not bootstrap_missing:
-            continue
-        if site in marks and marks[site] is None:
-            continue
-        m = from_micros(r["max_micros"])
-        if site not in out:
-            out[site] = m
-        elif m is not None and (out[site] is None or m > out[site]):
-            out[site] = m
-    return out
+    version = store.publish(parts, new_marks, deduped=not booted, files=summary, note="nightly ingest")
+    return IngestResult(version, files, wanted)
+
+
+def _new_marks(files: DataFrame, marks, bootstrap_missing: bool) -> dict:
+    """The largest line time of each site's accepted files. Sites whose rows all
+    lack a time get no mark, and neither do new sites unless they are bootstrapped."""
+    rows = files.where("NOT damaged").groupBy("site").agg(F.max("max_micros").alias("mark")).collect()
+    return {r["site"]: from_micros(r["mark"]) for r in rows
+            if (marks[r["site"]] is not None if r["site"] in marks else bootstrap_missing)}
 
 
 def nightly_job(spark: SparkSession, log_location: str, store_location: str,

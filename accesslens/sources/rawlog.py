@@ -45,10 +45,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Upper bound on rejected files handled as a literal list; more than this
-# (a broken delivery) switches to an anti join.
-MAX_LITERAL_REJECTS = 10_000
-
 LINE_KEYS = ["site", "file_name", "line_no"]
 
 
@@ -78,39 +74,19 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return damaged_lines(lines).select("site", "file_name").distinct()
 
 
-def list_rejected_files(lines: DataFrame) -> list[str]:
-    """Rejected file names, read to the driver (one name per broken file,
-    so bounded by the files delivered, not by their lines)."""
-    rows = rejected_files(lines).select("file_name").limit(MAX_LITERAL_REJECTS + 1).collect()
-    return sorted(r[0] for r in rows)
-
-
-# Upper bound on per-file statistics read to the driver in one ingest run.
-MAX_FILE_STATS = 1_000_000
-
-
-def file_stats(lines: DataFrame) -> list | None:
-    """Per delivered file: ``site, file_name, damaged, max_micros`` (largest
-    line time in epoch microseconds), one row per file read to the driver.
-    None when there are more than ``MAX_FILE_STATS`` files."""
-    stats = (parse_lines(lines).groupBy("site", "file_name")
-             .agg(F.max(F.col("damaged").cast("int")).alias("damaged"),
-                  F.max(F.unix_micros("time")).alias("max_micros")))
-    rows = stats.limit(MAX_FILE_STATS + 1).collect()
-    return None if len(rows) > MAX_FILE_STATS else rows
+def file_summary(lines: DataFrame) -> DataFrame:
+    """One row per delivered file: ``site, file_name, damaged`` (whether any of
+    its lines is) and ``max_micros`` (largest line time, epoch microseconds)."""
+    return (parse_lines(lines).groupBy("site", "file_name")
+            .agg(F.max("damaged").alias("damaged"), F.max(F.unix_micros("time")).alias("max_micros")))
 
 
-def accepted_lines(lines: DataFrame, rejected: list[str] | None = None) -> DataFrame:
-    """Parsed lines of files without a damaged line (whole files left out)."""
-    if rejected is None:
-        rejected = list_rejected_files(lines)
-    parsed = parse_lines(lines)
-    if len(rejected) > MAX_LITERAL_REJECTS:
-        bad = rejected_files(lines).select("file_name")
-        parsed = parsed.join(bad, "file_name", "left_anti")
-    elif rejected:
-        parsed = parsed.filter(~F.col("file_name").isin(rejected))
-    return parsed.filter(~F.col("damaged"))
+def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Parsed lines of files without a damaged line (whole files left out).
+    ``rejected`` has the ``file_name`` of the others, if already known."""
+    rejected = rejected_files(lines) if rejected is None else rejected
+    return (parse_lines(lines).join(rejected.select("file_name"), "file_name", "left_anti")
+            .filter(~F.col("damaged")))
 
 
 def to_snapshot_rows(parsed: DataFrame) -> DataFrame:

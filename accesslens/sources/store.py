@@ -32,7 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +70,16 @@ def with_periods(df: DataFrame) -> DataFrame:
     return out if "month" in out.columns else out.withColumn("month", F.trunc("day", "month"))
 
 
+FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long"
+
+
 @dataclass
 class Version:
     number: int
     segments: list[str]
     marks: dict[str, str | None]
     deduped: bool
-    rejected_files: list[str] = field(default_factory=list)
+    files: str | None = None
     note: str = ""
     layout: str = "day"
 
@@ -87,7 +90,7 @@ class Version:
     def to_json(self) -> str:
         return json.dumps({"version": self.number, "segments": self.segments,
                            "marks": self.marks, "deduped": self.deduped,
-                           "rejected_files": self.rejected_files, "note": self.note,
+                           "files": self.files, "note": self.note,
                            "layout": self.layout},
                           indent=1, sort_keys=True)
 
@@ -95,7 +98,7 @@ class Version:
     def from_json(text: str) -> "Version":
         d = json.loads(text)
         return Version(d["version"], d["segments"], d["marks"], d["deduped"],
-                       d.get("rejected_files", []), d.get("note", ""), d.get("layout", "day"))
+                       d.get("files"), d.get("note", ""), d.get("layout", "day"))
 
 
 class SnapshotStore:
@@ -206,15 +209,26 @@ class SnapshotStore:
          .partitionBy("site", layout).parquet(self.segment_path(seg)))
         return seg
 
+    def write_files(self, summary: DataFrame, name: str | None = None) -> str:
+        """Store what a run found about each file it read; return the name."""
+        name = name or uuid.uuid4().hex
+        summary.write.mode("overwrite").parquet(f"{self.root}/files/{name}")
+        return name
+
+    def read_files(self, name: str) -> DataFrame:
+        """``site, file_name, damaged, max_micros`` of each file that a run read."""
+        return self.spark.read.schema(FILE_SUMMARY).parquet(f"{self.root}/files/{name}")
+
     def publish(self, segments: list[str], marks: dict[str, dt.datetime | None],
-                deduped: bool, rejected_files: list[str] | None = None,
+                deduped: bool, files: str | None = None,
                 note: str = "", layout: str | None = None) -> Version:
-        """Make ``segments`` the current snapshot by creating the next manifest."""
+        """Make ``segments`` the current snapshot by creating the next manifest.
+        ``files`` names the summary of the files that the run read."""
         nums = self.version_numbers()
         number = (nums[-1] if nums else 0) + 1
         version = Version(number, list(segments),
                           {k: (v.isoformat() if v else None) for k, v in sorted(marks.items())},
-                          deduped, sorted(rejected_files or []), note, layout or self.layout)
+                          deduped, files, note, layout or self.layout)
         self._create_text(f"versions/v{number:08d}.json", version.to_json())
         return version
 

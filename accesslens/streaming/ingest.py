@@ -3,9 +3,7 @@
 Unlike the nightly job there is no time mark: late lines, lines at the mark
 and lines without a time are kept. What keeps the snapshot free of
 duplicates is a null-safe anti join of each micro-batch against the
-published snapshot, on all 12 columns plus the ``day`` and ``month``
-periods (a partition column of the stored layouts, so dynamic partition
-pruning can limit the comparison to the periods present in the batch).
+published snapshot, of which only the months present in the batch are read.
 
 Each micro-batch becomes one segment named after its feed and batch id (two
 feeds into one store both count from 0) and is published as a new store version, so a batch that is retried after a
@@ -17,11 +15,11 @@ source's checkpoint remembers which files were read across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
-from accesslens.sources.rawlog import (accepted_lines, file_stats, list_rejected_files,
-                                       to_snapshot_rows)
+from accesslens.sources.rawlog import accepted_lines, file_summary, to_snapshot_rows
 from accesslens.sources.store import SnapshotStore, from_micros, site_marks, with_periods
 from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sources import line_feed_stream
@@ -48,28 +46,26 @@ def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: st
     current = store.current()
     if current is not None and seg_id in current.segments:
         return False
-    stats = file_stats(batch)
-    rejected = (list_rejected_files(batch) if stats is None
-                else sorted(r["file_name"] for r in stats if r["damaged"]))
-    rows = (to_snapshot_rows(accepted_lines(batch, rejected)).distinct()
+    files = store.read_files(store.write_files(file_summary(batch), seg_id))
+    rows = (to_snapshot_rows(accepted_lines(batch, files.where("damaged"))).distinct()
             .transform(with_periods))
     if current is not None:
-        existing = store.read(current)
+        months = [r[0] for r in rows.select("month").distinct().collect() if r[0] is not None]
+        existing = store.read(current).where(F.col("month").isin(months) | F.col("month").isNull())
         keys = list(SITE_SNAPSHOT_COLUMNS) + ["day", "month"]
         cond = [rows[c].eqNullSafe(existing[c]) for c in keys]
         rows = rows.join(existing, cond, "left_anti")
     store.write_segment(rows.select(*SITE_SNAPSHOT_COLUMNS), seg=seg_id, mode="overwrite")
     marks = {s: (current.mark_of(s) if current else None)
              for s in (current.marks if current else {})}
-    for r in stats or []:
-        if r["damaged"] or r["max_micros"] is None:
-            continue
-        m = from_micros(r["max_micros"])
+    latest = files.where("NOT damaged").groupBy("site").agg(F.max("max_micros").alias("mark"))
+    for r in latest.where("mark IS NOT NULL").collect():
+        m = from_micros(r["mark"])
         if marks.get(r["site"]) is None or m > marks[r["site"]]:
             marks[r["site"]] = m
     segments = (list(current.segments) if current else []) + [seg_id]
     # A batch adds no duplicates, but those of an adopted snapshot are still there.
-    store.publish(segments, marks, deduped=current.deduped if current else True, rejected_files=rejected,
+    store.publish(segments, marks, deduped=current.deduped if current else True, files=seg_id,
                   note=f"stream batch {batch_id}")
     return True
 

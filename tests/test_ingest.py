@@ -52,6 +52,9 @@ def test_incremental_matches_python_model(spark, request, which, tmp_dir):
     # A second run over the same lines changes nothing.
     again = ig.nightly_ingest(spark, read_log_lines(spark, folder), store, bootstrap_missing=False)
     assert not again.wrote_segment
+    # It is a version of its own all the same, which knows its rejected files.
+    assert again.version.number == res.version.number + 1
+    assert again.rejected_files == bad
     assert collect(ig.published(store), SITE_SNAPSHOT_COLUMNS) == want
 
 
