@@ -16,8 +16,3 @@ def split_request(request: Column | str) -> list[Column]:
     """``[method, path, protocol]``: '' each when unsplittable, NULL for NULL."""
     col = F.col(request) if isinstance(request, str) else request
     return [F.regexp_extract(col, REQUEST_PATTERN, i) for i in (1, 2, 3)]
-
-
-def with_request_parts(df, request: str = "request"):
-    method, path, protocol = split_request(request)
-    return df.withColumns({"method": method, "path": path, "protocol": protocol})

@@ -37,7 +37,3 @@ def megabytes_sum(name: str = "megabytes") -> Column:
     """Sum of per-row megabytes; 0.0 when every byte value is NULL."""
     return F.coalesce(F.sum(F.col("body_bytes_sent") / BYTES_PER_MEGABYTE),
                       F.lit(0.0)).alias(name)
-
-
-def in_status_range(lo: int, hi: int) -> Column:
-    return F.col("status").between(lo, hi)

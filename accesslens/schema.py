@@ -16,8 +16,6 @@ RAW_FIELDS = [
     ("http_user_agent", T.StringType()),
     ("http_x_forwarded_for", T.StringType()),
 ]
-RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
-RAW_COLUMNS = [n for n, _ in RAW_FIELDS]
 
 # Snapshot columns: the raw fields without ``request``, then its three parts.
 SNAPSHOT_COLUMNS = [
@@ -28,13 +26,6 @@ SNAPSHOT_COLUMNS = [
 # The snapshot as stored for several sites: ``site`` first.
 SITE_SNAPSHOT_COLUMNS = ["site"] + SNAPSHOT_COLUMNS
 
-SITES_SCHEMA = T.StructType([
-    T.StructField("site", T.StringType(), False),
-    T.StructField("host", T.StringType(), False),
-    T.StructField("own_prefixes", T.ArrayType(T.StringType()), False),
-    T.StructField("title", T.StringType(), False),
-])
-
 # Raw log lines as delivered: one row per line with its file position.
 LOG_LINES_SCHEMA = T.StructType([
     T.StructField("site", T.StringType(), False),
