@@ -10,7 +10,8 @@ neighbouring windows mostly share theirs, so they travel as one run.
 2. Runs with the same tokens throughout repeat as a whole.
 3. Where runs share a seed but differ, at the edges of passages, a window can
    only repeat if the seed goes on alike to the side where most of it lies.
-4. The single windows that are left are compared, for one of each distinct run.
+4. The single windows that are left are compared, for one of each distinct run
+   or, where only earlier documents count, for all its copies in the first.
 
 Every step counts before it shuffles and joins the counts back, so that a
 passage in a third of all documents is never gathered in one place, and no
@@ -158,14 +159,16 @@ def repeated_runs(docs: DataFrame, kind: Windows, earlier: bool) -> DataFrame:
     met = stored(runs.join(seeds, "seed"), "repeat-runs")
     whole = met.where("same").where(repeats).select("row", "start", "n")
 
-    place = F.struct(order.alias("order"), "row", "start")
+    place = F.struct("row", "start")
     differ = met.where("not same").drop("count", "first", "same")
-    contents = differ.groupBy("run").agg(*tally, F.min(place).alias("place"))
+    contents = differ.groupBy("run").agg(*tally, *[F.min(place).alias("place")] * (not earlier))
     differ = stored(differ.join(contents, "run"), "repeat-edges")
     equal = differ.where(repeats).select("row", "start", "n")
+    # Copies in the first document don't clear each other, so each needs its windows checked.
+    left = differ.where(order == F.col("first") if earlier else place == F.col("place"))
 
     # Not stored: the texts are shuffled once, for both uses here and the caller's.
-    windows = _single_windows(docs, _possible_windows(differ.where(place == F.col("place")), kind), kind)
+    windows = _single_windows(docs, _possible_windows(left, kind), kind)
     known = windows.groupBy("window").agg(*tally).where("count > 1")
     single = windows.join(known, "window").where(repeats).select("row", "start", F.lit(1).alias("n"))
     return whole.unionByName(equal).unionByName(single)

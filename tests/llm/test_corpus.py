@@ -51,7 +51,7 @@ def collected(df):
     return Counter(map(tuple, df.collect()))
 
 
-def test_repeated_passages(docs, rows):
+def without_earlier_passages(rows):
     order = lambda i: float("inf") if i is None else i
     first = {}
     for i, text, *_ in sorted(rows, key=lambda r: order(r[0])):
@@ -64,7 +64,23 @@ def test_repeated_passages(docs, rows):
         gone = {k for j in range(len(words) - 12) if first[tuple(words[j:j + 13])] < order(i) for k in range(j, j + 13)}
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone)
         expected[(i, len(words), len(gone), hashlib.sha256(kept).hexdigest())] += 1
-    assert collected(substring_dedup.remove_repeated_passages(docs)) == expected
+    return expected
+
+
+def test_repeated_passages(docs, rows):
+    assert collected(substring_dedup.remove_repeated_passages(docs)) == without_earlier_passages(rows)
+
+
+def test_passage_repeated_within_the_later_document(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(n))
+    rows = []
+    for i in range(0, 40, 2):
+        passage, around = text(13 + i), (text(20), text(20))
+        again = f"{around[0]} {passage} {around[1]}"
+        rows += [(i, f"{text(20)} {passage} {text(20)}"), (i + 1, f"{again} {text(9)} {again}"), (i + 1, again)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert collected(substring_dedup.remove_repeated_passages(frame)) == without_earlier_passages(rows)
 
 
 def test_repeated_bytes(docs, rows):
