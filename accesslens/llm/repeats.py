@@ -107,6 +107,12 @@ def _find_runs(docs: DataFrame, kind: Windows) -> DataFrame:
     return docs.mapInArrow(find, "row long, doc long, start int, n int, lead int, seed long, run long, sides long")
 
 
+def _by_row(runs: DataFrame) -> DataFrame:
+    """(row, starts, ns): the runs of each row, once even if the row is repeated."""
+    return (runs.groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+            .select("row", F.col("runs.start").alias("starts"), F.col("runs.n").alias("ns")))
+
+
 def _possible_windows(runs: DataFrame, kind: Windows) -> DataFrame:
     """(row, start, n): the windows of distinct runs that may repeat, because
     the side of the seed that they reach far into has an equal elsewhere."""
@@ -122,7 +128,6 @@ def _possible_windows(runs: DataFrame, kind: Windows) -> DataFrame:
 
 def _single_windows(texts: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame:
     """(row, doc, start, window): the hash of every window of the given runs."""
-    lists = runs.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +143,7 @@ def _single_windows(texts: DataFrame, runs: DataFrame, kind: Windows) -> DataFra
                                        pa.array(at.astype(np.int32)), pa.array(windows)],
                                       ["row", "doc", "start", "window"])
 
-    return texts.join(lists, "row").select("row", "doc", "text", "starts", "ns").mapInArrow(
+    return texts.join(_by_row(runs), "row").select("row", "doc", "text", "starts", "ns").mapInArrow(
         find, "row long, doc long, start int, window long")
 
 
@@ -146,9 +151,10 @@ def repeated_runs(docs: DataFrame, kind: Windows, earlier: bool) -> DataFrame:
     """(row, start, n): ``n`` successive windows from token ``start`` on that
     all repeat.
 
-    ``docs`` has row (unique), doc and text. With ``earlier`` a window counts if
-    an equal one lies in a text with a smaller ``doc``; a null doc is larger
-    than all others. Otherwise any other place counts, in the same text too.
+    ``docs`` has row, doc and text; only equal rows may share their ``row``.
+    With ``earlier`` a window counts if an equal one lies in a text with a
+    smaller ``doc``; a null doc is larger than all others. Otherwise any other
+    place counts, in the same text too.
     """
     order = F.coalesce("doc", F.lit((1 << 63) - 1)) if earlier else F.col("row")
     repeats = order > F.col("first") if earlier else F.col("count") > 1
@@ -182,16 +188,17 @@ def covered(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> n
     return np.cumsum(change)[:size] > 0
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """(row, doc, text) of a table; the numbers are the same in every scan."""
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc"), "text")
+def identified(docs: DataFrame) -> DataFrame:
+    """(row, doc, text) of a table. ``row`` is a hash of the other two: unlike a
+    number it is the same in every scan, however the files are split. Equal
+    rows share it, and what is found for one holds for all."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").alias("doc"), "text")
 
 
 def edit_texts(texts: DataFrame, runs: DataFrame, edit: Callable[[bytes, np.ndarray, np.ndarray], dict],
                schema: str) -> DataFrame:
     """Apply ``edit`` (text, starts and numbers of repeated windows) to every
     text; its result follows the doc_id."""
-    lists = runs.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,5 +210,5 @@ def edit_texts(texts: DataFrame, runs: DataFrame, edit: Callable[[bytes, np.ndar
             if out:
                 yield pa.record_batch([batch.column(0), *columns], ["doc_id", *out[0]])
 
-    joined = texts.join(lists, "row", "left").select("doc", "text", "starts", "ns")
+    joined = texts.join(_by_row(runs), "row", "left").select("doc", "text", "starts", "ns")
     return joined.mapInArrow(apply, f"doc_id long, {schema}")

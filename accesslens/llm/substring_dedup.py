@@ -14,7 +14,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.llm.repeats import Windows, covered, edit_texts, numbered, repeated_runs
+from accesslens.llm.repeats import Windows, covered, edit_texts, identified, repeated_runs
 from accesslens.llm.words import find_words, piece_hashes, prefix_sums
 from accesslens.session import ship_package
 from accesslens.sources.tables import read_table
@@ -40,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, anchor:
     rows with equal doc_id never clear each other.
     """
     ship_package(docs.sparkSession)
-    texts = numbered(docs)
+    texts = identified(docs)
     runs = repeated_runs(texts, Windows(word_values, least, anchor), earlier=True)
 
     def edit(text: bytes, starts: np.ndarray, counts: np.ndarray) -> dict:

@@ -15,7 +15,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.llm.repeats import Windows, covered, edit_texts, numbered, repeated_runs
+from accesslens.llm.repeats import Windows, covered, edit_texts, identified, repeated_runs
 from accesslens.session import ship_package
 from accesslens.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def remove_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES, seed: int =
     in. A null text is empty; repeated rows clear each other.
     """
     ship_package(docs.sparkSession)
-    texts = numbered(docs)
+    texts = identified(docs)
     runs = repeated_runs(texts, Windows(byte_values, least, seed, (least - seed) // 2), earlier=False)
 
     def edit(text: bytes, starts: np.ndarray, counts: np.ndarray) -> dict:

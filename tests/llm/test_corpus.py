@@ -2,6 +2,7 @@
 with plain Python."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -10,8 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from accesslens.llm import (decontamination, line_dedup, mixing, quality_rules, sharding, simhash, site_quality,
-                            substring_dedup, suffix_dedup, warc)
+from accesslens.llm import (common, decontamination, line_dedup, mixing, quality_rules, repeats, sharding, simhash,
+                            site_quality, substring_dedup, suffix_dedup, warc)
 from accesslens.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, size long"
@@ -83,6 +84,28 @@ def test_passage_repeated_within_the_later_document(spark):
     assert collected(substring_dedup.remove_repeated_passages(frame)) == without_earlier_passages(rows)
 
 
+@pytest.fixture()
+def changing_splits(spark, monkeypatch):
+    """Files are split in another way after every stored step, as on a cluster
+    that gains or loses executors."""
+    key, sizes = "spark.sql.files.maxPartitionBytes", itertools.cycle(["20000", "128m", "50000"])
+    before = spark.conf.get(key)
+
+    def stored(df, purpose):
+        out = common.stored(df, purpose)
+        spark.conf.set(key, next(sizes))
+        return out
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    yield
+    spark.conf.set(key, before)
+
+
+def test_passages_while_splits_change(docs, rows, changing_splits):
+    assert collected(substring_dedup.remove_repeated_passages(docs)) == without_earlier_passages(rows)
+
+
 def test_repeated_bytes(docs, rows):
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     count = Counter(t[j:j + 200] for _, t in texts for j in range(len(t) - 199))
