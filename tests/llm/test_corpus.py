@@ -214,6 +214,35 @@ def test_similar_lines(spark):
     assert kept == {1: f"{a[:100]}X{a[101:]}\n\n{c}", 2: b, 3: None, 4: "short"}
 
 
+def test_similar_lines_among_common_boilerplate(spark):
+    """Invented lines that are mostly one template, with a few closer pairs."""
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    template, lines = text(240), []
+    for _ in range(250):
+        own = text(40)
+        lines += [template + own, template + own[:14] + text(26)]
+    sets = [{x[i:i + 8] for i in range(len(x) - 7)} for x in lines]
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            shared = len(sets[a] & sets[b])
+            if shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 240 <= len(set(group)) <= 260
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.repeated_lines(frame).where("n_removed = 0").collect()
+    assert {r.doc_id for r in found} == set(group)
+
+
+def test_lines_while_splits_change(docs, rows, changing_splits):
+    kept = line_dedup.drop_repeated_lines(docs).select("text").collect()
+    lines = Counter(x for r in kept for x in (r.text or "").split("\n") if x.strip())
+    assert len(kept) == len(rows)
+    assert set(lines.values()) == {1}
+
+
 def test_mixture(docs, rows):
     found = mixing.mixture_digest(docs).collect()
     assert len(found) == len(rows)
