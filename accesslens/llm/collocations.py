@@ -29,6 +29,7 @@ from accesslens.session import ship_package
 from accesslens.sources.tables import read_table
 
 SHARD_TEXT = 16 << 20
+HASHED_WORDS = 1 << 17
 NO_LANGUAGE = "und"
 LONGEST = 5
 LEAST = 100
@@ -87,6 +88,16 @@ class WordIndex:
         self.known[self.at] = True
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words, some at a time to save memory."""
+    out = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), HASHED_WORDS):
+        first, last = starts[i:i + HASHED_WORDS], ends[i:i + HASHED_WORDS]
+        sums = prefix_sums(BYTE_VALUE[data[first[0]:last[-1]]])
+        out[i:i + HASHED_WORDS] = piece_hashes(sums, first - first[0], last - first[0])
+    return out
+
+
 def _taken(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The given pieces of UTF-8 text as an Arrow array."""
     sizes = ends - starts
@@ -106,8 +117,8 @@ def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = PLAIN[raw]
             starts, ends, before = find_words(data, splits)
             text = np.repeat(np.arange(len(splits) - 1), np.diff(before))
-            piece = np.cumsum(ENDS_PIECE[raw])[starts] + text
-            hashes = piece_hashes(prefix_sums(BYTE_VALUE[data]), starts, ends)
+            piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[raw]), starts) + text
+            hashes = _hashes(data, starts, ends)
             lang = lang_of[first + text]
             for code in np.unique(lang):
                 at = np.flatnonzero(lang == code)
