@@ -28,7 +28,7 @@ from accesslens.llm.words import BYTE_VALUE, find_words, piece_hashes, prefix_su
 from accesslens.session import ship_package
 from accesslens.sources.tables import read_table
 
-SHARD_TEXT = 8 << 20
+SHARD_TEXT = 4 << 20
 HASHED_WORDS = 1 << 17
 NO_LANGUAGE = "und"
 LONGEST = 5
