@@ -106,6 +106,15 @@ def _taken(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[at].tobytes()))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their first bytes first: zeros then lie together and compress."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shard, lang, words, counts, sequence) for each language in a few
     megabytes of texts; a word's number is its place in ``words``, from 1."""
@@ -132,13 +141,13 @@ def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([
                     pa.array([shard]), pa.array([langs.dictionary[int(code)].as_py()]),
                     pa.LargeListArray.from_arrays([0, len(words)], words).cast(pa.list_(pa.string())),
-                    pa.array([counts]), pa.array([sequence.tobytes()])],
+                    pa.array([counts]), pa.array([_packed(sequence)])],
                     ["shard", "lang", "words", "counts", "sequence"])
 
 
 def _open(index: pa.Table, facts: pa.Table) -> tuple[WordIndex, np.ndarray]:
     """A shard's index of frequent words, and what number the corpus gives each."""
-    words = np.frombuffer(index.column("sequence")[0].as_py(), np.int32)
+    words = _unpacked(index.column("sequence")[0].as_py())
     numbers = np.full(words.max(initial=0) + 1, -1, np.int64)
     known = facts.filter(facts.column("place").is_valid())
     numbers[np.asarray(known.column("place"))] = np.asarray(known.column("first"))
@@ -196,12 +205,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     facts = stored(local.withColumnRenamed("words", "word").join(words, ["lang", "word"]).select(
         "shard", "place", F.col("number").alias("first"), none.alias("second")), "word-places")
     index = index.select("shard", "sequence")
+    # Each row stays with its shard while its pair is summed up, to go back there.
+    everywhere = F.sum("n").over(Window.partitionBy("first", "second"))
     pairs = stored(index.groupBy("shard").cogroup(facts.groupBy("shard")).applyInArrow(
-        count_pairs, "shard long, first long, second long, n long"), "word-pairs")
-    frequent = stored(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
-                      "frequent-pairs")
-    known = pairs.drop("n").join(frequent.drop("n"), ["first", "second"]).select(
-        "shard", F.lit(None).cast("int").alias("place"), "first", "second")
+        count_pairs, "shard long, first long, second long, n long")
+        .withColumn("n", everywhere).where(F.col("n") >= least), "frequent-pairs")
+    known = pairs.select("shard", F.lit(None).cast("int").alias("place"), "first", "second")
 
     def count_longer(index: pa.Table, facts: pa.Table) -> pa.Table:
         return count_phrases(index, facts, longest)
@@ -210,7 +219,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
               .applyInArrow(count_longer, "phrase array<long>, n long")
               .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     single = words.select(F.array("number").alias("phrase"), "n")
-    double = frequent.select(F.array("first", "second").alias("phrase"), "n")
+    double = pairs.groupBy("first", "second").agg(F.first("n").alias("n")).select(
+        F.array("first", "second").alias("phrase"), "n")
     return words, stored(single.unionByName(double).unionByName(longer), "frequent-phrases")
 
 
