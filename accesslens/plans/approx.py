@@ -45,7 +45,7 @@ def approx_body_bytes_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURAC
                     F.col("q")[2].cast("int").alias("p99")))
 
 
-def approx_top_pages(log: DataFrame, k: int = 20, candidates: int = 200,
+def approx_top_pages(log: DataFrame, k: int = 50, candidates: int = 200,
                      tracked: int = 10_000, min_share: float = 0.01) -> DataFrame:
     """Up to ``k`` most requested paths per site ('' and NULL left out),
     each holding at least ``min_share`` of the site's rows.

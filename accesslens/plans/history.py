@@ -321,13 +321,15 @@ SELECT site, day, protocol, requests,
 # --------------------------------------------------------------------------
 # Robots and agents
 
-def bot_traffic_share_daily(log: DataFrame) -> DataFrame:
+def bot_traffic_share_daily(log: DataFrame, robots: DataFrame | None = None) -> DataFrame:
     """Per site and day: rows, rows with a 'bot' agent, rows from robot-file
-    fetchers (addresses that fetched a robot path at any time)."""
+    fetchers (addresses that fetched a robot path at any time, or those of the
+    stored set ``robots``)."""
     per_addr = _dated(log).groupBy("site", "day", "remote_addr").agg(
         count_rows("requests"),
         F.count_if(F.col("http_user_agent").contains(BOT_MARKER)).alias("bot_agent"))
-    robots = (robot_set(log).filter(F.col("remote_addr").isNotNull()).distinct()
+    robots = robot_set(log) if robots is None else robots
+    robots = (robots.filter(F.col("remote_addr").isNotNull()).distinct()
               .withColumn("_robot", F.lit(True)))
     return (per_addr.join(robots, ["site", "remote_addr"], "left")
             .groupBy("site", "day").agg(

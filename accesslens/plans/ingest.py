@@ -31,10 +31,14 @@ from accesslens.functions.request import split_request
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import accepted_lines, file_summary, parse_lines, read_log_files, to_snapshot_rows
-from accesslens.sources.store import SnapshotStore, Version, from_micros, site_marks
+from accesslens.sources.store import SnapshotStore, Version, VersionTaken, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
 
 
+# How often a run starts again because others published in between.
+MOST_TRIES = 5
+
+
 def after_mark(marks: dict[str, dt.datetime | None], site: str = "site",
                ts: str = "time") -> Column:
     """``time > mark`` of the row's site; false for sites without a mark.
@@ -72,8 +76,19 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
     Sites without snapshot rows are bootstrapped when ``bootstrap_missing``;
     sites with rows get the append. The new version is published only after
     its data is completely written. A run without new rows publishes the same
-    rows again, with its own list of files.
+    rows again, with its own list of files. If another run publishes meanwhile,
+    this one starts again from the newer version.
     """
+    for _ in range(MOST_TRIES - 1):
+        try:
+            return _ingest(spark, lines, store, bootstrap_missing, stop_after_write)
+        except VersionTaken:
+            continue
+    return _ingest(spark, lines, store, bootstrap_missing, stop_after_write)
+
+
+def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstrap_missing: bool,
+            stop_after_write: bool) -> IngestResult:
     current = store.current()
     marks = {s: (current.mark_of(s) if current else None)
              for s in (current.marks if current else {})}
@@ -108,7 +123,8 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
         candidates = [x for x in (new_marks.get(s), m) if x is not None]
         new_marks[s] = max(candidates) if candidates else None
     booted = boot is not None and bool(set(written) - set(known))
-    version = store.publish(parts, new_marks, deduped=not booted, files=summary, note="nightly ingest")
+    version = store.publish(parts, new_marks, deduped=not booted, files=summary, note="nightly ingest",
+                            after=current.number if current else 0)
     return IngestResult(version, files, wanted)
 
 

@@ -68,10 +68,12 @@ def robot_set(log: DataFrame) -> DataFrame:
     return log.filter(F.col("path").isin(ROBOT_PATHS)).select("site", "remote_addr")
 
 
-def popular_pages_no_robots(log: DataFrame, start: str = NOTEBOOK_START,
-                            end: str = NOTEBOOK_END, k: int = 50) -> DataFrame:
+def popular_pages_no_robots(log: DataFrame, start: str = NOTEBOOK_START, end: str = NOTEBOOK_END,
+                            k: int = 50, robots: DataFrame | None = None) -> DataFrame:
     """Top ``k`` paths per site in the range, by Mozilla agents, leaving out
     (with SQL ``NOT IN`` rules) every address that ever fetched a robot path.
+    ``robots`` takes a stored set (``accesslens.sources.robots``), which spares
+    the second scan of the log and knows what live streams found.
 
     Candidates are pre-aggregated to ``(site, address, path)`` counts before
     the anti join, so a crawler's millions of rows shrink to its distinct
@@ -80,7 +82,7 @@ def popular_pages_no_robots(log: DataFrame, start: str = NOTEBOOK_START,
     candidates = (in_date_range(log, start, end)
                   .filter(claims_mozilla())
                   .groupBy("site", "remote_addr", "path").agg(count_rows("n")))
-    kept = not_in_per_site(candidates, robot_set(log), "site", "remote_addr")
+    kept = not_in_per_site(candidates, robot_set(log) if robots is None else robots, "site", "remote_addr")
     counts = kept.groupBy("site", "path").agg(F.sum("n").alias("count"))
     order = [F.col("count").desc(), F.col("path").asc_nulls_last()]
     return top_k_per_group(counts, ["site"], order, k)

@@ -154,7 +154,7 @@ def compact_store(store: SnapshotStore, max_segments: int = 1) -> bool:
     seg = store.write_segment(store.read(current).select(*SITE_SNAPSHOT_COLUMNS))
     marks = {s: current.mark_of(s) for s in current.marks}
     store.publish([seg], marks, deduped=current.deduped,
-                  note=f"compacted {len(current.segments)} segments")
+                  note=f"compacted {len(current.segments)} segments", after=current.number)
     return True
 
 

@@ -10,7 +10,9 @@ still free, so:
 * readers always see a complete old or new version, never a partial one;
 * a run stopped at any point leaves at most an unreferenced segment behind,
   and the previous version stays readable and unchanged;
-* a new version never overwrites the folder it reads from.
+* a new version never overwrites the folder it reads from;
+* of two runs that build on the same version, one publishes and the other is
+  told so and starts again from what the first left.
 
 Layout under ``root``::
 
@@ -34,6 +36,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +73,10 @@ def with_periods(df: DataFrame) -> DataFrame:
     return out if "month" in out.columns else out.withColumn("month", F.trunc("day", "month"))
 
 
+class VersionTaken(RuntimeError):
+    """Another run published a version since this one read the store."""
+
+
 FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long"
 
 
@@ -149,8 +156,12 @@ class SnapshotStore:
             self._fs.makeQualified(draft), self._fs.makeQualified(target), no_overwrite)
 
     # -- versions --------------------------------------------------------------
-    def version_numbers(self) -> list[int]:
-        d = self._p("versions")
+    def newest(self, folder: str) -> int:
+        """The number of the newest manifest in a folder under the root, 0 if none."""
+        return max(self.version_numbers(folder), default=0)
+
+    def version_numbers(self, folder: str = "versions") -> list[int]:
+        d = self._p(folder)
         if not self._fs.exists(d):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(d)]
@@ -165,12 +176,13 @@ class SnapshotStore:
     def segment_path(self, seg: str) -> str:
         return seg if "/" in seg else f"{self.root}/segments/{seg}"
 
-    def read(self, version: Version | None = None) -> DataFrame | None:
-        """The published snapshot: ``site``, the 11 columns, ``day``, ``month``."""
+    def read(self, version: Version | None = None, segments: list[str] | None = None) -> DataFrame | None:
+        """The published snapshot: ``site``, the 11 columns, ``day``, ``month``; or
+        only some of its segments."""
         version = version or self.current()
         if version is None:
             return None
-        frames = [self.read_segment(s, version.layout) for s in version.segments]
+        frames = [self.read_segment(s, version.layout) for s in (version.segments if segments is None else segments)]
         if not frames:
             empty = self.spark.createDataFrame([], stored_schema("day"))
             return with_periods(empty).select(*SITE_SNAPSHOT_COLUMNS, "day", "month")
@@ -221,15 +233,25 @@ class SnapshotStore:
 
     def publish(self, segments: list[str], marks: dict[str, dt.datetime | None],
                 deduped: bool, files: str | None = None,
-                note: str = "", layout: str | None = None) -> Version:
+                note: str = "", layout: str | None = None, after: int | None = None) -> Version:
         """Make ``segments`` the current snapshot by creating the next manifest.
-        ``files`` names the summary of the files that the run read."""
-        nums = self.version_numbers()
-        number = (nums[-1] if nums else 0) + 1
+        ``files`` names the summary of the files that the run read. ``after`` is
+        the version that the run built on (0: none); if there is a newer one by
+        now, its rows would be lost, so :class:`VersionTaken` is raised."""
+        newest = self.newest("versions")
+        after = newest if after is None else after
+        if newest != after:
+            raise VersionTaken(f"version {newest} appeared after version {after} was read")
+        number = after + 1
         version = Version(number, list(segments),
                           {k: (v.isoformat() if v else None) for k, v in sorted(marks.items())},
                           deduped, files, note, layout or self.layout)
-        self._create_text(f"versions/v{number:08d}.json", version.to_json())
+        try:
+            self._create_text(f"versions/v{number:08d}.json", version.to_json())
+        except Py4JJavaError as e:
+            if number in self.version_numbers():
+                raise VersionTaken(f"version {number} appeared meanwhile") from e
+            raise
         return version
 
     def adopt(self, snapshot_path: str, marks: dict[str, dt.datetime | None],

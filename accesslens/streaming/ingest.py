@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import accepted_lines, file_summary, to_snapshot_rows
-from accesslens.sources.store import SnapshotStore, from_micros, site_marks, with_periods
+from accesslens.sources.store import SnapshotStore, VersionTaken, from_micros, site_marks, with_periods
 from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sources import line_feed_stream
 
@@ -41,7 +41,16 @@ def feed_of(batch: DataFrame) -> str:
 
 
 def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: str) -> bool:
-    """Apply one micro-batch of raw lines; True if a version was published."""
+    """Apply one micro-batch of raw lines; True if a version was published. If
+    another run publishes meanwhile, the batch is compared with its rows too."""
+    while True:
+        try:
+            return _append(store, batch, batch_id, feed)
+        except VersionTaken:
+            continue
+
+
+def _append(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: str) -> bool:
     seg_id = f"b{feed}-{batch_id:012d}"
     current = store.current()
     if current is not None and seg_id in current.segments:
@@ -66,7 +75,7 @@ def append_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: st
     segments = (list(current.segments) if current else []) + [seg_id]
     # A batch adds no duplicates, but those of an adopted snapshot are still there.
     store.publish(segments, marks, deduped=current.deduped if current else True, files=seg_id,
-                  note=f"stream batch {batch_id}")
+                  note=f"stream batch {batch_id}", after=current.number if current else 0)
     return True
 
 

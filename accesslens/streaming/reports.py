@@ -16,6 +16,7 @@ from accesslens.functions.request import split_request
 from accesslens.plans.common import ROBOT_PATHS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import parse_lines
+from accesslens.sources.robots import RobotSet, seeded_robots
 from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sinks import read_latest, write_complete_stream
 from accesslens.streaming.sources import line_feed_stream
@@ -79,6 +80,13 @@ def robot_addresses(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
                                                 F.count(F.lit(1)).alias("fetches"))
 
 
+def remember_robots(found: DataFrame, robots: RobotSet, feed: str = "live") -> DataFrame:
+    """Batch step: put the addresses found so far into the set that the reports
+    use. A batch that runs again replaces what its feed put there before."""
+    robots.put(feed, found)
+    return found
+
+
 # --------------------------------------------------------------------------
 # Runners: the log_lines table read as a stream, run until all lines are in.
 
@@ -122,5 +130,7 @@ def run_stream_top_pages_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_robot_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, "robot_addresses",
-                robot_addresses(_lines(spark, folder), read_log_snapshot(spark, folder)))
+    log = read_log_snapshot(spark, folder)
+    robots = seeded_robots(spark, f"{scratch_dir(spark, 'robots')}/set", log)
+    return _run(spark, "robot_addresses", robot_addresses(_lines(spark, folder), log),
+                finish=lambda found: remember_robots(found, robots))

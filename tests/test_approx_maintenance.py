@@ -62,7 +62,12 @@ def test_top_pages_meets_bounds(spark, odd):
         assert exact[key] >= 0.01 * totals[key[0]]
         assert abs(est - exact[key]) <= 0.01 * exact[key]
     per_site = Counter(site for site, _ in got)
-    assert per_site and max(per_site.values()) <= 20
+    assert per_site and max(per_site.values()) <= 50
+
+
+def test_all_of_many_equally_popular_pages_are_kept(spark):
+    log = spark.range(3000).selectExpr("'blog' AS site", "concat('/', id % 30) AS path")
+    assert ap.approx_top_pages(log).count() == 30
 
 
 def test_dedupe_and_partition_jobs(spark, odd, tmp_dir):
