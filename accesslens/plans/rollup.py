@@ -4,8 +4,8 @@ Reports over long ranges read the summary (requests and bytes by site, day,
 path and status) instead of the log. A refresh reads only the rows that the
 store gained since the last one: whole new segments, or, if the store was
 rewritten meanwhile, the rows after each site's former high-water mark. It
-writes anew only the days that have such rows; which run holds a day is noted
-in a small manifest, published like the store's own.
+writes anew only the days that have such rows; a small manifest, published
+like the store's own, notes which run has the valid rows of a day.
 
 Exact duplicate rows count once, as they do in a de-duplicated store. If late
 lines came by a stream and the store was rewritten before the next refresh,
@@ -30,7 +30,7 @@ from accesslens.sources.store import SnapshotStore, Version
 from accesslens.sources.tables import read_log_lines, table_path
 
 KEYS = ["site", "day", "path", "status"]
-SUMMARY = "path string, status smallint, requests long, bytes long, run string, site string, day date"
+SUMMARY = "day date, path string, status smallint, requests long, bytes long, run string, site string"
 
 
 def summarise(rows: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ class DailyRollup:
             old = self._read([(s, d and d.isoformat(), days.get((s, d and d.isoformat()))) for s, d in touched])
             merged = gained.unionByName(old).groupBy(*KEYS).agg(
                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
-            (merged.hint("rebalance", "site", "day").sortWithinPartitions("site", "day", "path")
-             .write.partitionBy("site", "day").parquet(f"{self.root}/days/run={run}"))
+            (merged.hint("rebalance", "site").sortWithinPartitions("site", "day", "path")
+             .write.partitionBy("site").parquet(f"{self.root}/days/run={run}"))
             days |= {(s, d and d.isoformat()): run for s, d in touched}
         self._publish(version, [[*k, r] for k, r in days.items()], state)
         return touched
@@ -90,7 +90,7 @@ class DailyRollup:
         version, state = self.store.current(), self._state()
         run = uuid.uuid4().hex
         rows = self._gained(None, version)
-        summarise(rows).write.partitionBy("site", "day").parquet(f"{self.root}/days/run={run}")
+        summarise(rows).write.partitionBy("site").parquet(f"{self.root}/days/run={run}")
         written = self.spark.read.schema(SUMMARY).parquet(f"{self.root}/days").where(F.col("run") == run)
         days = [[r.site, r.day and r.day.isoformat(), run] for r in written.select("site", "day").distinct().collect()]
         self._publish(version, days, state)
