@@ -29,7 +29,8 @@ from accesslens.sources.tables import read_table
 
 DEPTH = 5
 CHUNK_TEXT = 32 << 20
-BLOCK_TEXT = 2 << 20
+BLOCK_TEXT = 1 << 20
+MERGED_PARTS = 4
 GROUPS = 1024  # of two-byte contexts; each group's runs are handled at once
 END = 0xFF  # no byte of UTF-8; stands before a text and after it
 END_WORD = np.uint64(END)
@@ -191,6 +192,13 @@ def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(weights[order], first) if len(keys) else weights
 
 
+def _add(parts: list, keys: np.ndarray, weights: np.ndarray) -> None:
+    """Collect sums by key; every few parts are merged, to save memory."""
+    parts.append((keys, weights))
+    if len(parts) == MERGED_PARTS:
+        parts[:] = [_tally(*map(np.concatenate, zip(*parts)))]
+
+
 def count_chunk(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """(chunk, word, key, n) for a chunk of texts: how often training texts have
     each word and byte run; n is 0 for those that only other texts have."""
@@ -204,11 +212,11 @@ def count_chunk(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Re
             runs = np.sort((runs << np.uint64(1)) | learn[text].astype(np.uint64))
             keys, used = runs >> np.uint64(1), (runs & np.uint64(1)).astype(np.int64)
             new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            found[False].append((keys[new], np.add.reduceat(used, new)))
+            _add(found[False], keys[new], np.add.reduceat(used, new))
             words, text = token_hashes(data, splits)
-            found[True].append(_tally(words, learn[text].astype(np.int64)))
+            _add(found[True], *_tally(words, learn[text].astype(np.int64)))
     for word, parts in found.items():
-        keys, n = _tally(*(np.concatenate(x) for x in zip(*parts)))
+        keys, n = _tally(*map(np.concatenate, zip(*parts)))
         for at in range(0, len(keys), 100_000):
             k = keys[at:at + 100_000]
             yield pa.record_batch([pa.array([chunk.as_py()] * len(k), pa.int32()), pa.array(np.full(len(k), word)),
