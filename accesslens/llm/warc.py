@@ -105,7 +105,8 @@ class _Bytes:
         return self.dropped + self.at
 
     def more(self) -> bool:
-        new = self.stream.read(READ_BYTES)
+        # As much again as there is: a long record is then copied only a few times.
+        new = self.stream.read(max(READ_BYTES, len(self.data) - self.at))
         if new:
             self.data, self.dropped, self.at = self.data[self.at:] + new, self.position, 0
         return bool(new)
@@ -140,13 +141,13 @@ def _unpack(source: _Bytes) -> tuple[bytes, int]:
 
 def _parse(source: _Bytes) -> tuple[dict, int]:
     """Fields and length of the plain record at this position."""
+    if source.peek(len(VERSION)) != VERSION:
+        raise ValueError("no version line")
     size = 4096
     while b"\r\n\r\n" not in (head := source.peek(size)):
-        if len(head) < size or size > 1 << 20:
+        if len(head) < size:
             raise ValueError("the header has no end")
         size *= 2
-    if not head.startswith(VERSION):
-        raise ValueError("no version line")
     text, _, _ = head.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in
               (line.partition(":") for line in text.decode("utf-8", "replace").split("\r\n")[1:])}
@@ -220,8 +221,9 @@ def _next_start(source: _Bytes) -> None:
     source.at = found.start()
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """All records and gaps (RECORDS) of the files named in ``archive``."""
+def read_archives(archives: DataFrame, whole: bool = False) -> DataFrame:
+    """All records and gaps (RECORDS) of the files named in ``archive``. With
+    ``whole`` a file must have as many records as ``records`` says, or the job fails."""
     ship_package(archives.sparkSession)
     schema = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("problem", pa.string()),
                         ("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()),
@@ -230,19 +232,23 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column(0).to_pylist():
+            for name, records in zip(*(c.to_pylist() for c in batch.columns)):
                 store, path = fs.FileSystem.from_uri(name)
-                rows, size = [], 0
+                rows, size, found = [], 0, 0
                 with store.open_input_stream(path, compression=None) as stream:
                     for row in read_records(stream):
                         rows.append(row | {"archive": name})
+                        found += "problem" not in row
                         size += len(row.get("payload") or b"")
                         if size > READ_BYTES or len(rows) >= 5000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
+                if records is not None and found != records:
+                    raise ValueError(f"{name} has {found} records instead of {records}")
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive").repartition(F.col("archive")).mapInArrow(read, RECORDS)
+    names = archives.select("archive", (F.col("records") if whole else F.lit(None).cast("long")).alias("records"))
+    return names.repartition(max(1, archives.count()), "archive").mapInArrow(read, RECORDS)
 
 
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
@@ -254,7 +260,7 @@ def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
     holds it; if that page is repeated, each of its rows does. A null html is
     an empty payload, and a page without an id is never referred to.
     """
-    records = read_archives(write_archives(pages, folder)).where("problem is null")
+    records = read_archives(write_archives(pages, folder), whole=True).where("problem is null")
     page = lambda c: F.expr(f"try_cast(substring({c}, {len(ID) + 1}) as bigint)")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))

@@ -260,7 +260,7 @@ def test_targets_stop_and_share_the_rest():
 def test_archives(spark):
     page = "<p>" + "é" * 600
     pages = [(1, "http://example.org/a b", page), (7, "u", page), (3, None, page), (4, "u", "short"), (5, "u", "short"),
-             (6, "u", None), (None, "u", "no id")]
+             (6, "u", None), (None, "u", "no id"), (8, "http://example.org/" + "a" * 2_300_000, "long url")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: tuple(r)[1:] for r in warc.archive_round_trip(frame, scratch_dir(spark, "test-warc")).collect()}
     for i, _, html in pages:
@@ -269,6 +269,14 @@ def test_archives(spark):
         assert found[i] == (len(data), hashlib.sha1(data).hexdigest(), "revisit" if to else "response", to)
 
 
+def test_an_archive_with_missing_records_fails(spark):
+    folder = scratch_dir(spark, "test-warc")
+    archives = warc.write_archives(spark.createDataFrame([(1, "u", "a")], "page_id long, url string, html string"), folder)
+    assert warc.read_archives(archives, whole=True).count() == 1
+    with pytest.raises(Exception, match="1 records instead of 2"):
+        warc.read_archives(archives.withColumn("records", F.col("records") + 1), whole=True).collect()
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_damaged_archive(packed):
     """Records deliberately corrupted for the test are skipped and reported."""
