@@ -6,14 +6,17 @@ from __future__ import annotations
 import hashlib
 import os
 import secrets
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.timecols import utc_day
+from accesslens.plans.campaigns import BURST_CLIENTS_SQL, burst_clients
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
-from accesslens.sources.tables import read_log_snapshot
+from accesslens.sources.tables import read_log_snapshot, read_table
 
 KEY_VARIABLE = "ACCESSLENS_PSEUDONYM_KEY"
 NOT_A_CLIENT = ("-", "unknown")
@@ -63,6 +66,50 @@ def run_pseudonymous_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_pseudonymous(read_log_snapshot(spark, folder), f"{scratch_dir(spark, 'export')}/log", key)
 
 
+# --------------------------------------------------------------------------
+# What a few clients did earlier
+
+MOST_LITERALS = 500  # addresses that are looked up by a filter; more are joined
+
+
+def store_by_address(log: DataFrame, target: str) -> DataFrame:
+    """Write the log to ``target`` so that a few addresses are found quickly.
+
+    Rows lie in order of their address, an address with very many rows in
+    several files. Each row group knows its smallest and largest address and
+    has a Bloom filter, so a look-up skips those without a wanted one.
+    """
+    (log.select(*SITE_SNAPSHOT_COLUMNS).repartitionByRange("remote_addr", "time")
+     .sortWithinPartitions("remote_addr", "time").write
+     .option("parquet.bloom.filter.enabled#remote_addr", "true").parquet(target))
+    return log.sparkSession.read.schema(log.select(*SITE_SNAPSHOT_COLUMNS).schema).parquet(target)
+
+
+def requests_of(stored: DataFrame, addresses: DataFrame) -> DataFrame:
+    """All rows of the given ``remote_addr`` values, each row once."""
+    wanted = addresses.select("remote_addr").where("remote_addr IS NOT NULL").distinct()
+    few = [r[0] for r in wanted.limit(MOST_LITERALS + 1).collect()]
+    if len(few) > MOST_LITERALS:
+        return stored.join(wanted, "remote_addr", "left_semi").select(*SITE_SNAPSHOT_COLUMNS)
+    # Of a long IN list only the smallest and largest value reach the files, so each has its own test.
+    tests = [F.col("remote_addr") == a for a in sorted(few)] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[i:i + 2]) for i in range(0, len(tests), 2)]
+    return stored.where(tests[0])
+
+
+ADDRESS_HISTORY_SQL = f"""
+WITH wanted AS (SELECT DISTINCT remote_addr FROM ({BURST_CLIENTS_SQL}))
+SELECT l.* FROM log_snapshot l WHERE l.remote_addr IN (SELECT remote_addr FROM wanted)
+"""
+
+
+def run_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the clients that broke the rate limit did before, on all sites."""
+    stored = store_by_address(read_log_snapshot(spark, folder), scratch_dir(spark, "by-address"))
+    return requests_of(stored, burst_clients(read_table(spark, folder, "campaign_log")))
+
+
 # --------------------------------------------------------------------------
 # Distinct clients over ranges of days
 

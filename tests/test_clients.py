@@ -9,7 +9,7 @@ import pytest
 from accesslens.plans import clients
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.sources.tables import read_log_snapshot
-from tests.oracle import duck
+from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("key", [b"made up for tests", b"longer than one block " * 4])
@@ -31,6 +31,23 @@ def test_pseudonyms(spark, odd, tmp_dir, key):
     assert Counter(map(tuple, got.collect())) == Counter(map(row, log.collect()))
 
 
+@pytest.mark.parametrize("most", [0, 500])
+def test_address_history(spark, odd, monkeypatch, most):
+    monkeypatch.setattr(clients, "MOST_LITERALS", most)
+    assert_same(clients.run_address_history(spark, odd), clients.ADDRESS_HISTORY_SQL, odd)
+
+
+def test_each_address_is_a_filter_on_the_files(spark, tmp_dir):
+    log = spark.range(200_000).selectExpr(*(
+        "concat('10.', id % 5000) AS remote_addr" if c == "remote_addr" else
+        "timestamp_seconds(id) AS time" if c == "time" else f"'x' AS {c}" for c in SITE_SNAPSHOT_COLUMNS))
+    stored = clients.store_by_address(log.repartition(8), tmp_dir + "/log")
+    found = clients.requests_of(stored, spark.createDataFrame([("10.7",), ("10.4999",)], "remote_addr string"))
+    assert len(found.collect()) == 80
+    pushed = found._jdf.queryExecution().executedPlan().toString()
+    assert "Or(EqualTo(remote_addr,10.4999),EqualTo(remote_addr,10.7))" in pushed
+
+
 def test_short_keys_are_refused(spark, odd):
     with pytest.raises(ValueError):
         clients.pseudonymous(read_log_snapshot(spark, odd), b"short")
