@@ -174,9 +174,10 @@ def count_phrases(index: pa.Table, facts: pa.Table, longest: int) -> pa.Table:
         places, numbers = _open(index, facts)
         places.extend()
         order = np.argsort(numbers)
-        local = [order[np.searchsorted(numbers, np.asarray(pairs.column(c)), sorter=order)] for c in ("first", "second")]
+        first, second = (order[np.searchsorted(numbers, np.asarray(pairs.column(c)), sorter=order)]
+                         for c in ("first", "second"))
         here = places.phrases().astype(np.int64)
-        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], (local[0] << 32) | local[1]))
+        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], (first << 32) | second))
         for length in range(3, longest + 1):
             places.extend()
             found = numbers[places.phrases()]
@@ -197,8 +198,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         index_words, "shard long, lang string, words array<string>, counts array<long>, sequence binary"), "word-index")
     local = index.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
         "shard", "lang", (F.col("place") + 1).alias("place"), "entry.*")
-    totals = index.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("total"))
-    words = local.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
+    all_words = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    totals = index.groupBy("lang").agg(F.sum(all_words).alias("total"))
+    words = (local.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
+             .where(F.col("n") >= least))
     words = stored(words.withColumn("number", F.monotonically_increasing_id()).join(totals, "lang"), "frequent-words")
 
     none = F.lit(None).cast("long")
@@ -245,7 +248,8 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, mo
     words, phrases = frequent_phrases(docs, least, longest)
     size = F.size("phrase")
     part = lambda name, count: phrases.select(F.col("phrase").alias(name), F.col("n").alias(count))
-    cuts = (phrases.where(size > 1).select("phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
+    places = F.explode(F.sequence(F.lit(1), size - 1))
+    cuts = (phrases.where(size > 1).select("phrase", F.col("n").alias("a"), places.alias("k"))
             .withColumn("left", F.slice("phrase", F.lit(1), F.col("k")))
             .withColumn("right", F.slice("phrase", F.col("k") + 1, size - F.col("k")))
             .join(part("left", "l"), "left").join(part("right", "r"), "right")
