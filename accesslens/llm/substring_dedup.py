@@ -1,10 +1,10 @@
 """Remove word passages that an earlier document already has.
 
-Seed and extend: winnowing picks anchors from every text such that two texts
-with 13 words in a row in common also share an anchor. Documents meet on their
-anchors, each match is extended to both sides as far as the words agree, and
-what is longer than the threshold is a repeat. :mod:`accesslens.llm.repeats`
-does this without forming pairs of documents.
+A passage counts from 13 words on. Every 13-word window is known by the piece
+in it with the smallest hash, so equal windows of different documents meet
+there; they are then compared by hash, whole runs first and single windows at
+the edges. No pairs of documents are formed and no match is extended word by
+word: see :mod:`accesslens.llm.repeats`.
 """
 
 from __future__ import annotations

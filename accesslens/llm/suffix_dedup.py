@@ -1,11 +1,10 @@
 """Remove byte strings that occur more than once in the corpus.
 
-Suffixes are sorted by radix, most significant digit first, and only as deep
-as the threshold: suffixes that agree in their first 200 bytes are equal, and
-groups of one leave after every pass. The first digit is the suffix's seed (a
-64-byte piece that its content picks), the second the run of suffixes around
-that seed, the third the bytes next to the seed, the last all 200 bytes; see :mod:`accesslens.llm.repeats`. The
-order between groups does not matter, so digits are compared by hash.
+A string counts from 200 bytes on. The result is that of a suffix array cut off
+at this depth: its groups of equal suffixes. But no suffixes are sorted, since a
+row for each would be many times the text. Windows of 200 bytes are grouped by a
+64-byte piece that their content picks and compared by hash, whole runs first;
+see :mod:`accesslens.llm.repeats`.
 """
 
 from __future__ import annotations
