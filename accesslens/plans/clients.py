@@ -145,7 +145,8 @@ def unique_clients(sketches: DataFrame) -> DataFrame:
 UNIQUE_CLIENTS_SQL = """
 WITH seen AS (SELECT DISTINCT site, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, remote_addr FROM log_snapshot
               WHERE time IS NOT NULL AND remote_addr IS NOT NULL),
-days AS (SELECT site, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM seen GROUP BY site)
+days AS (SELECT site, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM seen GROUP BY site)
 SELECT d.site, d.day,
        count(DISTINCT s.remote_addr) FILTER (WHERE s.day >= date_trunc('month', d.day)) AS clients_month,
        count(DISTINCT s.remote_addr) FILTER (WHERE s.day > d.day - 7) AS clients_7d,

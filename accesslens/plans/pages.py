@@ -203,7 +203,8 @@ WITH answers AS (SELECT site, path, time, status FROM log_snapshot WHERE time IS
 good AS (SELECT DISTINCT site, path, time FROM answers WHERE status BETWEEN 200 AND 399),
 broken AS (SELECT b.site, b.path, b.time, max(g.time) AS last_good
            FROM (SELECT *, row_number() OVER () AS n FROM answers WHERE status = 404) b
-           LEFT JOIN good g ON g.site = b.site AND g.path = b.path AND g.time < b.time GROUP BY b.site, b.path, b.time, b.n),
+           LEFT JOIN good g ON g.site = b.site AND g.path = b.path AND g.time < b.time
+           GROUP BY b.site, b.path, b.time, b.n),
 outages AS (SELECT site, path, last_good, min(time) AS broken_since, count(*) AS requests FROM broken GROUP BY ALL)
 SELECT o.site, o.path, o.broken_since, o.last_good, min(g.time) AS repaired, o.requests
 FROM outages o LEFT JOIN good g ON g.site = o.site AND g.path = o.path AND (o.last_good IS NULL OR g.time > o.last_good)
