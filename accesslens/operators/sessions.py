@@ -3,34 +3,39 @@ putting any one visitor's whole history into one task.
 
 The textbook form, ``lag(time) OVER (PARTITION BY visitor ORDER BY time)``,
 sends every row of a visitor to one task; a crawler holding a tenth of the
-log would then be sorted by one core. Here rows are windowed per
-``(visitor, time bucket)`` instead, and buckets are stitched together through
-a small per-bucket table:
-
-1. per ``(visitor, bucket)``: ``lag`` finds starts inside the bucket and a
-   running max gives the latest start so far (``run_start``);
-2. per bucket: first and last time and the latest inner start;
-3. per visitor over its buckets (one row per bucket, small): whether the
-   bucket's first row opens a session (gap to the previous bucket's last
-   time) and ``carry``, the latest start before the bucket;
-4. each row's session start is ``run_start``, else the bucket's first time
-   if that opens a session, else ``carry``.
-
-A session is identified by its visitor and start time; the result is exact
-for any bucket size. The bucket size only trades window size against the
-number of bucket rows.
+log would then be sorted by one core. Here rows are first summed up per
+visitor and period. A period is never longer than the gap, so no session can
+start inside one after another has been there: only the periods' first and
+last times, one small row each, are put in order. The result is exact for any
+period; a shorter one only means more of these rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VISITOR = ["site", "remote_addr", "http_user_agent"]
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 60
+DEFAULT_BUCKET_SECONDS = 900
+
+
+def _period(gap_seconds: int, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros("time") / (min(gap_seconds, bucket_seconds) * 1_000_000))
+
+
+def _with_starts(rows: DataFrame, periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFrame:
+    """``rows`` with the ``session_start`` of their visitor's period, given the
+    first and last time (``_lo``, ``_hi``) of each."""
+    by_visitor = Window.partitionBy(*visitor).orderBy("_period")
+    before = F.lag("_hi").over(by_visitor)
+    opens = before.isNull() | (F.col("_lo") - before > gap_seconds * 1_000_000)
+    starts = periods.withColumn("_opened", F.when(opens, F.col("_lo"))).select(
+        *visitor, "_period", F.timestamp_micros(F.max("_opened").over(by_visitor)).alias("session_start"))
+    same = [rows[c].eqNullSafe(starts[c]) for c in visitor] + [rows["_period"] == starts["_period"]]
+    return rows.join(starts, same).select(rows["*"], starts["session_start"]).drop("_period")
 
 
 def assign_sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
@@ -42,34 +47,11 @@ def assign_sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
     starts when the gap to the visitor's previous row is more than
     ``gap_seconds`` (exactly ``gap_seconds`` stays in the session).
     """
-    gap = gap_seconds * 1_000_000
     v = list(visitor)
-    r = (rows.filter(F.col("time").isNotNull())
-         .withColumn("_t", F.unix_micros("time"))
-         .withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000))))
-    wb = Window.partitionBy(*v, "_b").orderBy("_t")
-    r = r.withColumn("_prev", F.lag("_t").over(wb))
-    r = r.withColumn("_inner", F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t")))
-    r = r.withColumn("_run", F.max("_inner").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-
-    buckets = r.groupBy(*v, "_b").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"),
-                                      F.max("_inner").alias("_binner"))
-    wv = Window.partitionBy(*v).orderBy("_b")
-    prev_max = F.lag("_bmax").over(wv)
-    buckets = buckets.withColumn(
-        "_opens", prev_max.isNull() | (F.col("_bmin") - prev_max > gap))
-    buckets = buckets.withColumn(
-        "_last", F.coalesce("_binner", F.when(F.col("_opens"), F.col("_bmin"))))
-    buckets = buckets.withColumn(
-        "_carry", F.max("_last").over(wv.rowsBetween(Window.unboundedPreceding, -1)))
-    info = buckets.select(*v, "_b", "_bmin", "_opens", "_carry")
-
-    cond = [r[c].eqNullSafe(info[c]) for c in v] + [r["_b"] == info["_b"]]
-    joined = r.join(info, cond, "inner").select(
-        r["*"], info["_bmin"], info["_opens"], info["_carry"])
-    start = F.coalesce("_run", F.when(F.col("_opens"), F.col("_bmin")), "_carry")
-    return (joined.withColumn("session_start", F.timestamp_micros(start))
-            .drop("_t", "_b", "_prev", "_inner", "_run", "_bmin", "_opens", "_carry"))
+    timed = rows.filter(F.col("time").isNotNull()).withColumn("_period", _period(gap_seconds, bucket_seconds))
+    t = F.unix_micros("time")
+    periods = timed.groupBy(*v, "_period").agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    return _with_starts(timed, periods, v, gap_seconds)
 
 
 def sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
@@ -80,15 +62,18 @@ def sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
     ``entry_path`` / ``exit_path`` (earliest / latest row; on equal times the
     smallest path in byte order, NULL last).
 
-    Paths are first counted per ``(session, path)``, so a session with
+    Paths are first counted per visitor, period and path, so a session with
     millions of rows is reduced by partial aggregation before its final
     group is formed.
     """
     v = list(visitor)
-    tagged = assign_sessions(rows, v, gap_seconds, bucket_seconds)
     t = F.unix_micros("time")
-    per_path = tagged.groupBy(*v, "session_start", "path").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    paths = (rows.filter(F.col("time").isNotNull())
+             .groupBy(*v, _period(gap_seconds, bucket_seconds).alias("_period"), "path")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi")))
+    periods = paths.groupBy(*v, "_period").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    per_path = _with_starts(paths, periods, v, gap_seconds).groupBy(*v, "session_start", "path").agg(
+        F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     nulls_last = F.col("path").isNull()
     return per_path.groupBy(*v, "session_start").agg(
         F.timestamp_micros(F.max("_hi")).alias("session_end"),

@@ -7,11 +7,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.plans.common import count_rows
+from accesslens.functions.timecols import utc_day
+from accesslens.plans.common import count_rows, stored
 from accesslens.sources.tables import read_table
 
 BURST_LIMIT = 60
 BURST_SECONDS = 60
+FOLLOW_UP_DAYS = 7
 
 
 def query_parameter(path: Column, name: str) -> Column:
@@ -98,6 +100,69 @@ FROM c GROUP BY ALL
 """
 
 
+def campaign_follow_up(log: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """``site, utm_source, utm_campaign, clicks, clients, follow_ups``: what the
+    clients of each campaign requested afterwards without its tags.
+
+    Such a request is credited to the client's latest click on the same site, at
+    most ``days`` before. Of clicks at the same time the first by source, then
+    campaign, gets it (NULL last). Requests are summed per client and instant;
+    one task puts a client's day in order, and the days pass on their last click.
+    """
+    tags = {name: query_parameter(F.col("path"), name) for name in ("utm_source", "utm_campaign")}
+    rows = log.where("time IS NOT NULL AND remote_addr IS NOT NULL").select(
+        "site", "remote_addr", "time", *(c.alias(name) for name, c in tags.items()))
+    is_click = F.col("utm_source").isNotNull() | F.col("utm_campaign").isNotNull()
+    order = F.struct(F.col("utm_source").isNull(), "utm_source", F.col("utm_campaign").isNull(), "utm_campaign")
+    instants = rows.groupBy("site", "remote_addr", "time").agg(
+        F.min(F.when(is_click, order)).alias("tags"), F.count_if(~is_click).alias("plain"))
+    click = F.when(F.col("tags").isNotNull(), F.struct("time", "tags"))
+    instants = stored(instants.select("*", click.alias("click"), utc_day("time").alias("day")), "client-instants")
+
+    last_of_day = instants.groupBy("site", "remote_addr", "day").agg(F.max("click").alias("last"))
+    by_day = Window.partitionBy("site", "remote_addr").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = last_of_day.select("site", "remote_addr", "day", F.max("last").over(by_day).alias("earlier"))
+    in_day = Window.partitionBy("site", "remote_addr", "day").orderBy("time")
+    credited = (instants.withColumn("latest", F.max("click").over(in_day)).where("plain > 0")
+                .join(earlier, ["site", "remote_addr", "day"])
+                .select("site", "time", "plain", F.coalesce("latest", "earlier").alias("to"))
+                .where(F.unix_micros("time") - F.unix_micros("to.time") <= days * 86_400_000_000))
+    follow_ups = credited.select("site", "to.tags.utm_source", "to.tags.utm_campaign", F.lit(0).alias("clicks"),
+                                 F.lit(0).alias("clients"), F.col("plain").alias("follow_ups"))
+    clicks = (rows.where(is_click).groupBy("site", "utm_source", "utm_campaign", "remote_addr").agg(count_rows("clicks"))
+              .select("site", "utm_source", "utm_campaign", "clicks", F.lit(1).alias("clients"), F.lit(0).alias("follow_ups")))
+    return clicks.unionByName(follow_ups).groupBy("site", "utm_source", "utm_campaign").agg(
+        *(F.sum(c).alias(c) for c in ("clicks", "clients", "follow_ups")))
+
+
+CAMPAIGN_FOLLOW_UP_SQL = f"""
+WITH parts AS (
+  SELECT site, remote_addr, time,
+         CASE WHEN instr(path, '?') > 0 THEN string_split(substr(path, instr(path, '?') + 1), '&') END AS p
+  FROM campaign_log WHERE time IS NOT NULL AND remote_addr IS NOT NULL),
+r AS (
+  SELECT site, remote_addr, time,
+         substr(list_filter(p, lambda x: split_part(x, '=', 1) = 'utm_source')[1], 12) AS s,
+         substr(list_filter(p, lambda x: split_part(x, '=', 1) = 'utm_campaign')[1], 14) AS c FROM parts),
+clicks AS (SELECT * FROM r WHERE s IS NOT NULL OR c IS NOT NULL),
+first_clicks AS (
+  SELECT * FROM clicks
+  QUALIFY row_number() OVER (PARTITION BY site, remote_addr, time ORDER BY s NULLS LAST, c NULLS LAST) = 1),
+credited AS (
+  SELECT f.site, f.s, f.c, count(*) AS n
+  FROM (SELECT * FROM r WHERE s IS NULL AND c IS NULL) q ASOF JOIN first_clicks f
+    ON q.site = f.site AND q.remote_addr = f.remote_addr AND q.time >= f.time
+  WHERE epoch_us(q.time) - epoch_us(f.time) <= {FOLLOW_UP_DAYS} * 86400000000 GROUP BY ALL),
+sums AS (SELECT site, s, c, count(*) AS clicks, count(DISTINCT remote_addr) AS clients FROM clicks GROUP BY ALL)
+SELECT a.site, a.s AS utm_source, a.c AS utm_campaign, clicks, clients, coalesce(n, 0) AS follow_ups
+FROM sums a LEFT JOIN credited b ON a.site = b.site AND a.s IS NOT DISTINCT FROM b.s AND a.c IS NOT DISTINCT FROM b.c
+"""
+
+
+def run_campaign_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_follow_up(read_table(spark, folder, "campaign_log"))
+
+
 def run_slow_pages(spark: SparkSession, folder: str) -> DataFrame:
     return slow_pages(read_table(spark, folder, "campaign_log"))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import scratch_dir
+
 # Date range of the per-site analysis notebook (upper bound is midnight).
 NOTEBOOK_START = "2024-10-01"
 NOTEBOOK_END = "2024-10-31"
@@ -37,3 +39,11 @@ def megabytes_sum(name: str = "megabytes") -> Column:
     """Sum of per-row megabytes; 0.0 when every byte value is NULL."""
     return F.coalesce(F.sum(F.col("body_bytes_sent") / BYTES_PER_MEGABYTE),
                       F.lit(0.0)).alias(name)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, so
+    that several later steps neither compute it anew nor depend on one executor."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.referers import matches_own_host
 from accesslens.functions.timecols import in_date_range, to_date, utc_day, utc_midnight
+from accesslens.operators.topk import top_k_per_group
 from accesslens.plans.common import DASHBOARD_END, DASHBOARD_START, count_rows, megabytes_sum, month_to_date
 from accesslens.plans.notebook import SNAPSHOT_OUT
 from accesslens.sources.tables import read_log_snapshot, read_sites
@@ -91,14 +92,20 @@ GROUP BY s.site
 """
 
 
-def month_to_date_report(log: DataFrame, sites: DataFrame, today: str | dt.date | None = None) -> DataFrame:
-    """The month up to ``today`` (by default the current date) beside the same
-    days of the month before, for every site of the site table."""
+def beside_month_before(log: DataFrame, today: str | dt.date | None = None) -> DataFrame:
+    """Log rows of the month up to ``today`` (``now`` is true) and of the same
+    days of the month before."""
     start, end = month_to_date(None if today is None else to_date(today))
     last = to_date(start) - dt.timedelta(days=1)
     before = last.replace(day=1), last.replace(day=min(last.day, to_date(end).day))
     rows = in_date_range(log, before[0], end).withColumn("now", F.col("time") >= F.lit(utc_midnight(start)))
-    rows = rows.where(F.col("now") | (F.col("time") <= F.lit(utc_midnight(before[1]))))
+    return rows.where(F.col("now") | (F.col("time") <= F.lit(utc_midnight(before[1]))))
+
+
+def month_to_date_report(log: DataFrame, sites: DataFrame, today: str | dt.date | None = None) -> DataFrame:
+    """The month up to ``today`` (by default the current date) beside the same
+    days of the month before, for every site of the site table."""
+    rows = beside_month_before(log, today)
     # One row per address first, so that distinct addresses need no second pass.
     clients = rows.groupBy("site", "now", "remote_addr").agg(
         count_rows("requests"), megabytes_sum(), F.count_if(F.col("status") == 404).alias("not_found"))
@@ -138,6 +145,41 @@ def run_month_to_date_report(spark: SparkSession, folder: str) -> DataFrame:
     return month_to_date_report(read_log_snapshot(spark, folder), read_sites(spark, folder), DASHBOARD_END)
 
 
+CHANGE_DIMENSIONS = ["path", "http_referer", "http_user_agent", "remote_addr", "status"]
+
+
+def traffic_change_drivers(log: DataFrame, today: str | dt.date | None = None, k: int = 10) -> DataFrame:
+    """Which pages, referers, agents, clients and statuses gained or lost most
+    requests in the month up to ``today`` against the same days of the month
+    before: ``site, dimension, value, requests, prev_requests, change``, the
+    ``k`` largest changes of each dimension, ties by value."""
+    values = F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("value"))
+                       for c in CHANGE_DIMENSIONS))
+    counts = (beside_month_before(log, today).select("site", "now", F.inline(values))
+              .groupBy("site", "dimension", "value")
+              .agg(F.count_if("now").alias("requests"), F.count_if(~F.col("now")).alias("prev_requests"))
+              .withColumn("change", F.col("requests") - F.col("prev_requests")).where("change != 0"))
+    order = [F.abs("change").desc(), F.col("value").asc_nulls_last()]
+    return top_k_per_group(counts, ["site", "dimension"], order, k)
+
+
+TRAFFIC_CHANGE_DRIVERS_SQL = " UNION ALL ".join(f"""
+SELECT site, '{c}' AS dimension, CAST({c} AS VARCHAR) AS value,
+       count(*) FILTER (time >= '2024-10-01T00:00:00Z') AS requests,
+       count(*) FILTER (time < '2024-10-01T00:00:00Z') AS prev_requests, requests - prev_requests AS change
+FROM log_snapshot
+WHERE time BETWEEN '2024-10-01T00:00:00Z' AND '2024-10-20T00:00:00Z'
+   OR time BETWEEN '2024-09-01T00:00:00Z' AND '2024-09-20T00:00:00Z'
+GROUP BY site, {c} HAVING change != 0
+QUALIFY row_number() OVER (PARTITION BY site ORDER BY abs(change) DESC, value NULLS LAST) <= 10
+""" for c in CHANGE_DIMENSIONS)
+
+
+def run_traffic_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes as of the dashboard's last day."""
+    return traffic_change_drivers(read_log_snapshot(spark, folder), DASHBOARD_END)
+
+
 def user_agents_range(log: DataFrame, start: str = DASHBOARD_START,
                       end: str = DASHBOARD_END) -> DataFrame:
     return (in_date_range(log, start, end).groupBy("site", "http_user_agent")

@@ -9,21 +9,14 @@ from pyspark.sql import functions as F
 from accesslens.functions.agents import claims_mozilla
 from accesslens.functions.timecols import utc_day
 from accesslens.operators.topk import top_k_per_group
-from accesslens.plans.common import count_rows
+from accesslens.plans.common import count_rows, stored
 from accesslens.plans.notebook import robot_set
-from accesslens.session import scratch_dir
 from accesslens.sources.tables import read_log_snapshot
 
 # A reader of more different pages than this is dealt to several tasks.
 READER_SLICE = 1000
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # --------------------------------------------------------------------------
 # Related pages
 
@@ -40,19 +33,19 @@ def related_pages(log: DataFrame, k: int = 10) -> DataFrame:
                        & (F.col("path") != ""))
              .select("site", "remote_addr", "path").distinct()
              .join(robot_set(log).distinct(), ["site", "remote_addr"], "left_anti"))
-    reads = _stored(reads, "page-readers")
+    reads = stored(reads, "page-readers")
     alike = F.struct(F.count("*").alias("readers"), F.bit_xor(F.xxhash64("remote_addr")).alias("a"),
                      F.sum(F.hash("remote_addr").cast("long")).alias("b"))
-    pages = _stored(reads.groupBy("site", "path").agg(alike.alias("group")), "page-groups")
+    pages = stored(reads.groupBy("site", "path").agg(alike.alias("group")), "page-groups")
     first = top_k_per_group(pages, ["site", "group"], [F.col("path").asc()], k + 1)
     examples = first.groupBy("site", "group").agg(F.array_sort(F.collect_list("path")).alias("paths"))
-    examples = _stored(examples, "page-examples")
+    examples = stored(examples, "page-examples")
 
     # One page stands for its group.
     heads = examples.select("site", F.col("paths")[0].alias("path"), "group")
     read = reads.join(heads, ["site", "path"]).select("site", "remote_addr", "group")
     slices = F.floor(F.count("*").over(Window.partitionBy("site", "remote_addr")) / READER_SLICE).cast("int") + 1
-    read = _stored(read.withColumn("slices", slices), "page-reads")
+    read = stored(read.withColumn("slices", slices), "page-reads")
     left = read.select("site", "remote_addr", "group", F.pmod(F.hash("group"), F.col("slices")).alias("slice"))
     right = read.select("site", "remote_addr", F.col("group").alias("related"),
                         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
@@ -117,7 +110,7 @@ def near_names(broken: DataFrame, live: DataFrame) -> DataFrame:
     """
     names = broken.select("site", "name", F.lit(True).alias("is_broken")).unionByName(
         live.select("site", "name", F.lit(False).alias("is_broken")))
-    runs = _stored(names.select("*", F.explode(grams(F.col("name"))).alias("gram")), "name-runs")
+    runs = stored(names.select("*", F.explode(grams(F.col("name"))).alias("gram")), "name-runs")
     common = runs.groupBy("site", "gram").agg(count_rows("n"))
     # The other name may be longer by the edits and so allow one more.
     wanted = GRAM * allowed_edits(F.length("name") + MOST_EDITS) + 1
@@ -125,7 +118,7 @@ def near_names(broken: DataFrame, live: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("runs"))
             .select("site", "name", "is_broken", F.explode(F.slice("runs", F.lit(1), wanted)).alias("run"))
             .select("site", "name", "is_broken", "run.gram"))
-    rare = _stored(rare, "rare-runs")
+    rare = stored(rare, "rare-runs")
     met = (rare.where("is_broken").drop("is_broken")
            .join(rare.where("not is_broken").select("site", F.col("name").alias("near"), "gram"), ["site", "gram"])
            .where(F.abs(F.length("name") - F.length("near")) <= MOST_EDITS).select("site", "name", "near").distinct())
@@ -148,10 +141,10 @@ def redirect_suggestions(log: DataFrame) -> DataFrame:
     pages = answered.groupBy("site", "path").agg(
         F.count_if(F.col("status") == 404).alias("broken"), F.count_if(F.col("status") == 200).alias("good"),
         F.max(F.struct("time", "status")).alias("latest")).withColumn("name", page_name(F.col("path")))
-    pages = _stored(pages, "answered-pages")
+    pages = stored(pages, "answered-pages")
     broken = pages.where("latest.status = 404").select("site", "path", "name", F.col("broken").alias("requests"))
     best = F.min(F.struct((-F.col("good")).alias("minus"), "path")).alias("best")
-    live = _stored(pages.where("latest.status = 200").groupBy("site", "name").agg(best), "live-pages")
+    live = stored(pages.where("latest.status = 200").groupBy("site", "name").agg(best), "live-pages")
 
     similar = (near_names(broken.select("site", "name").distinct(), live)
                .join(live.withColumnRenamed("name", "near"), ["site", "near"])
@@ -182,7 +175,7 @@ def broken_since(log: DataFrame) -> DataFrame:
     times = (usable.join(pages, ["site", "path"], "left_semi").groupBy("site", "path", "time")
              .agg(F.max(F.when(good, F.col("time"))).alias("good"), F.count_if(broken).alias("broken"))
              .withColumn("day", utc_day("time")))
-    times = _stored(times, "page-times")
+    times = stored(times, "page-times")
     days = times.groupBy("site", "path", "day").agg(F.max("good").alias("last"), F.min("good").alias("first"))
     by_day = Window.partitionBy("site", "path").orderBy("day")
     days = days.select(

@@ -36,11 +36,15 @@ def test_partial_aggregation(spark, sf0001):
     assert "partial_count" in text
 
 
-def test_sessions_window_by_visitor_and_bucket(spark, sf0001):
+def test_sessions_order_periods_not_rows(spark, sf0001):
     from accesslens.plans import sessions as se
     text = plan(se.sessionize_visits(read_log_snapshot(spark, sf0001)))
-    windows = [line for line in text.splitlines() if "Window [" in line and "lag(" in line]
-    assert windows and all("_b" in line for line in windows)
+    lines = [line.lstrip(" :|+-") for line in text.split("== Initial Plan ==")[-1].splitlines()]
+    windows = [i for i, line in enumerate(lines) if line.startswith("Window [")]
+    assert windows
+    for i in windows:  # what a window reads has been summed up per visitor and period
+        below = [line for line in lines[i:] if line.startswith(("HashAggregate", "SortAggregate", "FileScan"))]
+        assert "_period" in below[0] and "Aggregate" in below[0]
 
 
 def test_date_range_prunes_day_partitions(spark, sf0001, tmp_dir):

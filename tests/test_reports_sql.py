@@ -27,6 +27,7 @@ CASES = [
     ("traffic_anomaly_days", lambda l, s: hi.traffic_anomaly_days(l), hi.TRAFFIC_ANOMALY_DAYS_SQL),
     ("visitor_cohorts", lambda l, s: hi.visitor_cohorts(l), hi.VISITOR_COHORTS_SQL),
     ("month_to_date_report", lambda l, s: db.month_to_date_report(l, s, "2024-10-20"), db.MONTH_TO_DATE_REPORT_SQL),
+    ("traffic_change_drivers", lambda l, s: db.traffic_change_drivers(l, "2024-10-20"), db.TRAFFIC_CHANGE_DRIVERS_SQL),
     ("path_first_seen", lambda l, s: hi.path_first_seen(l), hi.PATH_FIRST_SEEN_SQL),
     ("path_daily_counts", lambda l, s: hi.path_daily_counts(l), hi.PATH_DAILY_COUNTS_SQL),
     ("path_weekly_trend", lambda l, s: hi.path_weekly_trend(l), hi.PATH_WEEKLY_TREND_SQL),
