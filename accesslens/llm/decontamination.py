@@ -5,15 +5,17 @@ whether an item leaked. MinHash estimates resemblance, which is tiny between a
 short item and a long document. So items are partitioned by size, and for each
 size class documents are cut into overlapping windows about as long as the
 items: an item then resembles the window that holds it, and one equal MinHash
-value makes the pair a candidate. Candidates are verified by exact containment
-of the item's shingles in the whole document.
+value makes the pair a candidate. Items of a few shingles would be lost in such
+a window; they are looked up by the shingles themselves. Candidates are verified
+by exact containment of the item's shingles in the whole document.
 
 The items are the stated query set: they are broadcast in blocks of bounded
-size, and every block meets all documents in one pass without a shuffle.
+size, and every block meets all documents in a pass of its own without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +36,8 @@ CONTAINMENT = 0.8
 HASHES = 32
 # Windows are made of steps of this many shingles; size classes grow by half.
 STEP = 8
+# Items of at most so many shingles are looked up directly.
+DIRECT = 8
 BLOCK_ITEMS = 20_000
 BLOCK_BYTES = 32 << 20
 
@@ -58,20 +62,28 @@ def permuted(values: np.ndarray, j: int) -> np.ndarray:
 
 @dataclass
 class Items:
-    """A block of benchmark items: ids, shingle sets, and for each size class
-    the window length and the items' MinHash values, sorted by value."""
+    """A block of benchmark items: ids, shingle sets, some shingles of each short
+    item, sorted, with its number, and for each size class of the others the
+    window length and the items' MinHash values, sorted by value."""
 
     ids: list
     sets: list[np.ndarray]
+    short: tuple[np.ndarray, np.ndarray]
     classes: list[tuple[int, np.ndarray, np.ndarray]]
 
 
-def index_items(ids: list, texts: list[str | None], length: int = SHINGLE_WORDS) -> Items:
+def index_items(ids: list, texts: list[str | None], length: int = SHINGLE_WORDS,
+                least_share: float = CONTAINMENT) -> Items:
     sets = []
     for _, data, splits in text_chunks(pa.array(texts, pa.string())):
         values, at = shingles(data, splits, length)
         sets += [np.unique(values[a:b]) for a, b in zip(at[:-1], at[1:])]
-    classes, least = [], 1
+    # A text that lacks no more of an item than allowed has one of these shingles.
+    some = [(h, i) for i, s in enumerate(sets) if len(s) <= DIRECT
+            for h in s[:len(s) - math.ceil(least_share * len(s) - 1e-9) + 1]]
+    some.sort()
+    short = np.array([h for h, _ in some], np.uint64), np.array([i for _, i in some], np.int64)
+    classes, least = [], DIRECT + 1
     most = max((len(s) for s in sets), default=0)
     while least <= most:
         upto = max(least, least * 3 // 2)
@@ -83,16 +95,30 @@ def index_items(ids: list, texts: list[str | None], length: int = SHINGLE_WORDS)
             order = np.argsort(keys)
             classes.append((upto, keys[order], of[order]))
         least = upto + 1
-    return Items(ids, sets, classes)
+    return Items(ids, sets, short, classes)
+
+
+def look_up(wanted: np.ndarray, keys: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``wanted`` that equal one of the sorted keys, each with the
+    items ``of`` all keys that it equals."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    left = np.searchsorted(keys, wanted, "left")
+    hit = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == wanted)
+    left, count = left[hit], np.searchsorted(keys, wanted[hit], "right") - left[hit]
+    which = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(hit, count), of[which]
 
 
 def candidates(values: np.ndarray, at: np.ndarray, items: Items) -> np.ndarray:
-    """Pairs (text, item) that share a MinHash value in some window."""
+    """Pairs (text, item) that share a MinHash value in some window, or a
+    shingle if the item is short."""
     n = -(-len(values) // STEP)
     if not n:
         return np.zeros((0, 2), np.int64)
     starts = np.arange(n) * STEP
-    found = []
+    at_shingle, item = look_up(values, *items.short)
+    found = [np.stack([np.searchsorted(at, at_shingle, "right") - 1, item], axis=1)]
     for j in range(HASHES):
         steps = np.minimum.reduceat(permuted(values, j), starts)
         for upto, keys, of in items.classes:
@@ -106,20 +132,15 @@ def candidates(values: np.ndarray, at: np.ndarray, items: Items) -> np.ndarray:
                 low = np.minimum(low, np.append(low[more:], np.full(min(more, n), low[-1], np.uint64))[:n])
                 done += more
             low = mixed(low[::stride]) + np.uint64(j)
-            left = np.searchsorted(keys, low, "left")
-            hit = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == low)
-            if len(hit):
-                right = np.searchsorted(keys, low[hit], "right")
-                count = right - left[hit]
-                which = np.repeat(left[hit], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                begin = np.repeat(hit * stride * STEP, count)
-                # A window may reach over several short texts; each is a candidate.
-                first = np.searchsorted(at, begin, "right") - 1
-                last = np.searchsorted(at, np.minimum(begin + span * STEP, len(values)) - 1, "right") - 1
-                texts = last - first + 1
-                each = np.repeat(first, texts) + np.arange(texts.sum()) - np.repeat(np.cumsum(texts) - texts, texts)
-                found.append(np.stack([each, np.repeat(of[which], texts)], axis=1))
-    return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+            window, item = look_up(low, keys, of)
+            begin = window * stride * STEP
+            # A window may reach over several short texts; each is a candidate.
+            first = np.searchsorted(at, begin, "right") - 1
+            last = np.searchsorted(at, np.minimum(begin + span * STEP, len(values)) - 1, "right") - 1
+            texts = last - first + 1
+            each = np.repeat(first, texts) + np.arange(texts.sum()) - np.repeat(np.cumsum(texts) - texts, texts)
+            found.append(np.stack([each, np.repeat(item, texts)], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def contained(texts: pa.Array, items: Items, least: float, length: int) -> Iterator[tuple[int, int, float]]:
@@ -133,7 +154,7 @@ def contained(texts: pa.Array, items: Items, least: float, length: int) -> Itera
                 yield first + int(text), int(item), float(share)
 
 
-def item_blocks(benchmark: DataFrame, length: int) -> Iterator[Items]:
+def item_blocks(benchmark: DataFrame, length: int, least: float) -> Iterator[Items]:
     """The items in blocks of bounded number and size, streamed to the driver."""
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
@@ -141,10 +162,10 @@ def item_blocks(benchmark: DataFrame, length: int) -> Iterator[Items]:
         texts.append(row[1])
         size += len(row[1] or "")
         if len(ids) >= BLOCK_ITEMS or size >= BLOCK_BYTES:
-            yield index_items(ids, texts, length)
+            yield index_items(ids, texts, length, least)
             ids, texts, size = [], [], 0
     if ids:
-        yield index_items(ids, texts, length)
+        yield index_items(ids, texts, length, least)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = CONTAINMENT,
@@ -174,7 +195,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = CONTAINMENT
 
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
-    blocks = [against(items) for items in item_blocks(benchmark, length)]
+    blocks = [against(items) for items in item_blocks(benchmark, length, least)]
     return reduce(DataFrame.unionByName, blocks) if blocks else spark.createDataFrame([], schema)
 
 
@@ -183,7 +204,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = CONTAINM
     """``docs`` without the rows whose text holds a benchmark item."""
     ship_package(docs.sparkSession)
     out = docs
-    for items in item_blocks(benchmark, length):
+    for items in item_blocks(benchmark, length, least):
         out = out.where(_holds_none(docs.sparkSession.sparkContext.broadcast(items), least, length)("text"))
     return out
 

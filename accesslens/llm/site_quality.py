@@ -1,6 +1,6 @@
 """Quality classifier that weighs each document against its site.
 
-A logistic regression over word stems and the look of the text gives each
+A logistic regression over words, their stems and the look of the text gives each
 document its own evidence. Sites and the paths below them tell more: the mean
 verdict on a path is shrunk toward its host's, and the host's toward the mean
 of the corpus, the more the fewer documents there are (hierarchical empirical
@@ -29,25 +29,33 @@ from accesslens.sources.tables import read_table
 MOST_LABELLED = 20_000
 FEATURES = 1 << 17
 STEM_LETTERS = 4
+# White space, punctuation and other ASCII characters that are no letter or digit.
+BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
+# Scripts written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 THRESHOLD = 0.5
 
 
 def traits(text: Column) -> Column:
-    """What the classifier sees of a text: the stems (first letters) of its
-    words, and how many symbols, capitals and different words it has, in tenths."""
+    """What the classifier sees of a text: its words, their first letters
+    (which forms of a word share), the letter pairs of scripts that don't put
+    spaces between words, and how many symbols, capitals and different words
+    there are, in tenths."""
     text = F.coalesce(text, F.lit(""))
     tenths = lambda name, part, whole: F.concat(
         F.lit(f" {name} "), F.least(F.lit(10), F.floor(10 * part / F.greatest(whole, F.lit(1)))).cast("string"))
 
-    def of(stems: Column) -> Column:
-        different = F.array_distinct(stems)
-        return F.concat(different, F.array(
-            tenths("symbols", F.regexp_count(text, F.lit(r"[!-+/-@\[-`{-~]")), F.size(stems)),
+    def of(found: Column) -> Column:
+        different = found["different"]
+        stems = F.transform(different, lambda w: F.concat(F.substring(w, 1, STEM_LETTERS), F.lit("*")))
+        return F.concat(different, F.array_distinct(stems), F.array_distinct(found["pairs"]), F.array(
+            tenths("symbols", F.regexp_count(text, F.lit(r"[!-+/-@\[-`{-~]")), found["words"]),
             tenths("capitals", F.regexp_count(text, F.lit("[A-Z]")), F.length(text)),
-            tenths("different", F.size(different), F.size(stems))))
+            tenths("different", F.size(different), found["words"])))
 
-    words = F.split(F.lower(text), r"[\x20\x09-\x0D]+", -1)
-    return bind(F.transform(words, lambda w: F.substring(w, 1, STEM_LETTERS)), of)
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1))
+    words = lambda w: F.struct(F.size(w).alias("words"), F.array_distinct(w).alias("different"), pairs.alias("pairs"))
+    return bind(bind(F.split(F.lower(text), BETWEEN_WORDS, -1), words), of)
 
 
 def fit_evidence(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> PipelineModel | None:
@@ -123,7 +131,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pat
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
-    """``docs`` without the documents that the classifier rejects."""
+    """``docs`` without the documents that :func:`rate_documents` would reject,
+    all their columns and repeated rows kept."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host"), F.col(path).alias("path"))
     scored = stored(add_evidence(rows, fit_evidence(docs, labels), "doc.text"), "evidence")
     return judge(scored).where(F.col("score") >= THRESHOLD).select("doc.*")

@@ -202,6 +202,35 @@ def test_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i + 1, i) for i in range(5)]
 
 
+def words_of(text):
+    return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in (text or "").lower()).split()
+
+
+def test_leaks_against_every_pair(spark):
+    """Made-up items, mostly very short, whole or with words changed."""
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(n))
+    items = [text(n) for n in [5] * 60 + [6] * 30 + [7, 8, 9, 10, 11, 12, 13, 14, 20] * 5] + ["", None, "a b c d"]
+    items.append(items[0])
+    docs = []
+    for item in items[:-4]:
+        changed = item.split()
+        changed[-1] = "changed"
+        docs += [f"{text(rng.randint(0, 200))} {one} {text(rng.randint(0, 200))}" for one in (item, " ".join(changed))]
+    docs += [None, "", items[3], docs[0]]
+    shingles = lambda x: {tuple(w[i:i + 5]) for w in [words_of(x)] for i in range(len(w) - 4)}
+    own = [shingles(x) for x in items]
+    wanted = {(d, i) for d, x in enumerate(docs) for has in [shingles(x)] for i, s in enumerate(own)
+              if s and len(s & has) >= 0.8 * len(s)}
+    frame = spark.createDataFrame([(i, x, "more") for i, x in enumerate(docs)], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, benchmark).collect()]
+    assert len(found) == len(set(found)) and set(found) == wanted
+    clean = decontamination.without_leaks(frame, benchmark)
+    assert clean.columns == frame.columns
+    assert {r.doc_id for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in wanted}
+
+
 def test_similar_lines(spark):
     rng = random.Random(8)
     line = lambda: "".join(rng.choice("abcdefghij ") for _ in range(200))
@@ -305,6 +334,19 @@ def test_site_quality(spark):
     assert site_quality.keep_good(frame, labelled.limit(0)).count() == len(docs)
 
 
+def test_quality_reads_whole_words(spark):
+    """Made-up texts whose bad words differ from good ones only after the first
+    letters, stand behind a quote, or have no spaces around them."""
+    rng = random.Random(5)
+    plain = lambda: " ".join(rng.choice(["river", "stone", "garden", "letter", "window"]) for _ in range(40))
+    kinds = [("interesting", "interfering"), ("say 'good'", "say 'vile'"), ("\u6cb3\u77f3\u5712\u4fe1\u7a93", "\u6cb3\u77f3\u60aa\u8a9e\u7a93")]
+    docs = [(i, f"{plain()} {kinds[i % 3][i // 3 % 2]} {plain()}", "en", "s") for i in range(600)]
+    labels = [(i, 1, i // 3 % 2) for i in range(300)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    found = site_quality.rate_documents(frame, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert all(r.kept == (r.doc_id // 3 % 2 == 0) for r in found.collect())
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
