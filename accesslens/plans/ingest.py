@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.request import split_request
-from accesslens.schema import SITE_SNAPSHOT_COLUMNS
+from accesslens.schema import LATER_FIELDS, SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import accepted_lines, file_summary, parse_lines, read_log_files, to_snapshot_rows
 from accesslens.sources.store import SnapshotStore, Version, VersionTaken, from_micros, site_marks
-from accesslens.sources.tables import read_log_lines, read_log_snapshot, table_path
+from accesslens.sources.tables import read_log_lines, read_log_snapshot, read_table, table_path
 
 
 # How often a run starts again because others published in between.
@@ -108,7 +108,7 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     else:
         parts = []
         old = store.read(current) if current is not None else None
-        merged = new if old is None else old.select(*SITE_SNAPSHOT_COLUMNS).unionByName(new)
+        merged = new if old is None else old.select(*current.columns).unionByName(new, allowMissingColumns=True)
         payload = merged.distinct()
         if boot is not None:
             payload = payload.unionByName(boot)
@@ -166,6 +166,44 @@ def published(store: SnapshotStore) -> DataFrame:
     return store.read().select(*SITE_SNAPSHOT_COLUMNS)
 
 
+# --------------------------------------------------------------------------
+# Weeks that another system has parsed, in a wider format
+
+def append_parsed(store: SnapshotStore, rows: DataFrame) -> Version:
+    """Add parsed log rows to the store's snapshot by the rule of the nightly
+    append: only those strictly after their site's high-water mark, each once.
+
+    ``rows`` may have columns of later formats. The snapshot has them from then
+    on, NULL in its older rows, and rows that differ there only are all kept.
+    Reports go on by column names. The new version is published once its data
+    is complete; without new rows the current one stays.
+    """
+    while True:
+        try:
+            return _append_parsed(store, rows)
+        except VersionTaken:
+            continue
+
+
+def _append_parsed(store: SnapshotStore, rows: DataFrame) -> Version:
+    current = store.current()
+    if current is None:
+        raise ValueError("the store has no snapshot yet")
+    later = [c for c in LATER_FIELDS if c in rows.columns]
+    marks = {s: current.mark_of(s) for s in current.marks}
+    new = rows.select(*SITE_SNAPSHOT_COLUMNS, *later).where(after_mark(marks))
+    if new.isEmpty() and current.deduped and set(later) <= set(current.later):
+        return current
+    # Old and new rows are disjoint by time, so a snapshot without duplicates is left as it is.
+    added = store.write_segment(new.distinct())
+    parts = [*current.segments, added]
+    if not current.deduped:
+        old = store.write_segment(store.read(current).select(*current.columns).distinct())
+        parts = [old, added]
+    latest = site_marks(store.read_segment(added))
+    return store.publish(parts, marks | latest, deduped=True, note="later weeks", after=current.number, later=later)
+
+
 # --------------------------------------------------------------------------
 # Replaying delivered nights in order
 
@@ -332,6 +370,16 @@ def run_ingest_replay_nightly_files(spark: SparkSession, folder: str) -> DataFra
     return published(store)
 
 
+def run_catch_up_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history: the snapshot, the nightly files, then the later weeks
+    that also note response times."""
+    store = _store(spark, "catch-up")
+    adopt_snapshot(spark, store, table_path(folder, "log_snapshot"))
+    nightly_ingest(spark, read_log_lines(spark, folder), store, bootstrap_missing=False)
+    version = append_parsed(store, read_table(spark, folder, "campaign_log"))
+    return store.read(version).select(*version.columns)
+
+
 def run_late_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return late_lines_dropped(read_log_snapshot(spark, folder), read_log_lines(spark, folder))
 

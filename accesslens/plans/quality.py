@@ -151,7 +151,7 @@ def compact_store(store: SnapshotStore, max_segments: int = 1) -> bool:
     current = store.current()
     if current is None or len(current.segments) <= max_segments:
         return False
-    seg = store.write_segment(store.read(current).select(*SITE_SNAPSHOT_COLUMNS))
+    seg = store.write_segment(store.read(current).select(*current.columns))
     marks = {s: current.mark_of(s) for s in current.marks}
     store.publish([seg], marks, deduped=current.deduped,
                   note=f"compacted {len(current.segments)} segments", after=current.number)

@@ -25,6 +25,9 @@ SNAPSHOT_COLUMNS = [
 ]
 # The snapshot as stored for several sites: ``site`` first.
 SITE_SNAPSHOT_COLUMNS = ["site"] + SNAPSHOT_COLUMNS
+# What later log formats also note. A snapshot has these columns once such rows
+# were added; its older rows have NULL there.
+LATER_FIELDS = {"response_ms": T.IntegerType()}
 
 # Raw log lines as delivered: one row per line with its file position.
 LOG_LINES_SCHEMA = T.StructType([

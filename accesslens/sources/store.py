@@ -34,7 +34,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.functions.timecols import utc_day
-from accesslens.schema import SITE_SNAPSHOT_COLUMNS
+from accesslens.schema import LATER_FIELDS, SITE_SNAPSHOT_COLUMNS
 
 LAYOUTS = ("month", "day")
 
@@ -61,9 +62,10 @@ _DATA_FIELDS = [
 ]
 
 
-def stored_schema(layout: str) -> T.StructType:
-    """Schema of a segment: the 11 columns, then partition columns."""
-    return T.StructType(_DATA_FIELDS + [T.StructField("site", T.StringType()),
+def stored_schema(layout: str, later: Sequence[str] = ()) -> T.StructType:
+    """Schema of a segment: the 11 columns, those of ``later`` formats, then
+    partition columns."""
+    return T.StructType(_DATA_FIELDS + [T.StructField(c, LATER_FIELDS[c]) for c in later] + [T.StructField("site", T.StringType()),
                                         T.StructField(layout, T.DateType())])
 
 
@@ -89,6 +91,12 @@ class Version:
     files: str | None = None
     note: str = ""
     layout: str = "day"
+    later: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the snapshot's rows."""
+        return [*SITE_SNAPSHOT_COLUMNS, *self.later]
 
     def mark_of(self, site: str) -> dt.datetime | None:
         v = self.marks.get(site)
@@ -98,14 +106,14 @@ class Version:
         return json.dumps({"version": self.number, "segments": self.segments,
                            "marks": self.marks, "deduped": self.deduped,
                            "files": self.files, "note": self.note,
-                           "layout": self.layout},
+                           "layout": self.layout, "later": self.later},
                           indent=1, sort_keys=True)
 
     @staticmethod
     def from_json(text: str) -> "Version":
         d = json.loads(text)
         return Version(d["version"], d["segments"], d["marks"], d["deduped"],
-                       d.get("files"), d.get("note", ""), d.get("layout", "day"))
+                       d.get("files"), d.get("note", ""), d.get("layout", "day"), d.get("later", []))
 
 
 class SnapshotStore:
@@ -168,44 +176,47 @@ class SnapshotStore:
         return sorted(int(n[1:9]) for n in names if n.startswith("v") and n.endswith(".json"))
 
     def current(self) -> Version | None:
-        nums = self.version_numbers()
-        if not nums:
-            return None
-        return Version.from_json(self._read_text(f"versions/v{nums[-1]:08d}.json"))
+        newest = self.newest("versions")
+        return self.version(newest) if newest else None
+
+    def version(self, number: int) -> Version:
+        return Version.from_json(self._read_text(f"versions/v{number:08d}.json"))
 
     def segment_path(self, seg: str) -> str:
         return seg if "/" in seg else f"{self.root}/segments/{seg}"
 
     def read(self, version: Version | None = None, segments: list[str] | None = None) -> DataFrame | None:
-        """The published snapshot: ``site``, the 11 columns, ``day``, ``month``; or
-        only some of its segments."""
+        """The published snapshot: ``site``, the 11 columns, those of later formats
+        that it has, ``day``, ``month``; or only some of its segments."""
         version = version or self.current()
         if version is None:
             return None
-        frames = [self.read_segment(s, version.layout) for s in (version.segments if segments is None else segments)]
+        frames = [self.read_segment(s, version.layout, version.later) for s in (version.segments if segments is None else segments)]
         if not frames:
-            empty = self.spark.createDataFrame([], stored_schema("day"))
-            return with_periods(empty).select(*SITE_SNAPSHOT_COLUMNS, "day", "month")
+            empty = self.spark.createDataFrame([], stored_schema("day", version.later))
+            return with_periods(empty).select(*version.columns, "day", "month")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
-    def read_segment(self, seg: str, layout: str | None = None) -> DataFrame:
+    def read_segment(self, seg: str, layout: str | None = None, later: Sequence[str] = ()) -> DataFrame:
         layout = layout or self.layout
+        columns = [*SITE_SNAPSHOT_COLUMNS, *later]
         if seg.startswith("external:"):
-            ext = self.spark.read.parquet(seg[len("external:"):])
-            return with_periods(ext.select(*SITE_SNAPSHOT_COLUMNS)).select(
-                *SITE_SNAPSHOT_COLUMNS, "day", "month")
+            data = self.spark.read.parquet(seg[len("external:"):])
+            data = data.withColumns({c: F.lit(None).cast(LATER_FIELDS[c]) for c in later if c not in data.columns})
+            return with_periods(data.select(*columns)).select(*columns, "day", "month")
         path = self.segment_path(seg)
-        data = (self.spark.read.schema(stored_schema(layout)).option("basePath", path)
+        data = (self.spark.read.schema(stored_schema(layout, later)).option("basePath", path)
                 .parquet(path))
-        return with_periods(data).select(*SITE_SNAPSHOT_COLUMNS, "day", "month")
+        return with_periods(data).select(*columns, "day", "month")
 
     # -- writing ---------------------------------------------------------------
     def write_segment(self, rows: DataFrame, seg: str | None = None,
                       layout: str | None = None, mode: str = "errorifexists") -> str:
-        """Write rows (``site`` + 11 columns) as a segment; return its id.
+        """Write rows (``site`` + 11 columns, and those of later formats that they
+        have) as a segment; return its id.
 
         The ``rebalance`` hint lets AQE split a hot site-period into several
         files and merge small ones, so file sizes stay even whatever the
@@ -213,7 +224,8 @@ class SnapshotStore:
         """
         layout = layout or self.layout
         seg = seg or f"s{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        out = with_periods(rows.select(*SITE_SNAPSHOT_COLUMNS)).drop(
+        later = [c for c in LATER_FIELDS if c in rows.columns]
+        out = with_periods(rows.select(*SITE_SNAPSHOT_COLUMNS, *later)).drop(
             "month" if layout == "day" else "day")
         (out.hint("rebalance", "site", layout)
          .sortWithinPartitions("site", layout, "time")
@@ -233,19 +245,23 @@ class SnapshotStore:
 
     def publish(self, segments: list[str], marks: dict[str, dt.datetime | None],
                 deduped: bool, files: str | None = None,
-                note: str = "", layout: str | None = None, after: int | None = None) -> Version:
+                note: str = "", layout: str | None = None, after: int | None = None,
+                later: Sequence[str] = ()) -> Version:
         """Make ``segments`` the current snapshot by creating the next manifest.
         ``files`` names the summary of the files that the run read. ``after`` is
         the version that the run built on (0: none); if there is a newer one by
-        now, its rows would be lost, so :class:`VersionTaken` is raised."""
+        now, its rows would be lost, so :class:`VersionTaken` is raised. ``later``
+        names columns of later formats, which newer versions keep."""
         newest = self.newest("versions")
         after = newest if after is None else after
         if newest != after:
             raise VersionTaken(f"version {newest} appeared after version {after} was read")
         number = after + 1
+        known = self.version(after).later if after else []
         version = Version(number, list(segments),
                           {k: (v.isoformat() if v else None) for k, v in sorted(marks.items())},
-                          deduped, files, note, layout or self.layout)
+                          deduped, files, note, layout or self.layout,
+                          [*known, *(c for c in later if c not in known)])
         try:
             self._create_text(f"versions/v{number:08d}.json", version.to_json())
         except Py4JJavaError as e:
