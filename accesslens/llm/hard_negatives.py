@@ -112,7 +112,8 @@ def top_scores(anchors: DataFrame, rows: DataFrame, buckets: tuple[int, int], gr
         return search_bucket(queries, bucket, most, same, width)
 
     first, last = map(F.lit, buckets)
-    queries = anchors.select("*", F.pmod("anchor", F.lit(groups)).alias("group"),
+    # Both sides need keys of one type: equal numbers of other types are sent to other tasks.
+    queries = anchors.select("*", F.pmod("anchor", F.lit(groups)).cast("int").alias("group"),
                              F.explode(F.sequence(first, last)).alias("bucket"))
     rows = rows.where(F.col("bucket").between(first, last)).select(
         "vec_id", "label", "vector", "bucket", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))

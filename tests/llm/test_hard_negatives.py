@@ -45,6 +45,20 @@ def test_all_kinds_of_rows(spark, monkeypatch):
     assert found(spark, rows, 5) == expected(rows, 5)
 
 
+def test_groups_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", 10)
+    rng = np.random.default_rng(3)
+    rows = [(i, i % 3, rng.normal(size=4).tolist()) for i in range(120)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert found(spark, rows, 4) == expected(rows, 4)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_few_rows(spark):
     assert found(spark, [], 1) == []
     assert found(spark, [(1, 1, [1.0])], 1) == []
