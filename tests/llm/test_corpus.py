@@ -4,6 +4,7 @@ with plain Python."""
 import hashlib
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -356,3 +357,17 @@ def test_empty_tables(spark, empty):
                   mixing.mixture_digest(empty), mixing.mix(empty), simhash.near_duplicates(empty),
                   simhash.keep_one_each(empty), site_quality.rate_documents(empty, labels)):
         assert found.count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = lambda: [f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles())
+        if f.getName().startswith("shuffle_")]
+    before = set(files())
+    numbers = common.stored(spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(50):
+        if not set(files()) - before:
+            break
+        time.sleep(0.1)
+    assert not set(files()) - before
+    assert numbers.count() == 1000
