@@ -119,7 +119,7 @@ FROM sites s LEFT JOIN log_snapshot l ON l.site = s.site GROUP BY s.site, s.host
 def dedupe_snapshot(spark: SparkSession, snapshot: DataFrame, store: SnapshotStore) -> DataFrame:
     """Write the distinct rows as a new version flagged de-duplicated (later
     appends then only add their own distinct rows)."""
-    seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS).distinct())
+    seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS), distinct=True)
     version = store.publish([seg], site_marks(store.read_segment(seg)), deduped=True,
                             note="de-duplicated snapshot")
     return store.read(version).select(*SITE_SNAPSHOT_COLUMNS)

@@ -71,3 +71,15 @@ def test_month_layout_prunes_and_sorts(spark, sf0001, tmp_dir):
     scan = [line for line in text.splitlines() if "PartitionFilters:" in line][0]
     assert ">= 2024-10-01" in scan and "<= 2024-10-01" in scan and "month" in scan
     assert "GreaterThanOrEqual(time" in scan
+
+
+def exchanges(df) -> int:
+    return plan(df).split("== Initial Plan ==")[-1].count(" Exchange ")
+
+
+def test_distinct_rows_are_shuffled_once(spark, sf0001):
+    from accesslens.sources.store import laid_out
+    log = read_log_snapshot(spark, sf0001)
+    out = laid_out(log.unionByName(log), "month", distinct=True)
+    assert exchanges(out) == 1
+    assert out.count() == log.distinct().count()
