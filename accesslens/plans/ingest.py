@@ -101,20 +101,21 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     if bootstrap_missing:
         boot = accepted.filter(~F.col("site").isin(known)) if known else accepted
     if current is not None and current.deduped:
-        parts = list(current.segments)
-        delta = new.distinct()
-        payload = delta if boot is None else delta.unionByName(boot)
-        wanted = not payload.isEmpty()
+        parts, payload = list(current.segments), new
+        wanted = not new.isEmpty()
     else:
-        parts = []
-        old = store.read(current) if current is not None else None
-        merged = new if old is None else old.select(*current.columns).unionByName(new, allowMissingColumns=True)
-        payload = merged.distinct()
-        if boot is not None:
-            payload = payload.unionByName(boot)
-        wanted = True
+        parts, payload = [], new
+        if current is not None:
+            payload = store.read(current).select(*current.columns).unionByName(new, allowMissingColumns=True)
+        wanted = current is not None or boot is None
+    # Rows of new sites keep their duplicates, so they get a segment of their own.
+    booting = boot is not None and (current is None or not files.where(
+        ~F.col("damaged") & ~F.col("site").isin(known)).isEmpty())
     if wanted:
-        parts = parts + [store.write_segment(payload)]
+        parts = parts + [store.write_segment(payload, distinct=True)]
+    if booting:
+        parts = parts + [store.write_segment(boot)]
+    wanted = wanted or booting
     if stop_after_write:
         raise StopRequested(f"stopped before publishing segment {parts[-1]}")
     written = _new_marks(files, marks, bootstrap_missing)
