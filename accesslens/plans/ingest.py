@@ -196,10 +196,10 @@ def _append_parsed(store: SnapshotStore, rows: DataFrame) -> Version:
     if new.isEmpty() and current.deduped and set(later) <= set(current.later):
         return current
     # Old and new rows are disjoint by time, so a snapshot without duplicates is left as it is.
-    added = store.write_segment(new.distinct())
+    added = store.write_segment(new, distinct=True)
     parts = [*current.segments, added]
     if not current.deduped:
-        old = store.write_segment(store.read(current).select(*current.columns).distinct())
+        old = store.write_segment(store.read(current).select(*current.columns), distinct=True)
         parts = [old, added]
     latest = site_marks(store.read_segment(added))
     return store.publish(parts, marks | latest, deduped=True, note="later weeks", after=current.number, later=later)
