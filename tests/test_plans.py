@@ -83,3 +83,8 @@ def test_distinct_rows_are_shuffled_once(spark, sf0001):
     out = laid_out(log.unionByName(log), "month", distinct=True)
     assert exchanges(out) == 1
     assert out.count() == log.distinct().count()
+
+
+def test_preview_sorts_nothing(spark, sf0001):
+    text = plan(nb.log_preview(read_log_snapshot(spark, sf0001)))
+    assert "Sort" not in text and "Window" not in text
