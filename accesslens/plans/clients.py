@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from accesslens.functions.timecols import utc_day
 from accesslens.plans.campaigns import BURST_CLIENTS_SQL, burst_clients
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
-from accesslens.session import scratch_dir
+from accesslens.session import scratch_dir, setting
 from accesslens.sources.tables import read_log_snapshot, read_table
 
 KEY_VARIABLE = "ACCESSLENS_PSEUDONYM_KEY"
 NOT_A_CLIENT = ("-", "unknown")
 BLOCK_BYTES = 64  # of SHA-256
+MOST_OPEN_FILES = "16"
 
 
 def keyed_hash(value: Column, key: bytes) -> Column:
@@ -54,7 +55,9 @@ def pseudonymous(log: DataFrame, key: bytes) -> DataFrame:
 
 def export_pseudonymous(log: DataFrame, target: str, key: bytes) -> DataFrame:
     """Write the log with pseudonyms to ``target``, which must not exist yet."""
-    pseudonymous(log, key).write.partitionBy("site").parquet(target)
+    # With a file open for each of a few sites, a task needn't sort its rows by site first.
+    with setting(log.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MOST_OPEN_FILES):
+        pseudonymous(log, key).write.partitionBy("site").parquet(target)
     written = log.sparkSession.read.schema(log.select(*SITE_SNAPSHOT_COLUMNS).schema).parquet(target)
     return written.select(*SITE_SNAPSHOT_COLUMNS)
 

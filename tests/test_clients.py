@@ -5,6 +5,7 @@ import hmac
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from accesslens.plans import clients
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
@@ -61,3 +62,17 @@ def test_distinct_clients(spark, request, which):
     assert got.keys() == want.keys()
     for key, exact in want.items():
         assert all(abs(g - e) <= 0.05 * e for g, e in zip(got[key], exact)), (key, got[key], exact)
+
+
+def test_export_writes_sites_side_by_side(spark, sf0001, tmp_dir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    log = read_log_snapshot(spark, sf0001)
+    assert clients.export_pseudonymous(log, f"{tmp_dir}/log", b"made up for the test").count() == log.count()
+    assert seen[0] >= log.select("site").distinct().count() and spark.conf.get(setting) == before
