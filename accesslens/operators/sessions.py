@@ -26,14 +26,19 @@ def _period(gap_seconds: int, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros("time") / (min(gap_seconds, bucket_seconds) * 1_000_000))
 
 
-def _with_starts(rows: DataFrame, periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFrame:
-    """``rows`` with the ``session_start`` of their visitor's period, given the
-    first and last time (``_lo``, ``_hi``) of each."""
+def _opened(periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFrame:
+    """``periods`` with their ``session_start``, given the first and last time
+    (``_lo``, ``_hi``) of each."""
     by_visitor = Window.partitionBy(*visitor).orderBy("_period")
     before = F.lag("_hi").over(by_visitor)
     opens = before.isNull() | (F.col("_lo") - before > gap_seconds * 1_000_000)
-    starts = periods.withColumn("_opened", F.when(opens, F.col("_lo"))).select(
-        *visitor, "_period", F.timestamp_micros(F.max("_opened").over(by_visitor)).alias("session_start"))
+    return periods.withColumn("_opened", F.when(opens, F.col("_lo"))).withColumn(
+        "session_start", F.timestamp_micros(F.max("_opened").over(by_visitor))).drop("_opened")
+
+
+def _with_starts(rows: DataFrame, periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFrame:
+    """``rows`` with the ``session_start`` of their visitor's period."""
+    starts = _opened(periods, visitor, gap_seconds).select(*visitor, "_period", "session_start")
     same = [rows[c].eqNullSafe(starts[c]) for c in visitor] + [rows["_period"] == starts["_period"]]
     return rows.join(starts, same).select(rows["*"], starts["session_start"]).drop("_period")
 
@@ -54,6 +59,31 @@ def assign_sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
     return _with_starts(timed, periods, v, gap_seconds)
 
 
+def session_bounds(rows: DataFrame, visitor: Sequence[str] = VISITOR,
+                   gap_seconds: int = DEFAULT_GAP_SECONDS,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """What :func:`sessions` returns, without ``distinct_paths``.
+
+    Only that column needs the paths of several periods side by side. Without
+    it the rows are shuffled once by visitor and period, and then one row of
+    each period by visitor.
+    """
+    v = list(visitor)
+    t = F.unix_micros("time")
+    nulls_last = F.col("path").isNull()
+    paths = (rows.filter(F.col("time").isNotNull())
+             .select(*v, "path", t.alias("_t"), _period(gap_seconds, bucket_seconds).alias("_period"))
+             .repartition(*v, "_period").groupBy(*v, "_period", "path")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
+    periods = paths.groupBy(*v, "_period").agg(
+        F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+        F.min(F.struct(F.col("_lo"), nulls_last, F.col("path"))).alias("_entry"),
+        F.min(F.struct(-F.col("_hi"), nulls_last, F.col("path"))).alias("_exit"))
+    return _opened(periods, v, gap_seconds).groupBy(*v, "session_start").agg(
+        F.timestamp_micros(F.max("_hi")).alias("session_end"), F.sum("_n").alias("requests"),
+        F.min("_entry")["path"].alias("entry_path"), F.min("_exit")["path"].alias("exit_path"))
+
+
 def sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
              gap_seconds: int = DEFAULT_GAP_SECONDS,
              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

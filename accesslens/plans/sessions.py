@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.timecols import utc_day
-from accesslens.operators.sessions import sessions
+from accesslens.operators.sessions import session_bounds, sessions
 from accesslens.plans.common import count_rows
 from accesslens.sources.tables import read_log_snapshot
 
 
-def _sessions(log: DataFrame) -> DataFrame:
-    return sessions(log.select("site", "remote_addr", "http_user_agent", "time", "path"))
+def _requests(log: DataFrame) -> DataFrame:
+    return log.select("site", "remote_addr", "http_user_agent", "time", "path")
 
 
 def sessionize_visits(log: DataFrame) -> DataFrame:
-    return _sessions(log).select("site", "remote_addr", "http_user_agent", "session_start",
+    return sessions(_requests(log)).select("site", "remote_addr", "http_user_agent", "session_start",
                                  "session_end", "requests", "distinct_paths")
 
 
@@ -45,7 +45,7 @@ FROM sessions
 
 
 def session_summary_daily(log: DataFrame) -> DataFrame:
-    s = _sessions(log)
+    s = sessions(_requests(log))
     duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
     return (s.groupBy("site", utc_day("session_start").alias("day"))
             .agg(count_rows("sessions"), F.avg(duration).alias("avg_duration_s"),
@@ -62,7 +62,7 @@ FROM sessions GROUP BY ALL
 
 
 def session_entry_pages(log: DataFrame) -> DataFrame:
-    return (_sessions(log).groupBy("site", F.col("entry_path").alias("path"))
+    return (sessions(_requests(log)).groupBy("site", F.col("entry_path").alias("path"))
             .agg(count_rows("sessions")))
 
 
@@ -72,7 +72,7 @@ SELECT site, entry_path AS path, count(*) AS sessions FROM sessions GROUP BY ALL
 
 
 def session_exit_pages(log: DataFrame) -> DataFrame:
-    return (_sessions(log).groupBy("site", F.col("exit_path").alias("path"))
+    return (session_bounds(_requests(log)).groupBy("site", F.col("exit_path").alias("path"))
             .agg(count_rows("sessions"),
                  F.count_if(F.col("requests") == 1).alias("single_request")))
 

@@ -88,3 +88,10 @@ def test_distinct_rows_are_shuffled_once(spark, sf0001):
 def test_preview_sorts_nothing(spark, sf0001):
     text = plan(nb.log_preview(read_log_snapshot(spark, sf0001)))
     assert "Sort" not in text and "Window" not in text
+
+
+def test_session_reports_shuffle_rows_once_and_periods_once(spark, sf0001):
+    from accesslens.plans import sessions as se
+    log = read_log_snapshot(spark, sf0001)
+    for report in (se.session_exit_pages,):
+        assert exchanges(report(log)) == 3  # the last one is for the report's own groups
