@@ -62,7 +62,7 @@ FROM sessions GROUP BY ALL
 
 
 def session_entry_pages(log: DataFrame) -> DataFrame:
-    return (sessions(_requests(log)).groupBy("site", F.col("entry_path").alias("path"))
+    return (session_bounds(_requests(log)).groupBy("site", F.col("entry_path").alias("path"))
             .agg(count_rows("sessions")))
 
 
