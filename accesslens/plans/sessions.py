@@ -45,7 +45,7 @@ FROM sessions
 
 
 def session_summary_daily(log: DataFrame) -> DataFrame:
-    s = sessions(_requests(log))
+    s = session_bounds(_requests(log))
     duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
     return (s.groupBy("site", utc_day("session_start").alias("day"))
             .agg(count_rows("sessions"), F.avg(duration).alias("avg_duration_s"),

@@ -93,5 +93,5 @@ def test_preview_sorts_nothing(spark, sf0001):
 def test_session_reports_shuffle_rows_once_and_periods_once(spark, sf0001):
     from accesslens.plans import sessions as se
     log = read_log_snapshot(spark, sf0001)
-    for report in (se.session_exit_pages, se.session_entry_pages):
+    for report in (se.session_exit_pages, se.session_entry_pages, se.session_summary_daily):
         assert exchanges(report(log)) == 3  # the last one is for the report's own groups
