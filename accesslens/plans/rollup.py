@@ -60,7 +60,8 @@ class DailyRollup:
             marks = {s: dt.datetime.fromisoformat(m) if m else None for s, m in state["marks"].items()}
             rows = self.store.read(version).where(after_mark(marks) | ~F.col("site").isin(list(marks)))
         rows = rows.select(*SITE_SNAPSHOT_COLUMNS)
-        return rows if version.deduped else rows.distinct()
+        # Dealt out first, because a task can't hold the distinct rows of all that it reads.
+        return rows if version.deduped else rows.repartition("site", "time", "remote_addr", "path").distinct()
 
     def refresh(self) -> list[tuple[str, dt.date | None]]:
         """Add what the store gained; return the site-days that were written."""
