@@ -41,9 +41,10 @@ FROM log_snapshot WHERE path IN ('/robots.txt', '/rss.xml') GROUP BY ALL
 
 
 def snapshot_quality_report(log: DataFrame) -> DataFrame:
-    """Dirty-row counts per site. Rows are first grouped over all 12 columns
-    (partial aggregation collapses duplicates early), then summed per site."""
-    grouped = log.groupBy(*SITE_SNAPSHOT_COLUMNS).agg(count_rows("n"))
+    """Dirty-row counts per site. Rows are first grouped over all 12 columns, then
+    summed per site. Most rows are unique, so they are dealt out before they are
+    grouped: a task that grouped what it reads would spill nearly all of it."""
+    grouped = log.repartition("site", "time", "remote_addr", "path").groupBy(*SITE_SNAPSHOT_COLUMNS).agg(count_rows("n"))
     n = F.col("n")
     return grouped.groupBy("site").agg(
         F.sum(n).alias("rows"),

@@ -95,3 +95,17 @@ def test_session_reports_shuffle_rows_once_and_periods_once(spark, sf0001):
     log = read_log_snapshot(spark, sf0001)
     for report in (se.session_exit_pages, se.session_entry_pages, se.session_summary_daily):
         assert exchanges(report(log)) == 3  # the last one is for the report's own groups
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, sf0001, tmp_dir):
+    from accesslens.plans import quality as qu
+    from accesslens.plans.ingest import adopt_snapshot
+    from accesslens.plans.rollup import DailyRollup
+    from accesslens.sources.store import SnapshotStore
+    from accesslens.sources.tables import table_path
+    store = SnapshotStore(spark, tmp_dir + "/store")
+    version = adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
+    for df in (qu.snapshot_quality_report(read_log_snapshot(spark, sf0001)), DailyRollup(store)._gained(None, version)):
+        lines = [line.lstrip(" :|+-") for line in plan(df).split("== Initial Plan ==")[-1].splitlines()]
+        by_row = [i for i, line in enumerate(lines) if line.startswith("HashAggregate") and "http_referer" in line]
+        assert by_row and by_row[-1] < max(i for i, line in enumerate(lines) if line.startswith("Exchange"))
