@@ -93,6 +93,10 @@ def requests_of(stored: DataFrame, addresses: DataFrame) -> DataFrame:
     wanted = addresses.select("remote_addr").where("remote_addr IS NOT NULL").distinct()
     few = [r[0] for r in wanted.limit(MOST_LITERALS + 1).collect()]
     if len(few) > MOST_LITERALS:
+        # Of a written table Spark knows the size: unless it is large, the log isn't shuffled for it.
+        target = scratch_dir(stored.sparkSession, "addresses")
+        wanted.write.parquet(target)
+        wanted = stored.sparkSession.read.schema(wanted.schema).parquet(target)
         return stored.join(wanted, "remote_addr", "left_semi").select(*SITE_SNAPSHOT_COLUMNS)
     # Of a long IN list only the smallest and largest value reach the files, so each has its own test.
     tests = [F.col("remote_addr") == a for a in sorted(few)] or [F.lit(False)]

@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from accesslens.plans import clients
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
+from accesslens.session import setting
 from accesslens.sources.tables import read_log_snapshot
 from tests.oracle import assert_same, duck
 
@@ -76,3 +78,15 @@ def test_export_writes_sites_side_by_side(spark, sf0001, tmp_dir, monkeypatch):
     log = read_log_snapshot(spark, sf0001)
     assert clients.export_pseudonymous(log, f"{tmp_dir}/log", b"made up for the test").count() == log.count()
     assert seen[0] >= log.select("site").distinct().count() and spark.conf.get(setting) == before
+
+
+def test_many_addresses_do_not_shuffle_the_log(spark, sf0001):
+    log = read_log_snapshot(spark, sf0001)
+    some = [r[0] for r in log.select("remote_addr").where("remote_addr IS NOT NULL").distinct().limit(3).collect()]
+    address = F.when(F.col("id") < 3, F.get(F.lit(some), F.col("id").cast("int"))).otherwise(F.concat(F.lit("x"), "id"))
+    many = spark.range(100_000).where("id % 100 < 3").select(address.alias("remote_addr"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        found = clients.requests_of(log, many)
+        text = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+        assert found.count() == log.where(F.col("remote_addr").isin(some)).count()
