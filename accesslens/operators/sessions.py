@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 VISITOR = ["site", "remote_addr", "http_user_agent"]
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 900
+DAY_MICROS = 86_400_000_000
 
 
 def _period(gap_seconds: int, bucket_seconds: int) -> Column:
@@ -39,7 +40,7 @@ def _opened(periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFra
 def _with_starts(rows: DataFrame, periods: DataFrame, visitor: list[str], gap_seconds: int) -> DataFrame:
     """``rows`` with the ``session_start`` of their visitor's period."""
     starts = _opened(periods, visitor, gap_seconds).select(*visitor, "_period", "session_start")
-    same = [rows[c].eqNullSafe(starts[c]) for c in visitor] + [rows["_period"] == starts["_period"]]
+    same = [rows[c].eqNullSafe(starts[c]) for c in [*visitor, "_period"]]
     return rows.join(starts, same).select(rows["*"], starts["session_start"]).drop("_period")
 
 
@@ -92,20 +93,47 @@ def sessions(rows: DataFrame, visitor: Sequence[str] = VISITOR,
     ``entry_path`` / ``exit_path`` (earliest / latest row; on equal times the
     smallest path in byte order, NULL last).
 
-    Paths are first counted per visitor, period and path, so a session with
-    millions of rows is reduced by partial aggregation before its final
-    group is formed.
+    Rows are shuffled once, by visitor and day, and summed up and cut into
+    sessions there. Only sessions that come within the gap of a day's first or
+    last moment can go on in another day: their paths, each once a day, are
+    shuffled again to put the parts together.
     """
     v = list(visitor)
-    t = F.unix_micros("time")
-    paths = (rows.filter(F.col("time").isNotNull())
-             .groupBy(*v, _period(gap_seconds, bucket_seconds).alias("_period"), "path")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi")))
-    periods = paths.groupBy(*v, "_period").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    per_path = _with_starts(paths, periods, v, gap_seconds).groupBy(*v, "session_start", "path").agg(
+    gap, t = gap_seconds * 1_000_000, F.unix_micros("time")
+    paths = (rows.select(*v, "path", t.alias("_t"), (t - F.pmod(t, F.lit(DAY_MICROS))).alias("_day"),
+                         _period(gap_seconds, bucket_seconds).alias("_period"))
+             .filter(F.col("_day").isNotNull()).repartition(*v, "_day").groupBy(*v, "_day", "_period", "path")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
+
+    in_day = Window.partitionBy(*v, "_day").orderBy("_lo")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.max("_hi").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(before.isNull() | (F.col("_lo") - before > gap), F.col("_lo"))
+    parts = paths.drop("_period").withColumn("_opened", opened).withColumns({
+        "_period": F.max("_opened").over(in_day),  # from here on the part of a session that lies in this day
+        "_last_period": F.max("_opened").over(whole_day), "_last": F.max("_hi").over(whole_day)})
+    goes_on = (F.col("_period") - F.col("_day") <= gap) | (
+        (F.col("_period") == F.col("_last_period")) & (F.col("_day") + DAY_MICROS - F.col("_last") <= gap))
+
+    within = _per_path(parts.where(~goes_on), [*v, "_day", "_period"])
+    within = _per_session(within, [*v, "_day", "_period"]).withColumn("session_start", F.timestamp_micros("_period"))
+    open_paths = _per_path(parts.where(goes_on), [*v, "_day", "_period"]).repartition(*v, "_period")
+    periods = open_paths.groupBy(*v, "_period").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    across = _per_path(_with_starts(open_paths, periods, v, gap_seconds), [*v, "session_start"])
+    columns = [*v, "session_start", "session_end", "requests", "distinct_paths", "entry_path", "exit_path"]
+    return within.select(*columns).unionByName(_per_session(across, [*v, "session_start"]).select(*columns))
+
+
+def _per_path(rows: DataFrame, session: list[str]) -> DataFrame:
+    """Requests (``_n``), first and last time (``_lo``, ``_hi``) of each path of a session."""
+    return rows.groupBy(*session, "path").agg(
         F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+
+
+def _per_session(paths: DataFrame, session: list[str]) -> DataFrame:
+    """One row per session from what :func:`_per_path` returns."""
     nulls_last = F.col("path").isNull()
-    return per_path.groupBy(*v, "session_start").agg(
+    return paths.groupBy(*session).agg(
         F.timestamp_micros(F.max("_hi")).alias("session_end"),
         F.sum("_n").alias("requests"),
         F.count("path").alias("distinct_paths"),

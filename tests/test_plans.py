@@ -47,6 +47,15 @@ def test_sessions_order_periods_not_rows(spark, sf0001):
         assert "_period" in below[0] and "Aggregate" in below[0]
 
 
+def test_sessions_shuffle_requests_once(spark, sf0001):
+    from accesslens.plans import sessions as se
+    df = se.sessionize_visits(read_log_snapshot(spark, sf0001))
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0].splitlines()
+    by_day = [line for line in final if "hashpartitioning" in line and "_day#" in line and "Reused" not in line]
+    assert len(by_day) == 1
+
+
 def test_date_range_prunes_day_partitions(spark, sf0001, tmp_dir):
     from accesslens.plans import quality as qu
     from accesslens.sources.store import SnapshotStore

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from accesslens.operators.sessions import assign_sessions
+from accesslens.operators.sessions import assign_sessions, sessions
 from accesslens.plans import quality as qu
 from accesslens.plans import sessions as se
 from accesslens.sources.tables import read_log_snapshot, read_sites
@@ -53,3 +53,27 @@ def test_sessions_independent_of_bucket_size(spark, bucket):
     assert (None, "/m", _t(500)) in got
     assert {s for a, p, s in got if a == "c"} == {_t(0)}
     assert len(got) == len(rows) - 1
+
+
+@pytest.mark.parametrize("bucket", [7, 900, 86400])
+def test_sessions_go_on_over_midnight(spark, bucket):
+    # Invented visitors: one active for more than two days, one that stops and
+    # comes back around midnight, one without address.
+    day = 24 * 60
+    rows = [("blog", "a", "x", _t(25 * i), f"/{i % 7}") for i in range(130)]
+    rows += [("blog", "b", "x", _t(m), p) for m, p in [
+        (day - 40, "/1"), (day - 15, "/2"), (day - 15, None), (day + 15, "/1"), (day + 46, "/3"),
+        (2 * day - 1, "/4"), (2 * day + 30, "/5"), (2 * day + 300, "/6"), (2 * day + 300, "/6")]]
+    rows += [("blog", None, None, _t(day), "/n"), ("blog", None, None, _t(day - 30), "/n"), ("blog", "b", "x", None, "/gone")]
+    log = spark.createDataFrame(rows, "site string, remote_addr string, http_user_agent string, "
+                                      "time timestamp, path string")
+    got = {(r.remote_addr, r.session_start): (r.session_end, r.requests, r.distinct_paths, r.entry_path, r.exit_path)
+           for r in sessions(log, bucket_seconds=bucket).collect()}
+    assert got == {
+        ("a", _t(0)): (_t(25 * 129), 130, 7, "/0", "/3"),
+        ("b", _t(day - 40)): (_t(day + 15), 4, 2, "/1", "/1"),
+        ("b", _t(day + 46)): (_t(day + 46), 1, 1, "/3", "/3"),
+        ("b", _t(2 * day - 1)): (_t(2 * day - 1), 1, 1, "/4", "/4"),
+        ("b", _t(2 * day + 30)): (_t(2 * day + 30), 1, 1, "/5", "/5"),
+        ("b", _t(2 * day + 300)): (_t(2 * day + 300), 2, 1, "/6", "/6"),
+        (None, _t(day - 30)): (_t(day), 2, 1, "/n", "/n")}
