@@ -77,7 +77,8 @@ def nightly_ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore,
     sites with rows get the append. The new version is published only after
     its data is completely written. A run without new rows publishes the same
     rows again, with its own list of files. If another run publishes meanwhile,
-    this one starts again from the newer version.
+    this one starts again from the newer version. What a run has written before
+    it was stopped is published by the next one over the same lines.
     """
     for _ in range(MOST_TRIES - 1):
         try:
@@ -100,22 +101,26 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     boot = None
     if bootstrap_missing:
         boot = accepted.filter(~F.col("site").isin(known)) if known else accepted
-    if current is not None and current.deduped:
-        parts, payload = list(current.segments), new
-        wanted = not new.isEmpty()
-    else:
-        parts, payload = [], new
-        if current is not None:
-            payload = store.read(current).select(*current.columns).unionByName(new, allowMissingColumns=True)
-        wanted = current is not None or boot is None
-    # Rows of new sites keep their duplicates, so they get a segment of their own.
-    booting = boot is not None and (current is None or not files.where(
-        ~F.col("damaged") & ~F.col("site").isin(known)).isEmpty())
-    if wanted:
-        parts = parts + [store.write_segment(payload, distinct=True)]
-    if booting:
-        parts = parts + [store.write_segment(boot)]
-    wanted = wanted or booting
+    kept = list(current.segments) if current is not None and current.deduped else []
+    run = _run_name(current, files, bootstrap_missing)
+    added = store.finished(run)
+    if not added:
+        if current is not None and current.deduped:
+            payload, wanted = new, not new.isEmpty()
+        else:
+            payload, wanted = new, current is not None or boot is None
+            if current is not None:
+                payload = store.read(current).select(*current.columns).unionByName(new, allowMissingColumns=True)
+        # Rows of new sites keep their duplicates, so they get a segment of their own.
+        booting = boot is not None and (current is None or not files.where(
+            ~F.col("damaged") & ~F.col("site").isin(known)).isEmpty())
+        if wanted:
+            added.append(store.write_segment(payload, distinct=True))
+        if booting:
+            added.append(store.write_segment(boot))
+        if added:
+            store.note_finished(run, added)
+    parts = kept + added
     if stop_after_write:
         raise StopRequested(f"stopped before publishing segment {parts[-1]}")
     written = _new_marks(files, marks, bootstrap_missing)
@@ -126,7 +131,14 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     booted = boot is not None and bool(set(written) - set(known))
     version = store.publish(parts, new_marks, deduped=not booted, files=summary, note="nightly ingest",
                             after=current.number if current else 0)
-    return IngestResult(version, files, wanted)
+    return IngestResult(version, files, bool(added))
+
+
+def _run_name(current: Version | None, files: DataFrame, bootstrap_missing: bool) -> str:
+    """A name that runs share if they add the same lines to the same version."""
+    each = F.xxhash64("site", "file_name", "lines", "content").cast("decimal(20,0)")
+    content = files.agg(F.sum(each)).first()[0]
+    return f"v{current.number if current else 0:08d}-{'all' if bootstrap_missing else 'known'}-{content}"
 
 
 def _new_marks(files: DataFrame, marks, bootstrap_missing: bool) -> dict:

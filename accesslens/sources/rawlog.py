@@ -76,9 +76,13 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """One row per delivered file: ``site, file_name, damaged`` (whether any of
-    its lines is) and ``max_micros`` (largest line time, epoch microseconds)."""
+    its lines is), ``max_micros`` (largest line time, epoch microseconds), and
+    its number of ``lines`` with the sum of their hashes, ``content``, which tell
+    whether a file is the same as before."""
     return (parse_lines(lines).groupBy("site", "file_name")
-            .agg(F.max("damaged").alias("damaged"), F.max(F.unix_micros("time")).alias("max_micros")))
+            .agg(F.max("damaged").alias("damaged"), F.max(F.unix_micros("time")).alias("max_micros"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum(F.xxhash64("line_no", "line").cast("decimal(20,0)")).alias("content")))
 
 
 def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

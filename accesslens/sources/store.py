@@ -8,8 +8,10 @@ first and the manifest last, and a manifest is created only if its name is
 still free, so:
 
 * readers always see a complete old or new version, never a partial one;
-* a run stopped at any point leaves at most an unreferenced segment behind,
+* a run stopped at any point leaves at most unreferenced segments behind,
   and the previous version stays readable and unchanged;
+* if it had finished its segments, the next run over the same files publishes
+  them instead of writing them again;
 * a new version never overwrites the folder it reads from;
 * of two runs that build on the same version, one publishes and the other is
   told so and starts again from what the first left.
@@ -19,6 +21,7 @@ Layout under ``root``::
     segments/<id>/site=<s>/month=<yyyy-mm-01>/part-*.parquet   (layout "month")
     segments/<id>/site=<s>/day=<yyyy-mm-dd>/part-*.parquet     (layout "day")
     versions/v00000001.json      {"segments": [...], "marks": {...}, ...}
+    finished/<run>.json          segments that a run has written, published or not
 
 The default ``month`` layout keeps the number of folders small and sorts rows
 by time inside every file, so a date-range filter on ``time`` (pushed to the
@@ -88,7 +91,7 @@ class VersionTaken(RuntimeError):
     """Another run published a version since this one read the store."""
 
 
-FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long"
+FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long, lines long, content decimal(30,0)"
 
 
 @dataclass
@@ -248,9 +251,25 @@ class SnapshotStore:
         return name
 
     def read_files(self, name: str) -> DataFrame:
-        """``site, file_name, damaged, max_micros`` of each file that a run read."""
+        """What :func:`file_summary` found about each file that a run read."""
         return self.spark.read.schema(FILE_SUMMARY).parquet(f"{self.root}/files/{name}")
 
+    def note_finished(self, run: str, segments: list[str]) -> None:
+        """Note that ``run`` has completely written ``segments``."""
+        try:
+            self._create_text(f"finished/{run}.json", json.dumps(segments))
+        except Py4JJavaError:
+            if not self._fs.exists(self._p(f"finished/{run}.json")):
+                raise
+
+    def finished(self, run: str) -> list[str]:
+        """The segments that ``run`` has written, if they are all still there."""
+        if not self._fs.exists(self._p(f"finished/{run}.json")):
+            return []
+        segments = json.loads(self._read_text(f"finished/{run}.json"))
+        whole = all(self._fs.exists(self._Path(f"{self.segment_path(s)}/_SUCCESS")) for s in segments)
+        return segments if whole else []
+
     def publish(self, segments: list[str], marks: dict[str, dt.datetime | None],
                 deduped: bool, files: str | None = None,
                 note: str = "", layout: str | None = None, after: int | None = None,

@@ -1,3 +1,5 @@
+import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -115,6 +117,25 @@ def test_rerun_after_stop_equals_clean_run(spark, sf0001, tmp_dir):
             == collect(ig.published(clean), SITE_SNAPSHOT_COLUMNS))
 
 
+def test_finished_segments_of_a_stopped_run_are_published(spark, sf0001, tmp_dir):
+    lines = read_log_lines(spark, sf0001)
+    store = SnapshotStore(spark, tmp_dir)
+    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
+    for some in (lines, lines.where("site != 'blog'")):
+        with pytest.raises(ig.StopRequested):
+            ig.nightly_ingest(spark, some, store, stop_after_write=True)
+    written = set(os.listdir(tmp_dir + "/segments"))
+    assert len(written) == 2 and len(store.version_numbers()) == 1
+    result = ig.nightly_ingest(spark, lines, store)
+    assert result.wrote_segment and set(result.version.segments) < written
+    assert set(os.listdir(tmp_dir + "/segments")) == written
+    clean = SnapshotStore(spark, tempfile.mkdtemp(prefix="accesslens-test-"))
+    ig.adopt_snapshot(spark, clean, table_path(sf0001, "log_snapshot"))
+    ig.nightly_ingest(spark, lines, clean)
+    assert collect(ig.published(store), SITE_SNAPSHOT_COLUMNS) == collect(ig.published(clean), SITE_SNAPSHOT_COLUMNS)
+    assert store.current().marks == clean.current().marks
+
+
 def test_replay_matches_python_model(spark, sf0001, tmp_dir):
     snap = brute.load_snapshot(sf0001)
     lines = brute.load_lines(sf0001)
