@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.request import split_request
 from accesslens.schema import LATER_FIELDS, SITE_SNAPSHOT_COLUMNS
-from accesslens.session import scratch_dir
+from accesslens.session import scratch_dir, setting
 from accesslens.sources.rawlog import accepted_lines, file_summary, parse_lines, read_log_files, to_snapshot_rows
 from accesslens.sources.store import SnapshotStore, Version, VersionTaken, from_micros, site_marks
 from accesslens.sources.tables import read_log_lines, read_log_snapshot, read_table, table_path
@@ -221,6 +221,7 @@ def _append_parsed(store: SnapshotStore, rows: DataFrame) -> Version:
 # Replaying delivered nights in order
 
 ROTATION_DATE = r"(\d{8})$"
+MOST_OPEN_NIGHTS = "64"
 
 
 def rotation_dates(lines: DataFrame) -> list[str]:
@@ -233,12 +234,19 @@ def rotation_dates(lines: DataFrame) -> list[str]:
 def replay_nights(spark: SparkSession, lines: DataFrame, store: SnapshotStore
                   ) -> list[IngestResult]:
     """Run the nightly ingest once per rotation date, in date order, each run
-    using the mark the previous one left (as the daily timer would)."""
-    results = []
-    night = F.regexp_extract("file_name", ROTATION_DATE, 1)
-    for d in rotation_dates(lines):
-        results.append(nightly_ingest(spark, lines.filter(night == d), store, bootstrap_missing=False))
-    return results
+    using the mark the previous one left (as the daily timer would).
+
+    The lines are first stored in a folder for each night, so that a night reads
+    its own lines only.
+    """
+    folder = scratch_dir(spark, "nights")
+    dated = lines.withColumn("_night", F.regexp_extract("file_name", ROTATION_DATE, 1)).where("_night != ''")
+    # With a file open for each night, a task needn't sort its lines by night first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MOST_OPEN_NIGHTS):
+        dated.write.partitionBy("_night").parquet(folder)
+    nights = spark.read.schema(dated.schema).parquet(folder)
+    return [nightly_ingest(spark, nights.where(F.col("_night") == d).select(*lines.columns), store, bootstrap_missing=False)
+            for d in rotation_dates(lines)]
 
 
 # --------------------------------------------------------------------------

@@ -136,6 +136,21 @@ def test_finished_segments_of_a_stopped_run_are_published(spark, sf0001, tmp_dir
     assert store.current().marks == clean.current().marks
 
 
+def test_a_night_reads_only_its_lines(spark, sf0001, tmp_dir, monkeypatch):
+    plans, ingest = [], ig.nightly_ingest
+
+    def noted(spark, lines, *args, **options):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return ingest(spark, lines, *args, **options)
+
+    monkeypatch.setattr(ig, "nightly_ingest", noted)
+    store = SnapshotStore(spark, tmp_dir)
+    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
+    lines = read_log_lines(spark, sf0001).where("file_name < 'blog/b' AND file_name RLIKE '2024102[01]$'")
+    assert len(ig.replay_nights(spark, lines, store)) == len(plans) == 2
+    assert all("PartitionFilters: [isnotnull(_night" in p for p in plans)
+
+
 def test_replay_matches_python_model(spark, sf0001, tmp_dir):
     snap = brute.load_snapshot(sf0001)
     lines = brute.load_lines(sf0001)
