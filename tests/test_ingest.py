@@ -1,5 +1,5 @@
+import datetime as dt
 import os
-import tempfile
 from collections import Counter
 
 import pytest
@@ -117,26 +117,38 @@ def test_rerun_after_stop_equals_clean_run(spark, sf0001, tmp_dir):
             == collect(ig.published(clean), SITE_SNAPSHOT_COLUMNS))
 
 
-def test_finished_segments_of_a_stopped_run_are_published(spark, sf0001, tmp_dir):
-    lines = read_log_lines(spark, sf0001)
-    store = SnapshotStore(spark, tmp_dir)
-    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
-    for some in (lines, lines.where("site != 'blog'")):
+def made_up_log(spark, folder):
+    """A store with a small snapshot that has an equal row twice, and lines of two nights. All made up."""
+    stored = [(site, "10.0.0.1", "-", dt.datetime(2024, 10, 20, 1, i // 2), 200, 5, "-", "agent", "-", "GET", f"/{i // 2}", "HTTP/1.1")
+              for site in ("blog", "forum") for i in range(6)]
+    schema = ", ".join(f"{c} {'timestamp' if c == 'time' else 'smallint' if c == 'status' else 'int' if c == 'body_bytes_sent' else 'string'}"
+                       for c in SITE_SNAPSHOT_COLUMNS)
+    spark.createDataFrame(stored, schema).write.parquet(folder + "/log.parquet")
+    lines = [(site, f"{site}/access-a.log-202410{night}", i, f"10.0.0.{i},-,2024-10-{night}T03:00:0{i}+00:00,GET /{i} HTTP/1.1,200,7,-,agent,-")
+             for site in ("blog", "forum", "new") for night in (20, 21) for i in range(4)]
+    store = SnapshotStore(spark, folder + "/store")
+    ig.adopt_snapshot(spark, store, folder + "/log.parquet")
+    return store, spark.createDataFrame(lines, "site string, file_name string, line_no long, line string")
+
+
+def test_finished_segments_of_a_stopped_run_are_published(spark, tmp_dir):
+    store, lines = made_up_log(spark, tmp_dir + "/stopped")
+    for some in (lines, lines.where("line_no < 3")):
         with pytest.raises(ig.StopRequested):
             ig.nightly_ingest(spark, some, store, stop_after_write=True)
-    written = set(os.listdir(tmp_dir + "/segments"))
-    assert len(written) == 2 and len(store.version_numbers()) == 1
+    written = set(os.listdir(store.segment_path("")))
+    assert len(written) == 4 and len(store.version_numbers()) == 1  # new sites have a segment of their own
     result = ig.nightly_ingest(spark, lines, store)
     assert result.wrote_segment and set(result.version.segments) < written
-    assert set(os.listdir(tmp_dir + "/segments")) == written
-    clean = SnapshotStore(spark, tempfile.mkdtemp(prefix="accesslens-test-"))
-    ig.adopt_snapshot(spark, clean, table_path(sf0001, "log_snapshot"))
+    assert set(os.listdir(store.segment_path(""))) == written
+    clean, lines = made_up_log(spark, tmp_dir + "/clean")
     ig.nightly_ingest(spark, lines, clean)
-    assert collect(ig.published(store), SITE_SNAPSHOT_COLUMNS) == collect(ig.published(clean), SITE_SNAPSHOT_COLUMNS)
+    rows = collect(ig.published(store), SITE_SNAPSHOT_COLUMNS)
+    assert rows == collect(ig.published(clean), SITE_SNAPSHOT_COLUMNS) and sum(rows.values()) == 2 * 3 + 24
     assert store.current().marks == clean.current().marks
 
 
-def test_a_night_reads_only_its_lines(spark, sf0001, tmp_dir, monkeypatch):
+def test_a_night_reads_only_its_lines(spark, tmp_dir, monkeypatch):
     plans, ingest = [], ig.nightly_ingest
 
     def noted(spark, lines, *args, **options):
@@ -144,11 +156,10 @@ def test_a_night_reads_only_its_lines(spark, sf0001, tmp_dir, monkeypatch):
         return ingest(spark, lines, *args, **options)
 
     monkeypatch.setattr(ig, "nightly_ingest", noted)
-    store = SnapshotStore(spark, tmp_dir)
-    ig.adopt_snapshot(spark, store, table_path(sf0001, "log_snapshot"))
-    lines = read_log_lines(spark, sf0001).where("file_name < 'blog/b' AND file_name RLIKE '2024102[01]$'")
+    store, lines = made_up_log(spark, tmp_dir)
     assert len(ig.replay_nights(spark, lines, store)) == len(plans) == 2
     assert all("PartitionFilters: [isnotnull(_night" in p for p in plans)
+    assert ig.published(store).count() == 2 * 3 + 16
 
 
 def test_replay_matches_python_model(spark, sf0001, tmp_dir):
@@ -170,7 +181,6 @@ def test_replay_matches_python_model(spark, sf0001, tmp_dir):
 
 
 def test_mark_filter_is_strict(spark):
-    import datetime as dt
     mark = dt.datetime(2024, 10, 20, 1, 59, 59, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame(
         [("blog", dt.datetime(2024, 10, 20, 1, 59, 59)), ("blog", dt.datetime(2024, 10, 20, 2, 0)),
