@@ -1,9 +1,12 @@
 """Context-tree scores on small made-up texts, against the recursive definition."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +89,18 @@ def test_scores(spark, monkeypatch, depth):
         assert g[:5] == w[:5] and g[5:7] == pytest.approx(w[5:7], rel=1e-9)
 
 
+def test_counting_takes_little_memory():
+    rng = np.random.default_rng(2)
+    texts = ["".join(map(chr, rng.integers(97, 101, 4000))) for _ in range(1000)]
+    columns = [pa.array([0] * len(texts), pa.int32()), pa.array([False] * len(texts)), pa.array(texts)]
+    batch = pa.record_batch(columns, ["chunk", "held_out", "text"])
+    tracemalloc.start()
+    rows = [np.asarray(x.column("n")).sum() for x in context_tree.count_chunk(iter([batch]), 5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(rows) == 4_001_000 + 2000 and peak < 40e6
+
+
 def test_no_texts_or_none_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert context_tree.text_scores(empty, context_tree.seventh_held_out()).collect() == []
