@@ -10,7 +10,8 @@ the left and one to the right.
 A phrase can't be more frequent than its parts. So shards first count words,
 then pairs of frequent words, then the phrases all of whose pairs are frequent,
 and Spark adds up each count over the shards before the next step. A shard
-gets back only the frequent words and pairs that it has.
+gets back only the frequent words and pairs that it has. Pairs are by far the
+most: a shard sends them as sorted, packed numbers, dealt into parts by hash.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.common import stored
-from accesslens.llm.words import BYTE_VALUE, find_words, piece_hashes, prefix_sums, text_chunks
+from accesslens.llm.words import BYTE_VALUE, find_words, mixed, piece_hashes, prefix_sums, text_chunks
 from accesslens.session import ship_package
 from accesslens.sources.tables import read_table
 
 SHARD_TEXT = 4 << 20
 HASHED_WORDS = 1 << 17
+PART_PAIRS = 1 << 21  # pairs are added up in parts of so many at most, on average
 NO_LANGUAGE = "und"
 LONGEST = 5
 LEAST = 100
@@ -107,12 +109,21 @@ def _taken(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all their first bytes first: zeros then lie together and compress."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers with all their first bytes first: zeros then lie together and compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+def _unpacked(data: bytes, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _packed_pairs(pairs: np.ndarray) -> bytes:
+    """Sorted pairs, each as one number, by their distances."""
+    return _packed(np.diff(pairs, prepend=0))
+
+
+def _unpacked_pairs(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.int64))
 
 
 def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,30 +165,53 @@ def _open(index: pa.Table, facts: pa.Table) -> tuple[WordIndex, np.ndarray]:
     return WordIndex(words, numbers >= 0), numbers
 
 
-def count_pairs(index: pa.Table, facts: pa.Table) -> pa.Table:
-    """(shard, first, second, n) for a shard's pairs of frequent words."""
-    if not index.num_rows or not facts.num_rows:
-        return pa.table({"shard": pa.array([], pa.int64()), "first": pa.array([], pa.int64()),
-                         "second": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    places, numbers = _open(index, facts)
-    places.extend()
-    pairs = numbers[places.phrases()]
-    return pa.table({"shard": np.full(len(pairs), index.column("shard")[0].as_py()), "first": pairs[:, 0],
-                     "second": pairs[:, 1], "n": places.counts()})
+def count_pairs(index: pa.Table, facts: pa.Table, parts: int) -> pa.Table:
+    """(shard, part, pairs, n) for a shard's pairs of frequent words, a row for each part of them."""
+    rows = {"shard": [], "part": [], "pairs": [], "n": []}
+    if index.num_rows and facts.num_rows:
+        places, numbers = _open(index, facts)
+        places.extend()
+        pairs = numbers[places.phrases()]
+        pairs, counts = (pairs[:, 0] << 32) | pairs[:, 1], places.counts().astype(np.int32)
+        part = (mixed(pairs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((pairs, part))
+        found, first = np.unique(part[order], return_index=True)
+        for number, at in zip(found, np.split(order, first[1:])):
+            rows["shard"].append(index.column("shard")[0].as_py())
+            rows["part"].append(int(number))
+            rows["pairs"].append(_packed_pairs(pairs[at]))
+            rows["n"].append(_packed(counts[at]))
+    return pa.table(rows, pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("pairs", pa.binary()),
+                                     ("n", pa.binary())]))
+
+
+def add_pairs(part: pa.Table, least: int) -> pa.Table:
+    """The frequent pairs of a part: for each shard those that it has (shard,
+    pairs), and in a row without a shard all of them with their counts (found, n)."""
+    of_shard = [_unpacked_pairs(x.as_py()) for x in part.column("pairs")]
+    counts = np.concatenate([_unpacked(x.as_py()) for x in part.column("n")])
+    pairs, at = np.unique(np.concatenate(of_shard), return_inverse=True)
+    totals = np.bincount(at, counts, len(pairs)).astype(np.int64)
+    frequent = totals >= least
+    here = np.split(frequent[at], np.cumsum([len(x) for x in of_shard])[:-1])
+    known = [(shard, _packed_pairs(x[which])) for shard, x, which in
+             zip(part.column("shard").to_pylist(), of_shard, here) if which.any()]
+    return pa.table({
+        "shard": pa.array([*(shard for shard, _ in known), None], pa.int64()),
+        "pairs": pa.array([*(x for _, x in known), None], pa.binary()),
+        "found": pa.array([*(None for _ in known), pairs[frequent]], pa.list_(pa.int64())),
+        "n": pa.array([*(None for _ in known), totals[frequent]], pa.list_(pa.int64()))})
 
 
 def count_phrases(index: pa.Table, facts: pa.Table, longest: int) -> pa.Table:
     """(phrase, n) for a shard's phrases of three and more words whose pairs are all frequent."""
     phrases, counts = [pa.array([], pa.list_(pa.int64()))], [np.zeros(0, np.int64)]
-    pairs = facts.filter(facts.column("second").is_valid())
-    if index.num_rows and pairs.num_rows:
+    pairs = [_unpacked_pairs(x.as_py()) for x in facts.column("pairs").drop_null()]
+    if index.num_rows and pairs:
         places, numbers = _open(index, facts)
         places.extend()
-        order = np.argsort(numbers)
-        first, second = (order[np.searchsorted(numbers, np.asarray(pairs.column(c)), sorter=order)]
-                         for c in ("first", "second"))
-        here = places.phrases().astype(np.int64)
-        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], (first << 32) | second))
+        here = numbers[places.phrases()]
+        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], np.concatenate(pairs)))
         for length in range(3, longest + 1):
             places.extend()
             found = numbers[places.phrases()]
@@ -203,27 +237,38 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     words = (local.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
              .where(F.col("n") >= least))
     words = stored(words.withColumn("number", F.monotonically_increasing_id()).join(totals, "lang"), "frequent-words")
+    # Spark's numbers have the task in their upper half. Numbers without gaps between tasks take 32 bits.
+    task = F.shiftright("number", 33)
+    tasks, size = words.groupBy("lang").agg(F.max(task).alias("task"), F.first("total").alias("total")).agg(
+        F.max("task") + 1, F.sum("total")).first()
+    words = words.withColumn("number", F.col("number").bitwiseAND((1 << 33) - 1) * F.lit(tasks or 1) + task)
+    parts = (size or 0) // PART_PAIRS + 1
 
-    none = F.lit(None).cast("long")
     facts = stored(local.withColumnRenamed("words", "word").join(words, ["lang", "word"]).select(
-        "shard", "place", F.col("number").alias("first"), none.alias("second")), "word-places")
+        "shard", "place", F.col("number").alias("first")), "word-places")
     index = index.select("shard", "sequence")
-    # Each row stays with its shard while its pair is summed up, to go back there.
-    everywhere = F.sum("n").over(Window.partitionBy("first", "second"))
-    pairs = stored(index.groupBy("shard").cogroup(facts.groupBy("shard")).applyInArrow(
-        count_pairs, "shard long, first long, second long, n long")
-        .withColumn("n", everywhere).where(F.col("n") >= least), "frequent-pairs")
-    known = pairs.select("shard", F.lit(None).cast("int").alias("place"), "first", "second")
+
+    def count(index: pa.Table, facts: pa.Table) -> pa.Table:
+        return count_pairs(index, facts, parts)
+
+    def add(part: pa.Table) -> pa.Table:
+        return add_pairs(part, least)
+
+    pairs = stored(index.groupBy("shard").cogroup(facts.groupBy("shard"))
+                   .applyInArrow(count, "shard long, part long, pairs binary, n binary")
+                   .groupBy("part").applyInArrow(add, "shard long, pairs binary, found array<long>, n array<long>"),
+                   "frequent-pairs")
+    known = pairs.where("shard is not null").select("shard", "pairs")
 
     def count_longer(index: pa.Table, facts: pa.Table) -> pa.Table:
         return count_phrases(index, facts, longest)
 
-    longer = (index.groupBy("shard").cogroup(facts.unionByName(known).groupBy("shard"))
+    longer = (index.groupBy("shard").cogroup(facts.unionByName(known, allowMissingColumns=True).groupBy("shard"))
               .applyInArrow(count_longer, "phrase array<long>, n long")
               .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     single = words.select(F.array("number").alias("phrase"), "n")
-    double = pairs.groupBy("first", "second").agg(F.first("n").alias("n")).select(
-        F.array("first", "second").alias("phrase"), "n")
+    double = pairs.where("shard is null").select(F.explode(F.arrays_zip("found", "n")).alias("pair")).select(
+        F.array(F.shiftright("pair.found", 32), F.col("pair.found").bitwiseAND((1 << 32) - 1)).alias("phrase"), "pair.n")
     return words, stored(single.unionByName(double).unionByName(longer), "frequent-phrases")
 
 

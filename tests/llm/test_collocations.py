@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from accesslens.llm import collocations
@@ -48,6 +51,24 @@ def test_counts_over_shards(spark, monkeypatch, shard):
     assert got == expected(rows, 5, 40) and len(got) > 60
 
 
+def test_shards_send_pairs_in_a_few_bytes():
+    rng = np.random.default_rng(3)
+    facts = pa.table({"place": np.arange(1, 2001), "first": np.arange(2000)[::-1]})
+    sent, counts = [], Counter()
+    for shard in range(3):
+        words = np.pad(rng.zipf(1.3, 50_000) % 2000 + 1, 1).astype(np.int32)  # 0 stands at both ends
+        counts.update(zip((2000 - words[1:-2]).tolist(), (2000 - words[2:-1]).tolist()))
+        index = pa.table({"shard": [shard], "sequence": [collocations._packed(words)]})
+        sent.append(collocations.count_pairs(index, facts, 4))
+    sent = pa.concat_tables(sent)
+    assert sent.num_rows == 12
+    found = {}
+    for part in range(4):
+        *_, last = collocations.add_pairs(sent.filter(pc.equal(sent["part"], part)), 5).to_pylist()
+        found |= {divmod(pair, 1 << 32): n for pair, n in zip(last["found"], last["n"])}
+    assert found == {pair: n for pair, n in counts.items() if n >= 5} and len(found) > 1000
+
+
 def test_nothing_frequent(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.collocations(spark.createDataFrame([("a b", "en", "", 0)], SCHEMA)).collect() == []
