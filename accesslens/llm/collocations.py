@@ -10,16 +10,17 @@ the left and one to the right.
 A phrase can't be more frequent than its parts. So shards first count words,
 then pairs of frequent words, then the phrases all of whose pairs are frequent,
 and Spark adds up each count over the shards before the next step. A shard
-gets back only the frequent words and pairs that it has. Pairs are by far the
-most: a shard sends them as sorted, packed numbers, dealt into parts by hash.
+gets back only the frequent words and pairs that it has. Counts travel packed:
+a shard deals what it has into parts by hash and sends each part one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from accesslens.sources.tables import read_table
 SHARD_TEXT = 4 << 20
 HASHED_WORDS = 1 << 17
 PART_PAIRS = 1 << 21  # pairs are added up in parts of so many at most, on average
+PART_WORDS = 32 << 20  # and words in parts of so many bytes
+WORD_COST = 8  # bytes a word takes besides its letters
 NO_LANGUAGE = "und"
 LONGEST = 5
 LEAST = 100
@@ -117,18 +120,31 @@ def _unpacked(data: bytes, kind: type = np.int32) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _packed_pairs(pairs: np.ndarray) -> bytes:
-    """Sorted pairs, each as one number, by their distances."""
-    return _packed(np.diff(pairs, prepend=0))
+def _packed_sorted(numbers: np.ndarray) -> bytes:
+    """Sorted numbers, by their distances."""
+    return _packed(np.diff(numbers, prepend=0))
 
 
-def _unpacked_pairs(data: bytes) -> np.ndarray:
+def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, np.int64))
 
 
+def _joined(packed: pa.ChunkedArray, unpack: Callable[[bytes], np.ndarray] = _unpacked) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int32), *(unpack(x.as_py()) for x in packed)])
+
+
+def _dealt(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each part and, in order, the places of the hashes that fall to it."""
+    part = (hashes % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]))
+
+
 def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shard, lang, words, counts, sequence) for each language in a few
-    megabytes of texts; a word's number is its place in ``words``, from 1."""
+    """(shard, lang, size, cost, words, counts, sequence) for each language in a
+    few megabytes of texts, with ``size`` words, whose distinct ``words`` take
+    ``cost`` bytes; a word's number is its place in ``words``, from 1."""
     shard = TaskContext.get().partitionId() << 32
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
@@ -150,18 +166,74 @@ def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = _taken(data, starts[at[example]], ends[at[example]])
                 shard += 1
                 yield pa.record_batch([
-                    pa.array([shard]), pa.array([langs.dictionary[int(code)].as_py()]),
+                    pa.array([shard]), pa.array([langs.dictionary[int(code)].as_py()]), pa.array([len(at)]),
+                    pa.array([int((ends - starts)[at[example]].sum()) + WORD_COST * len(words)]),
                     pa.LargeListArray.from_arrays([0, len(words)], words).cast(pa.list_(pa.string())),
-                    pa.array([counts]), pa.array([_packed(sequence)])],
-                    ["shard", "lang", "words", "counts", "sequence"])
+                    pa.array([_packed(counts.astype(np.int32))]), pa.array([_packed(sequence)])],
+                    ["shard", "lang", "size", "cost", "words", "counts", "sequence"])
+
+
+def deal_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """(shard, lang, part, places, words, n) for the words of each shard, a row for each part of them."""
+    for batch in batches:
+        for shard, lang, words, counts in zip(*(batch.column(x) for x in ("shard", "lang", "words", "counts"))):
+            texts, counts = words.values.cast(pa.large_binary()), _unpacked(counts.as_py())
+            _, offsets, data = texts.buffers()
+            edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+            hashes = _hashes(np.frombuffer(data, np.uint8), edges[:-1], edges[1:])
+            dealt = list(_dealt(hashes, parts))
+            yield pa.record_batch([
+                pa.array([shard.as_py()] * len(dealt)), pa.array([lang.as_py()] * len(dealt)),
+                pa.array([part for part, _ in dealt]), pa.array([_packed_sorted(at + 1) for _, at in dealt]),
+                pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *(len(at) for _, at in dealt)]), pa.int32()),
+                    words.values.take(pa.array(np.concatenate([at for _, at in dealt])))),
+                pa.array([_packed(counts[at]) for _, at in dealt])],
+                ["shard", "lang", "part", "places", "words", "n"])
+
+
+def add_words(part: pa.Table, least: int, parts: int) -> pa.Table:
+    """The frequent words of a part and their numbers: for each shard those that
+    it has (shard, places, numbers), and in a row without a shard all of them
+    (lang, word, number, n)."""
+    langs = part.column("lang").combine_chunks().dictionary_encode()
+    words = pc.list_flatten(part.column("words")).cast(pa.large_string()).combine_chunks().dictionary_encode()
+    of_shard = [_unpacked_sorted(x.as_py()) for x in part.column("places")]
+    sizes = [len(x) for x in of_shard]
+    keys = np.asarray(words.indices).astype(np.int64) * len(langs.dictionary)
+    keys += np.repeat(np.asarray(langs.indices), sizes)
+    keys, at = np.unique(keys, return_inverse=True)
+    totals = np.bincount(at, _joined(part.column("n")), len(keys)).astype(np.int64)
+    frequent = totals >= least
+    # Parts take turns, so that numbers have few gaps and 32 bits are enough.
+    numbers = np.where(frequent, (np.cumsum(frequent) - 1) * parts + part.column("part")[0].as_py(), -1)
+    here = np.split(numbers[at], np.cumsum(sizes)[:-1])
+    known = [(shard, _packed_sorted(places[found >= 0]), _packed(found[found >= 0].astype(np.int32)))
+             for shard, places, found in zip(part.column("shard").to_pylist(), of_shard, here) if (found >= 0).any()]
+    word, lang = np.divmod(keys[frequent], len(langs.dictionary))
+    row = lambda last, kind: pa.array([*(None for _ in known), last], pa.list_(kind))
+    return pa.table({
+        "shard": pa.array([*(shard for shard, _, _ in known), None], pa.int64()),
+        "places": pa.array([*(x for _, x, _ in known), None], pa.binary()),
+        "numbers": pa.array([*(x for _, _, x in known), None], pa.binary()),
+        "lang": row(langs.dictionary.take(pa.array(lang)).to_pylist(), pa.string()),
+        "word": row(words.dictionary.take(pa.array(word)).to_pylist(), pa.string()),
+        "number": row(numbers[frequent], pa.int64()),
+        "n": row(totals[frequent], pa.int64())})
+
+
+def _frequent_words(facts: pa.Table) -> pa.Table:
+    """(place, first) for each frequent word of a shard: its place there and its number."""
+    known = facts.filter(facts.column("places").is_valid())
+    return pa.table({"place": _joined(known.column("places"), _unpacked_sorted),
+                     "first": _joined(known.column("numbers"))})
 
 
 def _open(index: pa.Table, facts: pa.Table) -> tuple[WordIndex, np.ndarray]:
     """A shard's index of frequent words, and what number the corpus gives each."""
     words = _unpacked(index.column("sequence")[0].as_py())
     numbers = np.full(words.max(initial=0) + 1, -1, np.int64)
-    known = facts.filter(facts.column("place").is_valid())
-    numbers[np.asarray(known.column("place"))] = np.asarray(known.column("first"))
+    numbers[np.asarray(facts.column("place"))] = np.asarray(facts.column("first"))
     return WordIndex(words, numbers >= 0), numbers
 
 
@@ -173,13 +245,12 @@ def count_pairs(index: pa.Table, facts: pa.Table, parts: int) -> pa.Table:
         places.extend()
         pairs = numbers[places.phrases()]
         pairs, counts = (pairs[:, 0] << 32) | pairs[:, 1], places.counts().astype(np.int32)
-        part = (mixed(pairs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((pairs, part))
-        found, first = np.unique(part[order], return_index=True)
-        for number, at in zip(found, np.split(order, first[1:])):
+        order = np.argsort(pairs)
+        pairs, counts = pairs[order], counts[order]
+        for number, at in _dealt(mixed(pairs.view(np.uint64)), parts):
             rows["shard"].append(index.column("shard")[0].as_py())
-            rows["part"].append(int(number))
-            rows["pairs"].append(_packed_pairs(pairs[at]))
+            rows["part"].append(number)
+            rows["pairs"].append(_packed_sorted(pairs[at]))
             rows["n"].append(_packed(counts[at]))
     return pa.table(rows, pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("pairs", pa.binary()),
                                      ("n", pa.binary())]))
@@ -188,13 +259,13 @@ def count_pairs(index: pa.Table, facts: pa.Table, parts: int) -> pa.Table:
 def add_pairs(part: pa.Table, least: int) -> pa.Table:
     """The frequent pairs of a part: for each shard those that it has (shard,
     pairs), and in a row without a shard all of them with their counts (found, n)."""
-    of_shard = [_unpacked_pairs(x.as_py()) for x in part.column("pairs")]
-    counts = np.concatenate([_unpacked(x.as_py()) for x in part.column("n")])
+    of_shard = [_unpacked_sorted(x.as_py()) for x in part.column("pairs")]
+    counts = _joined(part.column("n"))
     pairs, at = np.unique(np.concatenate(of_shard), return_inverse=True)
     totals = np.bincount(at, counts, len(pairs)).astype(np.int64)
     frequent = totals >= least
     here = np.split(frequent[at], np.cumsum([len(x) for x in of_shard])[:-1])
-    known = [(shard, _packed_pairs(x[which])) for shard, x, which in
+    known = [(shard, _packed_sorted(x[which])) for shard, x, which in
              zip(part.column("shard").to_pylist(), of_shard, here) if which.any()]
     return pa.table({
         "shard": pa.array([*(shard for shard, _ in known), None], pa.int64()),
@@ -203,23 +274,46 @@ def add_pairs(part: pa.Table, least: int) -> pa.Table:
         "n": pa.array([*(None for _ in known), totals[frequent]], pa.list_(pa.int64()))})
 
 
-def count_phrases(index: pa.Table, facts: pa.Table, longest: int) -> pa.Table:
-    """(phrase, n) for a shard's phrases of three and more words whose pairs are all frequent."""
-    phrases, counts = [pa.array([], pa.list_(pa.int64()))], [np.zeros(0, np.int64)]
-    pairs = [_unpacked_pairs(x.as_py()) for x in facts.column("pairs").drop_null()]
-    if index.num_rows and pairs:
+def count_phrases(index: pa.Table, facts: pa.Table, pairs: np.ndarray, longest: int, parts: int) -> pa.Table:
+    """(part, phrases, n) for a shard's phrases of three and more words whose
+    pairs are all frequent, a row for each part of them. Shorter phrases are
+    filled up with -1."""
+    rows = {"part": [], "phrases": [], "n": []}
+    if index.num_rows and len(pairs):
         places, numbers = _open(index, facts)
         places.extend()
         here = numbers[places.phrases()]
-        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], np.concatenate(pairs)))
+        places.keep(np.isin((here[:, 0] << 32) | here[:, 1], pairs))
+        phrases, counts = [np.zeros((0, longest), np.int32)], [np.zeros(0, np.int32)]
         for length in range(3, longest + 1):
             places.extend()
-            found = numbers[places.phrases()]
-            phrases.append(pa.ListArray.from_arrays(
-                pa.array(np.arange(0, found.size + 1, length), pa.int32()), pa.array(found.ravel())))
-            counts.append(places.counts())
+            phrases.append(np.full((len(places.first), longest), -1, np.int32))
+            phrases[-1][:, :length] = numbers[places.phrases()]
+            counts.append(places.counts().astype(np.int32))
             places.keep(np.ones(len(places.first), bool))
-    return pa.table({"phrase": pa.chunked_array(phrases), "n": np.concatenate(counts)})
+        phrases, counts = np.concatenate(phrases), np.concatenate(counts)
+        hashes = np.zeros(len(phrases), np.uint64)
+        for words in phrases.T:
+            hashes = mixed(hashes + words.astype(np.uint64))
+        for number, at in _dealt(hashes, parts):
+            rows["part"].append(number)
+            rows["phrases"].append(_packed(phrases[at].T.ravel()))
+            rows["n"].append(_packed(counts[at]))
+    return pa.table(rows, pa.schema([("part", pa.int64()), ("phrases", pa.binary()), ("n", pa.binary())]))
+
+
+def add_phrases(part: pa.Table, least: int, longest: int) -> pa.Table:
+    """(phrase, n) for the frequent phrases of a part."""
+    words = np.concatenate([_unpacked(x.as_py()).reshape(longest, -1) for x in part.column("phrases")], axis=1)
+    order = np.lexsort(words)
+    words, new = words[:, order], np.ones(len(order), bool)
+    new[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0)
+    totals = np.add.reduceat(_joined(part.column("n"))[order], np.flatnonzero(new), dtype=np.int64)
+    phrases = words[:, new][:, totals >= least].T
+    edges = np.cumsum(np.append(0, (phrases >= 0).sum(axis=1)))
+    return pa.table({"phrase": pa.ListArray.from_arrays(pa.array(edges, pa.int32()),
+                                                        pa.array(phrases[phrases >= 0], pa.int64())),
+                     "n": totals[totals >= least]})
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -229,27 +323,30 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     index = stored(texts.mapInArrow(
-        index_words, "shard long, lang string, words array<string>, counts array<long>, sequence binary"), "word-index")
-    local = index.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
-        "shard", "lang", (F.col("place") + 1).alias("place"), "entry.*")
-    all_words = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
-    totals = index.groupBy("lang").agg(F.sum(all_words).alias("total"))
-    words = (local.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
-             .where(F.col("n") >= least))
-    words = stored(words.withColumn("number", F.monotonically_increasing_id()).join(totals, "lang"), "frequent-words")
-    # Spark's numbers have the task in their upper half. Numbers without gaps between tasks take 32 bits.
-    task = F.shiftright("number", 33)
-    tasks, size = words.groupBy("lang").agg(F.max(task).alias("task"), F.first("total").alias("total")).agg(
-        F.max("task") + 1, F.sum("total")).first()
-    words = words.withColumn("number", F.col("number").bitwiseAND((1 << 33) - 1) * F.lit(tasks or 1) + task)
-    parts = (size or 0) // PART_PAIRS + 1
-
-    facts = stored(local.withColumnRenamed("words", "word").join(words, ["lang", "word"]).select(
-        "shard", "place", F.col("number").alias("first")), "word-places")
+        index_words, "shard long, lang string, size long, cost long, words array<string>, counts binary, "
+                     "sequence binary"), "word-index")
+    size, cost = index.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("cost"), F.lit(0))).first()
+    parts, word_parts = size // PART_PAIRS + 1, cost // PART_WORDS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return deal_words(batches, word_parts)
+
+    def add_up_words(part: pa.Table) -> pa.Table:
+        return add_words(part, least, word_parts)
+
+    found = stored(index.select("shard", "lang", "words", "counts")
+                   .mapInArrow(deal, "shard long, lang string, part long, places binary, words array<string>, n binary")
+                   .groupBy("part").applyInArrow(
+                       add_up_words, "shard long, places binary, numbers binary, lang array<string>, "
+                                     "word array<string>, number array<long>, n array<long>"), "frequent-words")
+    totals = index.groupBy("lang").agg(F.sum("size").alias("total"))
+    words = (found.where("shard is null").select(F.inline(F.arrays_zip("lang", "word", "number", "n")))
+             .join(totals, "lang"))
+    facts = found.where("shard is not null").select("shard", "places", "numbers")
     index = index.select("shard", "sequence")
 
     def count(index: pa.Table, facts: pa.Table) -> pa.Table:
-        return count_pairs(index, facts, parts)
+        return count_pairs(index, _frequent_words(facts), parts)
 
     def add(part: pa.Table) -> pa.Table:
         return add_pairs(part, least)
@@ -261,11 +358,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     known = pairs.where("shard is not null").select("shard", "pairs")
 
     def count_longer(index: pa.Table, facts: pa.Table) -> pa.Table:
-        return count_phrases(index, facts, longest)
+        frequent = _joined(facts.column("pairs").drop_null(), _unpacked_sorted)
+        return count_phrases(index, _frequent_words(facts), frequent, longest, parts)
+
+    def add_longer(part: pa.Table) -> pa.Table:
+        return add_phrases(part, least, longest)
 
     longer = (index.groupBy("shard").cogroup(facts.unionByName(known, allowMissingColumns=True).groupBy("shard"))
-              .applyInArrow(count_longer, "phrase array<long>, n long")
-              .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+              .applyInArrow(count_longer, "part long, phrases binary, n binary")
+              .groupBy("part").applyInArrow(add_longer, "phrase array<long>, n long"))
     single = words.select(F.array("number").alias("phrase"), "n")
     double = pairs.where("shard is null").select(F.explode(F.arrays_zip("found", "n")).alias("pair")).select(
         F.array(F.shiftright("pair.found", 32), F.col("pair.found").bitwiseAND((1 << 32) - 1)).alias("phrase"), "pair.n")

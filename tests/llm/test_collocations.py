@@ -69,6 +69,47 @@ def test_shards_send_pairs_in_a_few_bytes():
     assert found == {pair: n for pair, n in counts.items() if n >= 5} and len(found) > 1000
 
 
+def test_shards_send_words_in_a_few_rows():
+    rng = random.Random(5)
+    shards, counts = [], Counter()
+    for shard in range(6):
+        lang, words = rng.choice(["de", "en"]), rng.sample([f"é{i}" for i in range(3000)], 2000)
+        n = [rng.randint(1, 4) for _ in words]
+        counts.update({(lang, word): k for word, k in zip(words, n)})
+        shards.append({"shard": shard, "lang": lang, "words": words, "counts": collocations._packed(np.array(n, np.int32))})
+    sent = pa.Table.from_batches(collocations.deal_words(iter(pa.Table.from_pylist(shards).to_batches()), 4))
+    assert sent.num_rows == 24
+    found, places = {}, {shard["shard"]: {} for shard in shards}
+    for part in range(4):
+        *known, last = collocations.add_words(sent.filter(pc.equal(sent["part"], part)), 9, 4).to_pylist()
+        found |= {number: (*key, n) for *key, number, n in zip(*(last[x] for x in ("lang", "word", "number", "n")))}
+        for row in known:
+            places[row["shard"]] |= zip(collocations._unpacked_sorted(row["places"]), collocations._unpacked(row["numbers"]))
+    assert sorted(found.values()) == sorted((*key, n) for key, n in counts.items() if n >= 9) and len(found) > 500
+    for shard in shards:
+        here = {at: (shard["lang"], word) for at, word in enumerate(shard["words"], 1) if counts[shard["lang"], word] >= 9}
+        assert {at: found[number][:2] for at, number in places[shard["shard"]].items()} == here
+
+
+def test_shards_send_longer_phrases_in_a_few_rows():
+    rng = np.random.default_rng(6)
+    facts = pa.table({"place": np.arange(1, 11), "first": np.arange(10)})
+    pairs = np.array([a << 32 | b for a in range(10) for b in range(10)])
+    sent, counts = [], Counter()
+    for shard in range(3):
+        words = np.pad(rng.integers(1, 11, 5000), 1).astype(np.int32)  # 0 stands at both ends
+        plain = (words[1:-1] - 1).tolist()
+        counts.update(tuple(plain[i:i + size]) for size in (3, 4, 5) for i in range(len(plain) - size + 1))
+        index = pa.table({"shard": [shard], "sequence": [collocations._packed(words)]})
+        sent.append(collocations.count_phrases(index, facts, pairs, 5, 4))
+    sent = pa.concat_tables(sent)
+    assert sent.num_rows == 12
+    found = [row for part in range(4)
+             for row in collocations.add_phrases(sent.filter(pc.equal(sent["part"], part)), 4, 5).to_pylist()]
+    assert sorted((tuple(r["phrase"]), r["n"]) for r in found) == sorted((p, n) for p, n in counts.items() if n >= 4)
+    assert {len(r["phrase"]) for r in found} >= {3, 4}
+
+
 def test_nothing_frequent(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.collocations(spark.createDataFrame([("a b", "en", "", 0)], SCHEMA)).collect() == []
