refresh_daily_rollup: compare the adopted rows once

Symptom: The daily summary job shuffled over ten times what it read.
Evidence: The adopted snapshot may hold duplicates, so the first refresh shuffled all its rows to find them, and the append that followed shuffled them all again: 561 and 645 of 1,350 MB for 0.12 GB of input.
Fix: De-duplicate the store once, before the first refresh; the summary then reads distinct rows without a shuffle, and the append writes only its new rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2041 -> 1905 s, shuffle 13.04 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.43 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 12052 -> 7614 s, shuffle 76.30 -> 39.51 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 19.67 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 2114 -> 1745 MB; with hot keys, at 1 GB of input CPU 2082 -> 1725 s, shuffle 12.84 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.38 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -9,7 +9,8 @@ like the store's own, notes which run has the valid rows of a day.
 
 Exact duplicate rows count once, as they do in a de-duplicated store. If late
 lines came by a stream and the store was rewritten before the next refresh,
-``rebuild`` makes the summary afresh.
+``rebuild`` makes the summary afresh. De-duplicate an adopted snapshot before the
+first refresh: else that refresh and the next append both compare all its rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.timecols import utc_day
 from accesslens.plans.common import count_rows
-from accesslens.plans.ingest import adopt_snapshot, after_mark, nightly_ingest
+from accesslens.plans.ingest import adopt_snapshot, after_mark, nightly_ingest, published
+from accesslens.plans.quality import dedupe_snapshot
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.store import SnapshotStore, Version
@@ -123,6 +125,7 @@ def run_refresh_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the snapshot, append the night's lines and bring the summary up to date."""
     store = SnapshotStore(spark, scratch_dir(spark, "rollup"))
     adopt_snapshot(spark, store, table_path(folder, "log_snapshot"))
+    dedupe_snapshot(spark, published(store), store)
     rollup = DailyRollup(store)
     rollup.refresh()
     nightly_ingest(spark, read_log_lines(spark, folder), store, bootstrap_missing=False)

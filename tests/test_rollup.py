@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from accesslens.plans import ingest as ig
-from accesslens.plans.rollup import DailyRollup
+from accesslens.plans.rollup import DailyRollup, run_refresh_daily_rollup
 from accesslens.sources.store import SnapshotStore, VersionTaken
 from accesslens.sources.tables import read_log_lines
 from accesslens.streaming.ingest import append_batch
@@ -50,6 +50,33 @@ def test_refresh_equals_a_fresh_summary(spark, request, which, tmp_dir):
     assert set(map(tuple, rollup.read().collect())) == set(after)
 
 
+def test_rows_are_compared_once_for_summary_and_append(spark, tmp_dir, monkeypatch):
+    # A made-up snapshot: every row twice, some without time, path, status or bytes.
+    day = dt.datetime(2024, 10, 20, 1, tzinfo=dt.timezone.utc)
+    stored = [(site, "10.0.0.1", None, time, status, size, "-", "agent", None, "GET", path, "HTTP/1.1")
+              for site in ("blog", "forum") for time in (day, None) for status, size in ((200, 5), (None, None))
+              for path in ("/a", "", None)] * 2
+    types = {"time": "timestamp", "status": "smallint", "body_bytes_sent": "int"}
+    spark.createDataFrame(stored, ", ".join(f"{c} {types.get(c, 'string')}" for c in brute.SNAP)).write.parquet(
+        f"{tmp_dir}/log_snapshot.parquet")
+    lines = [("blog", "blog/access-a.log-20241021", i, f"10.0.0.2,-,2024-10-2{i // 2}T03:00:00+00:00,GET /a HTTP/1.1,200,7,-,agent,-")
+             for i in range(4)]
+    spark.createDataFrame(lines, "site string, file_name string, line_no long, line string").write.parquet(
+        f"{tmp_dir}/log_lines.parquet")
+    plans, gained = [], DailyRollup._gained
+
+    def noted(*args):
+        rows = gained(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(DailyRollup, "_gained", noted)
+    got = list(map(tuple, run_refresh_daily_rollup(spark, tmp_dir).collect()))
+    new = [("blog", "10.0.0.2", "-", day.replace(day=d, hour=3), 200, 7, "-", "agent", "-", "GET", "/a", "HTTP/1.1") for d in (20, 21)]
+    assert len(got) == len(set(got)) and set(got) == fresh_summary(stored + new)
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+
+
 def test_stream_publishes_during_a_nightly_run(spark, sf0001, tmp_dir, monkeypatch):
     lines = read_log_lines(spark, sf0001)
     stream, night = lines.where("site = 'blog'"), lines.where("site != 'blog'")
