ingest_stream_files: parse a batch once less and compare it in one shuffle

Symptom: The stream ingest parsed each batch of lines three times and moved its rows three times before they were written.
Evidence: One pass only looked up which months the lines fall into; then the rows were shuffled to drop repeats, again for the join with stored rows, and again for the write, beside 106 MB of stored rows of whole months.
Fix: The summary of each file, which is made anyway, notes the days of its lines; new rows and the stored rows of those days are grouped together in one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1666 -> 1904 s, shuffle 9.99 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.09 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 11925 -> 9364 s, shuffle 59.73 -> 47.08 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 17.77 GB, longest task 63 -> 49 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 2408 -> 1878 s, shuffle 9.88 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.04 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.functions.request import split_request
+from accesslens.functions.timecols import utc_day
 from accesslens.schema import RAW_FIELDS, SNAPSHOT_COLUMNS
 
 _CORRUPT = "_corrupt"
@@ -76,13 +77,16 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """One row per delivered file: ``site, file_name, damaged`` (whether any of
-    its lines is), ``max_micros`` (largest line time, epoch microseconds), and
-    its number of ``lines`` with the sum of their hashes, ``content``, which tell
-    whether a file is the same as before."""
-    return (parse_lines(lines).groupBy("site", "file_name")
-            .agg(F.max("damaged").alias("damaged"), F.max(F.unix_micros("time")).alias("max_micros"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.sum(F.xxhash64("line_no", "line").cast("decimal(20,0)")).alias("content")))
+    its lines is), ``max_micros`` (largest line time, epoch microseconds), its
+    number of ``lines`` with the sum of their hashes, ``content``, which tell
+    whether a file is the same as before, and the ``days`` (UTC) of its lines."""
+    by_day = (parse_lines(lines).groupBy("site", "file_name", utc_day("time").alias("day"))
+              .agg(F.max("damaged").alias("damaged"), F.max(F.unix_micros("time")).alias("max_micros"),
+                   F.count(F.lit(1)).alias("lines"),
+                   F.sum(F.xxhash64("line_no", "line").cast("decimal(20,0)")).alias("content")))
+    return by_day.groupBy("site", "file_name").agg(
+        F.max("damaged").alias("damaged"), F.max("max_micros").alias("max_micros"), F.sum("lines").alias("lines"),
+        F.sum("content").cast("decimal(30,0)").alias("content"), F.collect_set("day").alias("days"))
 
 
 def accepted_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ class VersionTaken(RuntimeError):
     """Another run published a version since this one read the store."""
 
 
-FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long, lines long, content decimal(30,0)"
+FILE_SUMMARY = "site string, file_name string, damaged boolean, max_micros long, lines long, content decimal(30,0), days array<date>"
 
 
 @dataclass

@@ -2,8 +2,8 @@
 
 Unlike the nightly job there is no time mark: late lines, lines at the mark
 and lines without a time are kept. What keeps the snapshot free of
-duplicates is a null-safe anti join of each micro-batch against the
-published snapshot, of which only the months present in the batch are read.
+duplicates is that each micro-batch is grouped together with the published
+rows of the days that it has lines of, found while its files are checked.
 
 Each micro-batch becomes one segment named after its feed and batch id (two
 feeds into one store both count from 0) and is published as a new store version, so a batch that is retried after a
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from accesslens.schema import SITE_SNAPSHOT_COLUMNS
 from accesslens.session import scratch_dir
 from accesslens.sources.rawlog import accepted_lines, file_summary, to_snapshot_rows
-from accesslens.sources.store import SnapshotStore, VersionTaken, from_micros, site_marks, with_periods
+from accesslens.sources.store import SnapshotStore, VersionTaken, from_micros, site_marks
 from accesslens.sources.tables import read_log_snapshot
 from accesslens.streaming.sources import line_feed_stream
 
@@ -56,15 +56,17 @@ def _append(store: SnapshotStore, batch: DataFrame, batch_id: int, feed: str) ->
     if current is not None and seg_id in current.segments:
         return False
     files = store.read_files(store.write_files(file_summary(batch), seg_id))
-    rows = (to_snapshot_rows(accepted_lines(batch, files.where("damaged"))).distinct()
-            .transform(with_periods))
+    rows = to_snapshot_rows(accepted_lines(batch, files.where("damaged"))).withColumn("stored", F.lit(False))
     if current is not None:
-        months = [r[0] for r in rows.select("month").distinct().collect() if r[0] is not None]
-        existing = store.read(current).where(F.col("month").isin(months) | F.col("month").isNull())
-        keys = list(SITE_SNAPSHOT_COLUMNS) + ["day", "month"]
-        cond = [rows[c].eqNullSafe(existing[c]) for c in keys]
-        rows = rows.join(existing, cond, "left_anti")
-    store.write_segment(rows.select(*SITE_SNAPSHOT_COLUMNS), seg=seg_id, mode="overwrite")
+        days = [r[0] for r in files.where("NOT damaged").select(F.explode("days")).distinct().collect()]
+        months = {d.replace(day=1) for d in days}  # by month, whole folders are skipped
+        existing = store.read(current).where((F.col("month").isin(months) & F.col("day").isin(days)) | F.col("month").isNull())
+        rows = rows.unionByName(existing.select(*SITE_SNAPSHOT_COLUMNS, F.lit(True).alias("stored")))
+    # Equal rows meet in one shuffle, and a group with a stored row adds nothing. Rows are
+    # dealt out first, because a task can't hold the distinct rows of all that it reads.
+    rows = (rows.repartition("site", "time", "remote_addr", "path").groupBy(*SITE_SNAPSHOT_COLUMNS)
+            .agg(F.max("stored").alias("stored")).where("NOT stored"))
+    store.write_segment(rows, seg=seg_id, mode="overwrite")
     marks = {s: (current.mark_of(s) if current else None)
              for s in (current.marks if current else {})}
     latest = files.where("NOT damaged").groupBy("site").agg(F.max("max_micros").alias("mark"))

@@ -105,6 +105,39 @@ def test_stream_restart_reads_no_file_twice(spark, sf0001, tmp_dir):
     assert len(after_first) == 2
 
 
+def test_batch_meets_stored_rows_in_one_shuffle(spark, tmp_dir, monkeypatch):
+    import datetime as dt
+    from accesslens.sources.store import SnapshotStore
+    # All rows and lines are made up; one line is cut short, so that its file is damaged.
+    hour = dt.datetime(2024, 10, 20, 1, tzinfo=dt.timezone.utc)
+    types = {"time": "timestamp", "status": "smallint", "body_bytes_sent": "int"}
+    stored = [("blog", "10.0.0.1", None, time, 200, None, None, "agent", None, "GET", "/a", "HTTP/1.1")
+              for time in (hour, hour.replace(month=8), None)] * 2
+    rows = spark.createDataFrame(stored, ", ".join(f"{c} {types.get(c, 'string')}" for c in SITE_SNAPSHOT_COLUMNS))
+    line = "10.0.0.1,,{},GET /{} HTTP/1.1,200,,,agent,".format
+    lines = [("blog", file, i, text) for file, texts in {
+        "blog/good": [line(t, path) for t in ("2024-10-20T01:00:00+00:00", "2024-09-01T01:00:00+00:00", "") for path in "abb"],
+        "blog/bad": [line("2024-10-21T01:00:00+00:00", "c"), "10.0.0.1,,"]}.items() for i, text in enumerate(texts)]
+    store = SnapshotStore(spark, f"{tmp_dir}/store")
+    si.seed_store(store, rows)
+    plans, write = [], store.write_segment
+
+    def noted(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(store, "write_segment", noted)
+    schema = "site string, file_name string, line_no long, line string"
+    assert si.append_batch(store, spark.createDataFrame(lines, schema), 0, "feed")
+    new = [("blog", "10.0.0.1", None, time, 200, None, None, "agent", None, "GET", path, "HTTP/1.1")
+           for time, path in ((hour, "/b"), (hour.replace(month=9, day=1), "/a"), (hour.replace(month=9, day=1), "/b"), (None, "/b"))]
+    assert brute.norm(map(tuple, store.read().select(*SITE_SNAPSHOT_COLUMNS).collect())) == brute.norm(set(stored) | set(new))
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert si.append_batch(store, spark.createDataFrame(lines[:0], schema), 1, "feed")
+    assert si.append_batch(store, spark.createDataFrame(lines, schema), 2, "feed")
+    assert store.read().count() == 3 + len(new)
+
+
 def test_two_feeds_fill_one_adopted_store(spark, sf0001, tmp_dir):
     from accesslens.sources.store import SnapshotStore, site_marks
     from accesslens.sources.tables import read_log_snapshot, read_table
