@@ -102,11 +102,13 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     if bootstrap_missing:
         boot = accepted.filter(~F.col("site").isin(known)) if known else accepted
     kept = list(current.segments) if current is not None and current.deduped else []
+    written = _new_marks(files, marks, bootstrap_missing)
     run = _run_name(current, files, bootstrap_missing)
     added = store.finished(run)
     if not added:
         if current is not None and current.deduped:
-            payload, wanted = new, not new.isEmpty()
+            # The latest time of each site's files tells whether any line is new.
+            payload, wanted = new, any(m and marks.get(s) and m > marks[s] for s, m in written.items())
         else:
             payload, wanted = new, current is not None or boot is None
             if current is not None:
@@ -123,7 +125,6 @@ def _ingest(spark: SparkSession, lines: DataFrame, store: SnapshotStore, bootstr
     parts = kept + added
     if stop_after_write:
         raise StopRequested(f"stopped before publishing segment {parts[-1]}")
-    written = _new_marks(files, marks, bootstrap_missing)
     new_marks = dict(marks)
     for s, m in written.items():
         candidates = [x for x in (new_marks.get(s), m) if x is not None]

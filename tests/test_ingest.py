@@ -148,6 +148,23 @@ def test_finished_segments_of_a_stopped_run_are_published(spark, tmp_dir):
     assert store.current().marks == clean.current().marks
 
 
+def test_a_run_without_new_lines_reads_each_once(spark, tmp_dir):
+    store, lines = made_up_log(spark, tmp_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = lines.withColumn("line", counted.asNondeterministic()("line"))
+    assert ig.nightly_ingest(spark, lines, store, bootstrap_missing=False).wrote_segment
+    rows, before = collect(ig.published(store), SITE_SNAPSHOT_COLUMNS), read.value
+    assert not ig.nightly_ingest(spark, lines, store, bootstrap_missing=False).wrote_segment
+    assert read.value - before == lines.count()
+    assert collect(ig.published(store), SITE_SNAPSHOT_COLUMNS) == rows
+
+
 def test_a_night_reads_only_its_lines(spark, tmp_dir, monkeypatch):
     plans, ingest = [], ig.nightly_ingest
 
