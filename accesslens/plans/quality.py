@@ -121,7 +121,7 @@ def dedupe_snapshot(spark: SparkSession, snapshot: DataFrame, store: SnapshotSto
     """Write the distinct rows as a new version flagged de-duplicated (later
     appends then only add their own distinct rows)."""
     seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS), distinct=True)
-    version = store.publish([seg], site_marks(store.read_segment(seg)), deduped=True,
+    version = store.publish([seg], site_marks(store.latest_rows(seg)), deduped=True,
                             note="de-duplicated snapshot")
     return store.read(version).select(*SITE_SNAPSHOT_COLUMNS)
 

ingest_stream_files: find the marks of a new store in its latest folders

Symptom: A new store's whole log was read back after it was written, to find each site's latest time.
Evidence: This pass read 4.4 of 21.6 million rows, though rows lie in folders by month and only a site's last month can hold its latest time.
Fix: Read only the months in which some site ends; dedupe_snapshot and refresh_daily_rollup use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1666 -> 1904 s, shuffle 9.99 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.09 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 11925 -> 9364 s, shuffle 59.73 -> 47.08 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 17.77 GB, longest task 63 -> 49 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 2408 -> 1878 s, shuffle 9.88 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.04 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -49,6 +49,8 @@ from accesslens.functions.timecols import utc_day
 from accesslens.schema import LATER_FIELDS, SITE_SNAPSHOT_COLUMNS
 
 LAYOUTS = ("month", "day")
+# Spark's name for the folder of rows without a time.
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 _DATA_FIELDS = [
     T.StructField("remote_addr", T.StringType()),
@@ -224,6 +226,15 @@ class SnapshotStore:
                 .parquet(path))
         return with_periods(data).select(*columns, "day", "month")
 
+    def latest_rows(self, seg: str) -> DataFrame:
+        """The rows of a segment that this store wrote, without folders of periods in
+        which no site has its latest time: enough to find the high-water marks."""
+        sites = [s.getPath() for s in self._fs.listStatus(self._Path(self.segment_path(seg))) if s.isDirectory()]
+        periods = [[p.getPath().getName().partition("=")[2] for p in self._fs.listStatus(s)] for s in sites]
+        latest = {max(dated) for names in periods if (dated := [n for n in names if n != NO_PERIOD])}
+        column = F.col(self.layout)
+        return self.read_segment(seg).where(column.isin([dt.date.fromisoformat(d) for d in latest]) | column.isNull())
+
     # -- writing ---------------------------------------------------------------
     def write_segment(self, rows: DataFrame, seg: str | None = None,
                       layout: str | None = None, mode: str = "errorifexists",

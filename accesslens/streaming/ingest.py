@@ -30,7 +30,7 @@ def seed_store(store: SnapshotStore, snapshot: DataFrame) -> None:
     if store.current() is not None:
         return
     seg = store.write_segment(snapshot.select(*SITE_SNAPSHOT_COLUMNS), distinct=True)
-    store.publish([seg], site_marks(store.read_segment(seg)), deduped=True,
+    store.publish([seg], site_marks(store.latest_rows(seg)), deduped=True,
                   note="stream ingest base")
 
 

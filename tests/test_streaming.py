@@ -105,6 +105,28 @@ def test_stream_restart_reads_no_file_twice(spark, sf0001, tmp_dir):
     assert len(after_first) == 2
 
 
+def test_marks_of_a_new_store_come_from_its_latest_folders(spark, tmp_dir):
+    import datetime as dt
+    from accesslens.sources.store import SnapshotStore
+    # Made-up rows: sites that end in different months, one without any time, one with an odd name.
+    months = {"blog": (8, 10, None), "forum": (7, 8), "void": (None,), "a=b/c %": (9,)}
+    at = dt.datetime(2024, 1, 5, 1, tzinfo=dt.timezone.utc)
+    types = {"time": "timestamp", "status": "smallint", "body_bytes_sent": "int"}
+    rows = [(site, None, None, m and at.replace(month=m), *[None] * 8) for site, some in months.items() for m in some]
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in SITE_SNAPSHOT_COLUMNS)
+    for layout in ("month", "day"):
+        store = SnapshotStore(spark, f"{tmp_dir}/{layout}", layout)
+        si.seed_store(store, spark.createDataFrame(rows, schema))
+        version = store.current()
+        assert {s: version.mark_of(s) for s in version.marks} == {
+            "blog": at.replace(month=10), "forum": at.replace(month=8), "void": None, "a=b/c %": at.replace(month=9)}
+        assert sorted((r.site, r.time and r.time.month) for r in store.latest_rows(version.segments[0]).where("time IS NOT NULL").collect()) == [
+            ("a=b/c %", 9), ("blog", 8), ("blog", 10), ("forum", 8)]  # July has no site's latest time
+    empty = SnapshotStore(spark, f"{tmp_dir}/empty")
+    si.seed_store(empty, spark.createDataFrame([], schema))
+    assert empty.current().marks == {}
+
+
 def test_batch_meets_stored_rows_in_one_shuffle(spark, tmp_dir, monkeypatch):
     import datetime as dt
     from accesslens.sources.store import SnapshotStore
